@@ -17,16 +17,22 @@ DECODED_COLUMNS = ["offset", "producer", "arrived_at", "line", "is_bad", "is_pur
 
 
 def classify_lines(feed: DataFrame) -> DataFrame:
-    """``feed`` plus ``reason`` and the decoded columns (null unless the line is valid)."""
-    parsed = feed.withColumn("_t", fj.trimmed(F.col("line"))) \
-                 .withColumn("_p", fj.parse_wrapped(F.col("_t")))
-    with_reason = parsed.withColumn("reason", fj.defect_reason(F.col("_t"), F.col("_p")))
+    """``feed`` plus ``reason`` and the decoded columns (null unless the line is valid).
+
+    Each line is parsed exactly once.  The decoded record leaves a one-row
+    ``inline`` generator, which filters on its fields cannot be pushed
+    through; otherwise the optimizer would copy the parse into every
+    predicate that reads a decoded column.
+    """
+    raw = list(feed.columns)
+    parsed = feed.select(*raw, fj.trimmed(F.col("line")).alias("_t")) \
+                 .select(*raw, "_t", fj.parse_wrapped(F.col("_t")).alias("_p"))
+    with_reason = parsed.select(*raw, "_p", fj.defect_reason(F.col("_t"), F.col("_p")).alias("reason"))
     fields = fj.decoded_fields(F.col("_p"), F.col("reason") == F.lit(fj.OK))
-    return with_reason.select(
-        *[c for c in feed.columns], "reason",
-        (F.col("reason") != F.lit(fj.OK)).alias("is_bad"),
-        *[col.alias(name) for name, col in fields.items()],
-    )
+    record = F.struct(F.col("reason").alias("reason"),
+                      (F.col("reason") != F.lit(fj.OK)).alias("is_bad"),
+                      *[col.alias(name) for name, col in fields.items()])
+    return with_reason.select(*raw, F.inline(F.array(record)))
 
 
 def decode_feed(feed: DataFrame) -> DataFrame:

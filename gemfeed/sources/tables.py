@@ -70,8 +70,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all task slots when it yields fewer splits than there are slots.
+
+    A large table already has one split per Parquet row group and is left
+    alone; a small file written as one row group would otherwise decode in a
+    single task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, FEED_LINES)
+    return spread(read_table(spark, root, FEED_LINES))
 
 
 def read_gem_packs(spark: SparkSession, root: str) -> DataFrame:
