@@ -57,12 +57,21 @@ def synthetic_events(runs: DataFrame, chunk_events: int = CHUNK_EVENTS, partitio
     first = F.col("_chunk") * F.lit(chunk_events)
     last = F.least(first + F.lit(chunk_events), F.col("budget")) - F.lit(1)
     events = chunks.withColumn("event_no", F.explode(F.sequence(first, last)))
+    return event_columns(events)
+
+
+def event_columns(numbered: DataFrame) -> DataFrame:
+    """Synthetic event fields of numbered events.
+
+    ``numbered`` carries ``run_id``, ``event_no``, ``salt``, ``p_purchase``,
+    ``started_at`` and ``effective_rate``.
+    """
     i, salt = F.col("event_no"), F.col("salt")
     is_purchase = uniform_draw(salt, "kind", i) < F.col("p_purchase")
     user = F.floor(F.lit(SYNTHETIC_USERS) * uniform_draw(salt, "user", i)).cast("int")
     pack = F.floor(F.lit(SYNTHETIC_PACKS) * uniform_draw(salt, "pack", i)).cast("int")
     offset_ms = F.expr("(event_no * 1000) div effective_rate")
-    return events.select(
+    return numbered.select(
         "run_id", "event_no", user.alias("user_id"), pack.alias("gem_pack_id"),
         is_purchase.alias("is_purchase"),
         F.when(is_purchase, pack.cast("double") + F.lit(1.0)).alias("price"),
