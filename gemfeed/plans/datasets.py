@@ -77,3 +77,55 @@ def trace_feed_export(spark: SparkSession, root: str, out: str | None = None, se
 
 def merge_event_sources(spark: SparkSession, root: str) -> DataFrame:
     return ds.merge_event_sources(events(spark, root), synthetic_events(spark, root))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+RUN_SETTINGS_CHECK_SQL = """
+SELECT run_id, reason IS NULL AS valid, reason,
+       CASE WHEN reason IS NULL THEN producers::BIGINT * ((rate::BIGINT + producers - 1) // producers) END
+         AS effective_rate
+FROM (SELECT *, CASE
+        WHEN budget <= 0 THEN 'bad_budget'
+        WHEN rate <= 0 THEN 'bad_rate'
+        WHEN producers <= 0 THEN 'bad_producers'
+        WHEN NOT (p_purchase BETWEEN 0 AND 1) OR NOT (p_ad BETWEEN 0 AND 1)
+          OR abs(p_purchase + p_ad - 1) > 1e-9 THEN 'bad_probabilities'
+        WHEN salt IS NULL THEN 'no_salt' END AS reason
+      FROM feed_runs)"""
+
+
+def _draw_sql(field: str) -> str:
+    return (f"(('0x' || substr(md5(salt::VARCHAR || ':{field}:' || i::VARCHAR), 1, 8))::BIGINT"
+            f" / 4294967296.0)")
+
+
+SYNTHETIC_EVENTS_BODY_SQL = f"""
+SELECT run_id, i AS event_no, floor(10 * {_draw_sql('user')})::INTEGER AS user_id,
+       floor(5 * {_draw_sql('pack')})::INTEGER AS gem_pack_id,
+       {_draw_sql('kind')} < p_purchase AS is_purchase,
+       CASE WHEN {_draw_sql('kind')} < p_purchase THEN floor(5 * {_draw_sql('pack')}) + 1.0 END AS price,
+       started_at + to_microseconds((i * 1000 // effective_rate) * 1000) AS event_time
+FROM (SELECT r.*, c.effective_rate FROM feed_runs r JOIN ({RUN_SETTINGS_CHECK_SQL}) c USING (run_id)
+      WHERE c.valid) runs, range(runs.budget) t(i)"""
+
+SYNTHETIC_EVENTS_SQL = SYNTHETIC_EVENTS_BODY_SQL
+
+TRACE_CLEAN_SQL = """
+SELECT user_id, gem_pack_id, price, "time", reason IS NULL AS usable, reason
+FROM (SELECT *, CASE WHEN user_id IS NULL OR gem_pack_id IS NULL THEN 'null_key'
+                     WHEN "time" IS NULL THEN 'null_time'
+                     WHEN "time" < 0 OR "time" <> floor("time") THEN 'not_tick' END AS reason
+      FROM txn_trace)"""
+
+TRACE_TICK_ROWS_SQL = """
+SELECT user_id, gem_pack_id, price, "time", "time"::BIGINT AS tick FROM txn_trace
+WHERE "time" IS NOT NULL AND "time" >= 0 AND "time" = floor("time")"""
+
+TRACE_HORIZON_SQL = """
+SELECT max("time") AS max_time,
+       CASE WHEN max("time") >= 0 THEN floor(max("time"))::BIGINT + 1 ELSE 0 END AS ticks
+FROM txn_trace"""
+
+TRACE_TICK_LOAD_SQL = f"""
+SELECT tick, count(*)::BIGINT AS rows, coalesce(sum(price), 0.0) AS amount
+FROM ({TRACE_TICK_ROWS_SQL}) GROUP BY tick"""

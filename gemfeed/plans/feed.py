@@ -113,3 +113,122 @@ def pack_buyers_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_ad_reach_daily(spark: SparkSession, root: str) -> DataFrame:
     return reports.pack_ad_reach_daily(ads(spark, root))
+
+
+# Reference SQL (DuckDB) for the jobs above, over tables registered under their names.
+# Every line decoded as the Spark decoder does: reason, is_bad and the typed fields.
+DECODED_FEED_SQL = r"""
+WITH trimmed AS (
+  SELECT "offset", producer, arrived_at, line,
+         trim(line, ' ' || chr(9) || chr(13) || chr(10)) AS t
+  FROM feed_lines
+), parsed AS (
+  SELECT *, CASE WHEN json_valid('[' || t || ']') THEN json('[' || t || ']') END AS w
+  FROM trimmed
+), typed AS (
+  SELECT *, json_type(w, '$[0]') AS k0,
+         json_type(w, '$[0].userID') AS ku, json_type(w, '$[0].gemPackID') AS kg,
+         json_type(w, '$[0].time') AS kt, json_type(w, '$[0].price') AS kp
+  FROM parsed
+), classified AS (
+  SELECT *, CASE
+      WHEN t = '' THEN 'empty'
+      WHEN w IS NULL OR json_array_length(w) <> 1 THEN 'not_json'
+      WHEN k0 <> 'OBJECT' THEN 'not_object'
+      WHEN ku IS NULL OR kg IS NULL OR kt IS NULL THEN 'missing_field'
+      WHEN ku NOT IN ('UBIGINT', 'BIGINT') OR kg NOT IN ('UBIGINT', 'BIGINT')
+        OR kt NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+        OR (kp IS NOT NULL AND kp NOT IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')) THEN 'bad_type'
+      ELSE 'ok' END AS reason
+  FROM typed
+)
+SELECT "offset", producer, arrived_at, line, reason, reason <> 'ok' AS is_bad,
+       CASE WHEN reason = 'ok' THEN kp IS NOT NULL END AS is_purchase,
+       CASE WHEN reason = 'ok' THEN json_extract(w, '$[0].userID')::BIGINT END AS user_id,
+       CASE WHEN reason = 'ok' THEN json_extract(w, '$[0].gemPackID')::BIGINT END AS gem_pack_id,
+       CASE WHEN reason = 'ok' THEN json_extract(w, '$[0].price')::DOUBLE END AS price,
+       CASE WHEN reason = 'ok' THEN to_timestamp(0) + to_microseconds(
+            trunc(json_extract(w, '$[0].time')::DOUBLE * 1000)::BIGINT * 1000) END AS event_time
+FROM classified
+"""
+
+
+def with_decoded(select_sql: str) -> str:
+    """Reference SQL with CTEs ``decoded``, ``events`` (valid rows), ``purchases`` and ``ads``."""
+    return f"""
+WITH decoded AS ({DECODED_FEED_SQL}),
+events AS (SELECT * FROM decoded WHERE reason = 'ok'),
+purchases AS (SELECT "offset", user_id, gem_pack_id, price, event_time AS purchase_time,
+                     arrived_at AS process_time FROM events WHERE is_purchase),
+ads AS (SELECT "offset", user_id, gem_pack_id, event_time AS ad_time,
+               arrived_at AS process_time FROM events WHERE NOT is_purchase)
+{select_sql}
+"""
+
+
+DECODE_FEED_SQL = with_decoded("""
+SELECT "offset", producer, arrived_at, line, is_bad, is_purchase, user_id, gem_pack_id, price, event_time
+FROM decoded""")
+
+FEED_QUALITY_REPORT_SQL = with_decoded("""
+SELECT producer, reason, count(*)::BIGINT AS lines FROM decoded GROUP BY ALL""")
+
+QUARANTINE_BAD_LINES_SQL = with_decoded("""
+SELECT "offset", producer, arrived_at, line, reason FROM decoded WHERE reason <> 'ok'""")
+
+TYPED_PURCHASES_SQL = with_decoded("""
+SELECT user_id, gem_pack_id, price, purchase_time, process_time FROM purchases""")
+
+TYPED_ADS_SQL = with_decoded("""
+SELECT user_id, gem_pack_id, ad_time, process_time FROM ads""")
+
+FEED_HEAD_BUDGET_SQL = with_decoded("""
+SELECT row_number() OVER (ORDER BY arrived_at, "offset")::BIGINT AS seq, "offset", arrived_at, user_id,
+       gem_pack_id, is_purchase, price, event_time
+FROM events ORDER BY arrived_at, "offset" LIMIT 10000""")
+
+REDELIVERED_LINES_SQL = """
+SELECT line, count(DISTINCT "offset")::BIGINT AS copies, min("offset") AS first_offset,
+       min(arrived_at) AS first_arrived_at
+FROM feed_lines GROUP BY line HAVING count(DISTINCT "offset") >= 2"""
+
+REPLAYED_OFFSETS_SQL = """
+SELECT "offset", count(*)::BIGINT AS landings, min(arrived_at) AS arrived_at
+FROM feed_lines GROUP BY "offset" HAVING count(*) >= 2"""
+
+PRODUCER_MIX_SQL = with_decoded("""
+SELECT producer, count(*)::BIGINT AS lines,
+       count(*) FILTER (WHERE reason = 'ok')::BIGINT AS valid,
+       count(*) FILTER (WHERE reason = 'ok' AND is_purchase)::BIGINT AS purchases,
+       count(*) FILTER (WHERE reason = 'ok' AND NOT is_purchase)::BIGINT AS ads,
+       CASE WHEN count(*) FILTER (WHERE reason = 'ok') > 0 THEN
+         (count(*) FILTER (WHERE reason = 'ok' AND is_purchase))::DOUBLE
+         / count(*) FILTER (WHERE reason = 'ok') END AS purchase_share
+FROM decoded GROUP BY producer""")
+
+LATE_ARRIVAL_HOURLY_SQL = with_decoded("""
+SELECT to_timestamp(0) + to_microseconds(epoch_us(arrived_at) // 3600000000 * 3600000000) AS hour,
+       count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE (epoch_ms(arrived_at) - epoch_ms(event_time)) / 1000.0 > 60)::BIGINT AS late,
+       count(*) FILTER (WHERE (epoch_ms(arrived_at) - epoch_ms(event_time)) / 1000.0 < 0)::BIGINT AS early,
+       max((epoch_ms(arrived_at) - epoch_ms(event_time)) / 1000.0) AS max_lag_seconds
+FROM events GROUP BY 1""")
+
+USER_PACK_ACTIVITY_SQL = with_decoded("""
+SELECT user_id, gem_pack_id,
+       count(*) FILTER (WHERE NOT is_purchase)::BIGINT AS ads,
+       count(*) FILTER (WHERE is_purchase)::BIGINT AS purchases,
+       coalesce(sum(price) FILTER (WHERE is_purchase), 0.0) AS revenue,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM events GROUP BY ALL""")
+
+TOP_SPENDERS_SQL = with_decoded("""
+SELECT row_number() OVER (ORDER BY round(revenue, 2) DESC, user_id)::INTEGER AS rank, user_id, revenue, purchases
+FROM (SELECT user_id, coalesce(sum(price), 0.0) AS revenue, count(*)::BIGINT AS purchases
+      FROM purchases GROUP BY user_id)
+ORDER BY rank LIMIT 100""")
+
+PACK_BUYERS_DAILY_SQL = with_decoded("""
+SELECT (process_time AT TIME ZONE 'UTC')::DATE AS day, gem_pack_id,
+       count(DISTINCT user_id)::BIGINT AS buyers, count(*)::BIGINT AS purchases
+FROM purchases GROUP BY ALL""")

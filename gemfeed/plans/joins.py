@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemfeed.operators import joins, reports
-from gemfeed.plans.feed import ads, events, purchases
+from gemfeed.plans.feed import ads, events, purchases, with_decoded
+from gemfeed.plans.revenue import tumble_start_sql
 from gemfeed.sources.tables import read_gem_packs
 
 
@@ -50,3 +51,70 @@ def unknown_pack_events(spark: SparkSession, root: str) -> DataFrame:
 
 def catalogue_sales(spark: SparkSession, root: str) -> DataFrame:
     return joins.catalogue_sales(purchases(spark, root), read_gem_packs(spark, root))
+
+
+# Reference SQL (DuckDB) for the jobs above, with their default parameters.
+_P = "p.user_id, p.gem_pack_id, p.purchase_time, p.process_time AS purchase_process_time"
+_A = "a.ad_time, a.process_time AS ad_process_time"
+
+PURCHASE_AD_JOIN_ALL_TIME_SQL = with_decoded(f"""
+SELECT {_P}, {_A} FROM purchases p LEFT JOIN ads a
+  ON p.user_id = a.user_id AND p.gem_pack_id = a.gem_pack_id""")
+
+
+def _window_join_sql(p_col: str, a_col: str) -> str:
+    return with_decoded(f"""
+SELECT p.window_start, {_P}, {_A}
+FROM (SELECT *, {tumble_start_sql(p_col, 4_000_000)} AS window_start FROM purchases) p
+LEFT JOIN (SELECT *, {tumble_start_sql(a_col, 4_000_000)} AS window_start FROM ads) a
+  ON p.user_id = a.user_id AND p.gem_pack_id = a.gem_pack_id AND p.window_start = a.window_start""")
+
+
+PURCHASE_AD_WINDOW_JOIN_SQL = _window_join_sql("process_time", "process_time")
+PURCHASE_AD_WINDOW_JOIN_EVENT_TIME_SQL = _window_join_sql("purchase_time", "ad_time")
+
+JOIN_FANOUT_BY_PACK_SQL = with_decoded("""
+SELECT p.gem_pack_id, sum(p.np)::BIGINT AS purchases,
+       sum(CASE WHEN coalesce(a.na, 0) > 0 THEN p.np ELSE 0 END)::BIGINT AS matched_purchases,
+       sum(p.np * greatest(coalesce(a.na, 0), 1))::BIGINT AS join_rows
+FROM (SELECT user_id, gem_pack_id, count(*) AS np FROM purchases GROUP BY ALL) p
+LEFT JOIN (SELECT user_id, gem_pack_id, count(*) AS na FROM ads GROUP BY ALL) a
+  ON p.user_id = a.user_id AND p.gem_pack_id = a.gem_pack_id
+GROUP BY p.gem_pack_id""")
+
+PACK_AD_MATCH_RATE_SQL = with_decoded(f"""
+SELECT gem_pack_id, count(*)::BIGINT AS purchases,
+       count(*) FILTER (WHERE matched)::BIGINT AS matched_purchases,
+       (count(*) FILTER (WHERE matched))::DOUBLE / count(*) AS match_rate
+FROM (SELECT p.gem_pack_id, EXISTS (
+        SELECT 1 FROM ads a WHERE a.user_id = p.user_id AND a.gem_pack_id = p.gem_pack_id
+          AND {tumble_start_sql('a.process_time', 4_000_000)} = {tumble_start_sql('p.process_time', 4_000_000)}
+      ) AS matched FROM purchases p)
+GROUP BY gem_pack_id""")
+
+PURCHASE_PRICE_LOOKUP_SQL = with_decoded("""
+SELECT p."offset", p.user_id, p.gem_pack_id, p.price, g.price AS list_price, g.pack_name, g.active,
+       p.purchase_time
+FROM purchases p LEFT JOIN gem_packs g ON p.gem_pack_id = g.gem_pack_id""")
+
+PRICE_MISMATCHES_SQL = with_decoded("""
+SELECT * FROM (
+  SELECT p."offset", p.user_id, p.gem_pack_id, p.price, g.price AS list_price,
+         CASE WHEN g.gem_pack_id IS NULL THEN 'unknown_pack'
+              WHEN p.price IS NULL THEN 'null_price'
+              WHEN p.price <> g.price THEN 'different_price' END AS reason
+  FROM purchases p LEFT JOIN gem_packs g ON p.gem_pack_id = g.gem_pack_id)
+WHERE reason IS NOT NULL""")
+
+UNKNOWN_PACK_EVENTS_SQL = with_decoded("""
+SELECT gem_pack_id, count(*) FILTER (WHERE is_purchase)::BIGINT AS purchases,
+       count(*) FILTER (WHERE NOT is_purchase)::BIGINT AS ads, min(arrived_at) AS first_arrived_at
+FROM events WHERE gem_pack_id NOT IN (SELECT gem_pack_id FROM gem_packs)
+GROUP BY gem_pack_id""")
+
+CATALOGUE_SALES_SQL = with_decoded("""
+SELECT g.gem_pack_id, g.pack_name, g.active, coalesce(s.n, 0)::BIGINT AS purchases,
+       coalesce(s.revenue, 0.0) AS revenue, coalesce(s.n, 0) * g.price AS list_revenue
+FROM gem_packs g LEFT JOIN (
+  SELECT gem_pack_id, count(*) AS n, sum(price) AS revenue FROM purchases GROUP BY gem_pack_id
+) s ON g.gem_pack_id = s.gem_pack_id""")
