@@ -7,9 +7,11 @@ A line with a ``price`` key is a purchase, one without it an ad impression.
 Decoding parses every line once, with an explicit schema.  Each wire field is
 read as a ``variant``, which keeps the JSON type of the value (integer,
 decimal, double, string, null) and tells a missing key (SQL null) from an
-explicit ``null``.  The trimmed line is wrapped in ``[...]`` before parsing,
-so text after the first JSON value makes the parse fail instead of being
-silently ignored.
+explicit ``null``.  The line is wrapped in ``[...]`` before parsing, so text
+after the first JSON value makes the parse fail instead of being silently
+ignored.  JSON white space around the object needs no trimming: the parser
+skips it between array tokens, and a line of white space only parses as an
+empty array.
 """
 
 from __future__ import annotations
@@ -20,9 +22,6 @@ from pyspark.sql import types as T
 
 from gemfeed.functions.time import epoch_seconds_to_timestamp, timestamp_to_epoch_seconds
 
-# JSON white space: the only characters trimmed from both ends of a line.
-JSON_WHITESPACE = " \t\r\n"
-
 # Wire keys, exact case.
 USER_KEY, PACK_KEY, TIME_KEY, PRICE_KEY = "userID", "gemPackID", "time", "price"
 
@@ -51,14 +50,13 @@ EMPTY, NOT_JSON, NOT_OBJECT, MISSING_FIELD, BAD_TYPE, OK = (
 REASONS = (EMPTY, NOT_JSON, NOT_OBJECT, MISSING_FIELD, BAD_TYPE, OK)
 
 
-def trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(JSON_WHITESPACE))
+def wrapped(line: Column) -> Column:
+    return F.concat(F.lit("["), line, F.lit("]"))
 
 
-def parse_wrapped(trimmed_line: Column) -> Column:
-    """``array<struct>`` of the trimmed line wrapped in brackets; null when it does not parse as objects."""
-    wrapped = F.concat(F.lit("["), trimmed_line, F.lit("]"))
-    return F.from_json(wrapped, T.ArrayType(WIRE_RECORD), STRICT_JSON)
+def parse_wrapped(line: Column) -> Column:
+    """``array<struct>`` of the line wrapped in brackets; null when it does not parse as objects."""
+    return F.from_json(wrapped(line), T.ArrayType(WIRE_RECORD), STRICT_JSON)
 
 
 def _json_type(v: Column) -> Column:
@@ -74,21 +72,21 @@ def _is_number(v: Column) -> Column:
     return kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
-def defect_reason(trimmed_line: Column, parsed: Column) -> Column:
+def defect_reason(line: Column, parsed: Column) -> Column:
     """The first defect of a line, or ``'ok'``.
 
-    ``parsed`` is :func:`parse_wrapped` of ``trimmed_line``.  The slower
-    validity check that tells non-JSON text from JSON that is not an object
-    runs only for lines whose strict parse failed.
+    ``parsed`` is :func:`parse_wrapped` of ``line``.  The slower validity
+    check that tells non-JSON text from JSON that is not an object runs only
+    for lines whose strict parse failed.
     """
     rec = F.get(parsed, 0)
-    any_json = F.try_parse_json(F.concat(F.lit("["), trimmed_line, F.lit("]")))
+    any_json = F.try_parse_json(wrapped(line))
     single_value = F.try_variant_get(any_json, "$[1]", "variant").isNull()
     price = rec[PRICE_KEY]
     return (
-        F.when(trimmed_line == F.lit(""), F.lit(EMPTY))
-        .when(parsed.isNull(),
+        F.when(parsed.isNull(),
               F.when(any_json.isNull() | ~single_value, F.lit(NOT_JSON)).otherwise(F.lit(NOT_OBJECT)))
+        .when(F.size(parsed) == 0, F.lit(EMPTY))
         .when(F.size(parsed) != 1, F.lit(NOT_JSON))
         .when(rec.isNull(), F.lit(NOT_OBJECT))
         .when(rec[USER_KEY].isNull() | rec[PACK_KEY].isNull() | rec[TIME_KEY].isNull(),

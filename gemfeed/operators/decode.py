@@ -25,9 +25,8 @@ def classify_lines(feed: DataFrame) -> DataFrame:
     predicate that reads a decoded column.
     """
     raw = list(feed.columns)
-    parsed = feed.select(*raw, fj.trimmed(F.col("line")).alias("_t")) \
-                 .select(*raw, "_t", fj.parse_wrapped(F.col("_t")).alias("_p"))
-    with_reason = parsed.select(*raw, "_p", fj.defect_reason(F.col("_t"), F.col("_p")).alias("reason"))
+    parsed = feed.select(*raw, fj.parse_wrapped(F.col("line")).alias("_p"))
+    with_reason = parsed.select(*raw, "_p", fj.defect_reason(F.col("line"), F.col("_p")).alias("reason"))
     fields = fj.decoded_fields(F.col("_p"), F.col("reason") == F.lit(fj.OK))
     record = F.struct(F.col("reason").alias("reason"),
                       (F.col("reason") != F.lit(fj.OK)).alias("is_bad"),

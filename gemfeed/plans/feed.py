@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gemfeed.operators import decode, reports
+from gemfeed.session import new_work_dir
 from gemfeed.sources.tables import read_feed_lines
 
 
@@ -29,6 +30,25 @@ def ads(spark: SparkSession, root: str) -> DataFrame:
     return decode.ads_from_events(events(spark, root))
 
 
+def decoded_once(spark: SparkSession, root: str) -> DataFrame:
+    """Valid events decoded once and written as a Parquet table under the checkpoint root.
+
+    Jobs that read purchases *and* ads (the joins) would otherwise parse
+    every JSON line once per branch.  The written table holds typed columns
+    only, is read back with column pruning, and cuts the lineage, so a lost
+    executor re-reads it instead of re-parsing the feed.
+    """
+    path = f"{new_work_dir(spark, 'decoded-events')}/events"
+    events(spark, root).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def purchases_and_ads(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Typed purchases and ads from one decode of the feed."""
+    shared = decoded_once(spark, root)
+    return decode.purchases_from_events(shared), decode.ads_from_events(shared)
+
+
 def decode_feed(spark: SparkSession, root: str) -> DataFrame:
     """Every landed line with ``is_bad`` and its typed fields; bad lines are flagged, not failed."""
     return decode.decode_feed(feed(spark, root))

@@ -6,30 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gemfeed.operators import joins, reports
-from gemfeed.plans.feed import ads, events, purchases, with_decoded
+from gemfeed.plans.feed import events, purchases, purchases_and_ads, with_decoded
 from gemfeed.plans.revenue import tumble_start_sql
 from gemfeed.sources.tables import read_gem_packs
 
 
 def purchase_ad_join_all_time(spark: SparkSession, root: str) -> DataFrame:
-    return joins.join_all_time(purchases(spark, root), ads(spark, root))
+    return joins.join_all_time(*purchases_and_ads(spark, root))
 
 
 def purchase_ad_window_join(spark: SparkSession, root: str, size: str = "4 seconds") -> DataFrame:
-    return joins.join_windowed(purchases(spark, root), ads(spark, root), size)
+    return joins.join_windowed(*purchases_and_ads(spark, root), size)
 
 
 def purchase_ad_window_join_event_time(spark: SparkSession, root: str, size: str = "4 seconds") -> DataFrame:
-    return joins.join_windowed(purchases(spark, root), ads(spark, root), size,
+    return joins.join_windowed(*purchases_and_ads(spark, root), size,
                                purchase_time_col="purchase_time", ad_time_col="ad_time")
 
 
 def join_fanout_by_pack(spark: SparkSession, root: str) -> DataFrame:
-    return joins.join_fanout(purchases(spark, root), ads(spark, root))
+    return joins.join_fanout(*purchases_and_ads(spark, root))
 
 
 def pack_ad_match_rate(spark: SparkSession, root: str, size: str = "4 seconds") -> DataFrame:
-    return joins.window_match_rate(purchases(spark, root), ads(spark, root), size)
+    return joins.window_match_rate(*purchases_and_ads(spark, root), size)
 
 
 def _purchases_with_offset(spark: SparkSession, root: str) -> DataFrame:
