@@ -131,13 +131,40 @@ def replayed_offsets(feed: DataFrame) -> DataFrame:
     ).where(F.col("landings") >= 2)
 
 
-def feed_head(events: DataFrame, n: int = 10000) -> DataFrame:
+# Largest head taken by Spark's top-k (each task keeps n rows and one task merges them).
+TOP_K_ROWS = 1_000_000
+
+
+def number_in_order(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+    """Add ``seq``, the 1-based position of each row in ``order``, without a single-task window.
+
+    Rows are range-partitioned on ``order`` and sorted within partitions;
+    each row's position is the number of rows in earlier partitions (a table
+    with one row per partition) plus its position inside its own partition.
+    """
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    local = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33))
+    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    return local.join(F.broadcast(starts), "_pid").withColumn(
+        "seq", F.col("_start") + F.col("_pos") + F.lit(1)).drop("_pid", "_pos", "_start")
+
+
+def feed_head(events: DataFrame, n: int = 10000, top_k_rows: int = TOP_K_ROWS) -> DataFrame:
     """The first ``n`` valid events by arrival time, then offset, numbered from 1.
 
-    Spark takes the top ``n`` in each partition and merges them, so only
-    ``n`` rows per task travel, whatever the feed size.
+    Up to ``top_k_rows`` Spark's top-k keeps ``n`` rows per task and merges
+    them; a larger budget is numbered with :func:`number_in_order` and cut,
+    so no task holds more than one range partition.
     """
-    head = events.orderBy("arrived_at", "offset").limit(n)
-    seq = F.row_number().over(Window.orderBy("arrived_at", "offset"))
-    return head.select(seq.cast("bigint").alias("seq"), "offset", "arrived_at", "user_id", "gem_pack_id",
-                       "is_purchase", "price", "event_time")
+    cols = ["offset", "arrived_at", "user_id", "gem_pack_id", "is_purchase", "price", "event_time"]
+    order = ["arrived_at", "offset"]
+    if n <= top_k_rows:
+        head = events.orderBy(*order).limit(n)
+        seq = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+        return head.select(seq.alias("seq"), *cols)
+    numbered = number_in_order(events.select(*cols), order)
+    return numbered.where(F.col("seq") <= F.lit(n)).select("seq", *cols)

@@ -137,3 +137,14 @@ def test_reports_over_table_are_consistent(spark, odd):
     late = reports.late_arrival_hourly(decode.valid_events(feed)).collect()
     assert sum(r.events for r in late) == decode.valid_events(feed).count()
     assert all(r.hour.replace(tzinfo=UTC).timestamp() % 3600 == 0 for r in late)
+
+
+def test_large_budget_head_numbers_rows_like_top_k(spark, odd):
+    events = feed_jobs.events(spark, odd)
+    small = rows_of(reports.feed_head(events, 3000))
+    large = rows_of(reports.feed_head(events, 3000, top_k_rows=10))
+    assert small == large
+    total = events.count()
+    everything = reports.feed_head(events, total + 5, top_k_rows=10)
+    seqs = sorted(r.seq for r in everything.select("seq").collect())
+    assert seqs == list(range(1, total + 1))

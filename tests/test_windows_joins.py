@@ -158,3 +158,36 @@ def test_every_pair_counted_once_for_repeated_rows(spark):
     out = joins.join_all_time(decode.typed_purchases(feed), decode.typed_ads(feed))
     assert out.count() == 12
     assert len(list(itertools.product(range(3), range(4)))) == 12
+
+
+def test_hot_key_is_split_across_tasks(spark):
+    """One key holding a third of both sides: adaptive execution splits it in the inner join."""
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        n = 6000
+        hot = F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 500)
+        left = spark.range(n).select(hot.alias("k"), F.col("id").alias("lv")).repartition(8) \
+            .where((F.col("k") != 7) | (F.col("lv") < 90))
+        right = spark.range(n).select(hot.alias("k"), F.col("id").alias("rv")).repartition(8)
+        out = joins.left_join_exact(left, right, ["k"])
+        rows = out._jdf.queryExecution().toRdd().count()
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan
+        left_counts = {r.k: r.n for r in left.groupBy("k").agg(F.count("*").alias("n")).collect()}
+        right_counts = {r.k: r.n for r in right.groupBy("k").agg(F.count("*").alias("n")).collect()}
+        assert rows == sum(c * max(1, right_counts.get(k, 0)) for k, c in left_counts.items())
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
