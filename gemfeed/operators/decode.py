@@ -118,3 +118,25 @@ def split_feed(feed: DataFrame) -> DataFrame:
         F.when(~ok, F.col("reason")).alias("reason"),
         F.when(~ok, F.col("line")).alias("line"),
     )
+
+
+ROUTED_COLUMNS = ["kind", "offset", "producer", "arrived_at", "user_id", "gem_pack_id", "price",
+                  "event_time", "reason", "line"]
+
+
+def route_lines(feed: DataFrame, out: str) -> DataFrame:
+    """Decode once and write purchases, ads and bad lines to ``out/kind=<kind>`` in one pass.
+
+    Bad rows keep the raw line and the reason (the quarantine table); valid
+    rows carry the typed fields for the purchases and ads tables.  Returns
+    the written table.
+    """
+    c = classify_lines(feed)
+    ok = F.col("reason") == F.lit(fj.OK)
+    routed = c.select(
+        F.when(~ok, F.lit("bad")).when(F.col("is_purchase"), F.lit("purchase")).otherwise(F.lit("ad"))
+         .alias("kind"),
+        "offset", "producer", "arrived_at", "user_id", "gem_pack_id", "price", "event_time",
+        F.when(~ok, F.col("reason")).alias("reason"), F.when(~ok, F.col("line")).alias("line"))
+    routed.write.mode("overwrite").partitionBy("kind").parquet(out)
+    return feed.sparkSession.read.parquet(out).select(*ROUTED_COLUMNS)

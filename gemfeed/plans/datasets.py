@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gemfeed.functions.draws import check_probabilities
 from gemfeed.functions.feed_json import encode_event
 from gemfeed.operators import datasets as ds
-from gemfeed.plans.feed import events
+from gemfeed.plans.feed import events, write_lines
+from gemfeed.session import new_work_dir
 from gemfeed.sources.tables import read_feed_runs, read_txn_trace
 
 DEFAULT_SEED = 7
@@ -24,15 +25,13 @@ def synthetic_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def synthetic_feed_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Synthetic events as feed lines; with ``out`` the lines are written as text files there."""
+    """Synthetic events as feed lines, written as newline-delimited text files under ``out/lines``."""
     ev = synthetic_events(spark, root)
     from pyspark.sql import functions as F
     lines = ev.select("run_id", "event_no", encode_event(
         F.col("user_id"), F.col("gem_pack_id"), F.col("is_purchase"), F.col("price"),
         F.col("event_time")).alias("line"))
-    if out is not None:
-        lines.select("line").write.mode("overwrite").text(out)
-    return lines
+    return write_lines(lines, out or new_work_dir(spark, "synthetic_feed_export"))
 
 
 def trace_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -64,15 +63,16 @@ def trace_to_events(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, p_
 def trace_feed_export(spark: SparkSession, root: str, out: str | None = None, seed: int = DEFAULT_SEED,
                       p_purchase: float = 0.5, p_ad: float | None = None,
                       start: dt.datetime = ds.DEFAULT_TRACE_START) -> DataFrame:
-    """Trace events as feed lines; with ``out`` they are written as text files there."""
+    """Trace events as feed lines, written as newline-delimited text files under ``out/lines``.
+
+    Fails before reading anything when the probabilities do not sum to 1.
+    """
     check_probabilities(p_purchase, 1.0 - p_purchase if p_ad is None else p_ad)
     from pyspark.sql import functions as F
     ev = trace_to_events(spark, root, seed, p_purchase, p_ad, start)
     lines = ev.select(encode_event(F.col("user_id"), F.col("gem_pack_id"), F.col("is_purchase"),
                                    F.col("price"), F.col("event_time")).alias("line"))
-    if out is not None:
-        lines.write.mode("overwrite").text(out)
-    return lines
+    return write_lines(lines, out or new_work_dir(spark, "trace_feed_export")).select("line")
 
 
 def merge_event_sources(spark: SparkSession, root: str) -> DataFrame:

@@ -59,9 +59,21 @@ def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return decode.quality_report(feed(spark, root))
 
 
-def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines that do not decode, unchanged, with the reason."""
-    return decode.quarantine(feed(spark, root))
+def route_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the purchases, ads and quarantine tables under ``out`` (one decode) and return them."""
+    out = out or f"{new_work_dir(spark, 'routed-feed')}/routed"
+    return decode.route_lines(feed(spark, root), out)
+
+
+def quarantine_bad_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Lines that do not decode, unchanged, with the reason.
+
+    The feed is routed once: the quarantine table is written under ``out``
+    (``kind=bad``) next to the purchases and ads that continue
+    (``kind=purchase`` and ``kind=ad``).
+    """
+    routed = route_feed(spark, root, out)
+    return routed.where(routed["kind"] == "bad").select("offset", "producer", "arrived_at", "line", "reason")
 
 
 def typed_purchases(spark: SparkSession, root: str) -> DataFrame:
@@ -78,16 +90,27 @@ def typed_ads(spark: SparkSession, root: str) -> DataFrame:
     return result
 
 
-def encode_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical JSON line of every valid row (see :func:`write_encoded_feed` for the files)."""
-    return decode.encode_feed(feed(spark, root))
+def encode_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Canonical JSON line of every valid row, written as newline-delimited text files.
+
+    The lines go to ``out/lines`` (text, the feed format) and, with their
+    offsets, to ``out/encoded`` (Parquet), which is returned.
+    """
+    out = out or new_work_dir(spark, "encode_feed")
+    return write_lines(decode.encode_feed(feed(spark, root)), out)
 
 
-def write_encoded_feed(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write the canonical lines as newline-delimited text files under ``out`` and return them."""
-    encoded = encode_feed(spark, root)
-    encoded.select("line").write.mode("overwrite").text(out)
-    return encoded
+def write_lines(lines: DataFrame, out: str) -> DataFrame:
+    """Write a DataFrame with a ``line`` column to ``out/encoded`` (Parquet) and ``out/lines`` (text).
+
+    The Parquet copy is written first and the text files from it, so the
+    lines are computed once; the Parquet copy is returned.
+    """
+    spark = lines.sparkSession
+    lines.write.mode("overwrite").parquet(f"{out}/encoded")
+    written = spark.read.parquet(f"{out}/encoded")
+    written.select("line").write.mode("overwrite").text(f"{out}/lines")
+    return written
 
 
 def feed_head_budget(spark: SparkSession, root: str, n: int = 10000) -> DataFrame:

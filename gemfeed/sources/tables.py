@@ -96,7 +96,12 @@ def read_feed_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_txn_trace(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, TXN_TRACE)
+    """The trace with its declared types: the first three columns by position, ``time`` by name."""
+    raw = spark.read.parquet(table_path(root, TXN_TRACE))
+    cols = raw.columns
+    fields = TXN_TRACE_SCHEMA.fields
+    by_position = [raw[f"`{c}`"].cast(f.dataType).alias(f.name) for c, f in zip(cols[:3], fields[:3])]
+    return raw.select(*by_position, raw["`time`"].cast(fields[3].dataType).alias("time"))
 
 
 def stream_table(spark: SparkSession, root: str, name: str,

@@ -47,12 +47,14 @@ def synthetic_stream(spark, layout: DataFrame, total_rate: int, partitions: int
 
 
 def synthetic_events_stream_job(runs: DataFrame, out: str, checkpoint: str, pace: str = "0 seconds",
-                                poll_seconds: float = 0.5) -> DataFrame:
+                                poll_seconds: float = 0.5, stop_after_batch: int | None = None) -> DataFrame:
     """Stream every valid run's events into ``out`` until each run has emitted its whole budget.
 
     ``pace`` is the trigger interval: ``"1 second"`` delivers each run at its
     effective rate in real time.  Runs are small settings rows, so their
     layout is computed first (a few rows) and broadcast to the stream.
+    ``stop_after_batch`` stops early (after that batch id); running the job
+    again with the same checkpoint resumes at the next batch.
     """
     spark = runs.sparkSession
     layout = run_layout(runs).cache()
@@ -66,12 +68,12 @@ def synthetic_events_stream_job(runs: DataFrame, out: str, checkpoint: str, pace
     writer = events.writeStream.format("parquet").option("path", out)
     query = start(writer, checkpoint, {"processingTime": pace})
     try:
-        needed = int(totals["batches"])
+        last = int(totals["batches"]) - 1
+        if stop_after_batch is not None:
+            last = min(last, stop_after_batch)
         while query.isActive:
             progress = query.lastProgress
-            if progress is not None and progress["batchId"] >= needed - 1 and not query.status["isDataAvailable"]:
-                break
-            if progress is not None and progress["batchId"] >= needed - 1:
+            if progress is not None and progress["batchId"] >= last:
                 break
             if query.exception() is not None:
                 raise RuntimeError(f"synthetic stream failed: {query.exception()}")

@@ -76,6 +76,18 @@ def test_synthetic_stream_equals_batch(spark, odd, tmp_dir):
     assert rows_of(streamed) == rows_of(ds.synthetic_events(runs).select(*streamed.columns))
 
 
+def test_synthetic_stream_resumes_without_repeats_or_gaps(spark, tmp_dir):
+    runs = runs_frame(spark, [(1, START, 2500, 1000, 4, 10, 0.5, 0.5, 3, None),
+                              (2, START, 700, 300, 2, 10, 0.9, 0.1, 4, None),
+                              (3, START, 10, 0, 2, 10, 0.9, 0.1, 4, None)])
+    out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
+    partial = synthetic_events_stream_job(runs, out, ck, stop_after_batch=0)
+    assert 0 < partial.count() < 3200
+    full = synthetic_events_stream_job(runs, out, ck)
+    assert full.count() == 3200
+    assert rows_of(full) == rows_of(ds.synthetic_events(runs).select(*full.columns))
+
+
 def test_synthetic_export_decodes_back(spark, odd):
     from gemfeed.plans.datasets import synthetic_feed_export
     lines = synthetic_feed_export(spark, odd)
