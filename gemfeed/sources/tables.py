@@ -7,6 +7,8 @@ read only those columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -110,15 +112,16 @@ def stream_table(spark: SparkSession, root: str, name: str,
 
     The file source watches ``root`` and picks up files named
     ``<name>.parquet`` or files inside a ``<name>.parquet`` folder, so new
-    files landed there become new micro-batches.
+    files landed there become new micro-batches.  A folder receiving many
+    files yields one split per file; a table stored as one file is spread
+    over all task slots, as :func:`spread` does for batch reads.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
-    import os
     local = path.removeprefix("file:")
     if "://" not in path and os.path.isfile(local):
-        return (reader.option("pathGlobFilter", f"{name}.parquet")
-                .parquet(root.rstrip("/")))
+        single = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+        return single.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
