@@ -97,14 +97,14 @@ def on_tick(time: Column) -> Column:
 def trace_tick_rows(trace: DataFrame) -> DataFrame:
     """Trace rows whose time is a whole, non-negative number of seconds, with that tick."""
     return trace.where(on_tick(F.col("time"))).select(
-        "user_id", "gem_pack_id", "price", "time", F.col("time").cast("bigint").alias("tick"))
+        "user_id", "gem_pack_id", "price", "time", F.col("time").try_cast("bigint").alias("tick"))
 
 
 def trace_horizon(trace: DataFrame) -> DataFrame:
     """Largest time in the trace and the number of one-second ticks a replay visits."""
     return trace.agg(F.max("time").alias("max_time")).select(
         "max_time",
-        F.when(F.col("max_time") >= 0, F.floor("max_time").cast("bigint") + F.lit(1))
+        F.when(F.col("max_time") >= 0, F.col("max_time").try_cast("bigint") + F.lit(1))
          .otherwise(F.lit(0)).cast("bigint").alias("ticks"))
 
 
@@ -139,7 +139,7 @@ def trace_to_events(trace: DataFrame, seed: int | str, p_purchase: float = 0.5,
     return labelled.select(
         "user_id", "gem_pack_id", is_purchase.alias("is_purchase"),
         F.when(is_purchase, F.col("price")).alias("price"),
-        F.timestamp_micros(F.lit(start_us) + (F.col("time") * F.lit(1_000_000)).cast("bigint"))
+        F.timestamp_micros(F.lit(start_us) + (F.col("time") * F.lit(1_000_000)).try_cast("bigint"))
          .alias("event_time"))
 
 

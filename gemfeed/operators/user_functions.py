@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gemfeed.operators.windows import DEFAULT_SIZE, tumble
@@ -50,6 +51,33 @@ def apply_per_window(df: DataFrame, keys: list[str], time_col: str, fn: BatchFn,
     return windowed.groupBy(*keys, "window_start").applyInPandas(fn, output_schema)
 
 
+def apply_per_window_stream(df: DataFrame, keys: list[str], time_col: str, fn: BatchFn,
+                            output_schema: T.StructType | str, size: str = DEFAULT_SIZE,
+                            watermark_delay: str = "0 seconds") -> DataFrame:
+    """Streaming form of :func:`apply_per_window`, for append-mode queries.
+
+    Spark does not run grouped pandas functions on streams, so each key and
+    window is first collected by a watermarked aggregation (state is released
+    when the watermark passes the window's end) and the closed groups are then
+    handed to ``fn`` in Arrow batches.
+    """
+    cols = list(df.columns)
+    grouped = (df.withWatermark(time_col, watermark_delay)
+               .groupBy(F.window(F.col(time_col), size).alias("_w"), *keys)
+               .agg(F.collect_list(F.struct(*cols)).alias("_rows")))
+    groups = grouped.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                            "_rows")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start, end, rows in zip(batch["window_start"], batch["window_end"], batch["_rows"]):
+                group = pd.DataFrame([dict(r) for r in rows], columns=cols)
+                group["window_start"] = start
+                group["window_end"] = end
+                yield fn(group)
+    return groups.mapInPandas(run, output_schema)
+
+
 def window_sum_function(group: pd.DataFrame) -> pd.DataFrame:
     """Example window function: revenue and latest event and arrival time of one pack's window.
 

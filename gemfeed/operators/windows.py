@@ -135,3 +135,12 @@ def latency_percentiles(latencies: DataFrame, accuracy: int = 10000) -> DataFram
         F.percentile_approx("event_time_latency", [0.5, 0.95, 0.99], accuracy).alias("_q"),
     ).select("gem_pack_id", "windows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"),
              F.col("_q")[2].alias("p99"))
+
+
+def tumble_view_sql(spark, view: str, time_col: str = "process_time", size: str = DEFAULT_SIZE) -> DataFrame:
+    """SQL over a registered view: every row with the tumbling window holding ``time_col``.
+
+    Works on batch and streaming views; a watermark declared on the view
+    before it was registered carries over to the result.
+    """
+    return spark.sql(f"SELECT *, window({time_col}, '{size}') AS window FROM {view}")

@@ -226,11 +226,19 @@ def merged_revenue_table(partials: DataFrame) -> DataFrame:
 
 # --- join mode ----------------------------------------------------------------------------------
 
-def register_stream_views(feed_stream: DataFrame, print_schemas: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Typed purchase and ad streams, named ``purchases`` and ``ads`` for SQL."""
+def register_stream_views(feed_stream: DataFrame, print_schemas: bool = True,
+                          watermark_delay: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Typed purchase and ad streams, named ``purchases`` and ``ads`` for SQL.
+
+    With ``watermark_delay`` both declare ``process_time`` as their event-time
+    column before they are named, so SQL over the views inherits it.
+    """
     events = decode.valid_events(feed_stream)
     purchases = decode.purchases_from_events(events)
     ads = decode.ads_from_events(events)
+    if watermark_delay is not None:
+        purchases = purchases.withWatermark("process_time", watermark_delay)
+        ads = ads.withWatermark("process_time", watermark_delay)
     if print_schemas:
         purchases.printSchema()
         ads.printSchema()
