@@ -129,10 +129,13 @@ def _stream_window_aggregate(purchases: DataFrame, size: str, time_col: str) ->
              "max_process_time")
 
 
-def _with_latencies(df: DataFrame) -> DataFrame:
-    return (df.withColumn("event_time_latency", seconds_between(F.col("window_end"), F.col("max_event_time")))
+def _with_latencies(df: DataFrame, emit=None) -> DataFrame:
+    """Latencies against ``emit`` (default the window end), and ``emit_time`` itself."""
+    emit_time = F.col("window_end") if emit is None else emit
+    return (df.withColumn("emit_time", emit_time)
+              .withColumn("event_time_latency", seconds_between(F.col("emit_time"), F.col("max_event_time")))
               .withColumn("processing_time_latency",
-                          seconds_between(F.col("window_end"), F.col("max_process_time"))))
+                          seconds_between(F.col("emit_time"), F.col("max_process_time"))))
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -142,9 +145,31 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
+def revenue_query(feed_stream: DataFrame, out: str, size: str = "4 seconds", time_col: str = "process_time",
+                  watermark_delay: str | None = None, wall_clock_emit: bool = False):
+    """The aggregation-mode query as a ready ``DataStreamWriter`` (see :func:`revenue_job`).
+
+    With ``wall_clock_emit`` the emit time of each result is the moment its
+    micro-batch is written, as a live deployment measures staleness;
+    otherwise it is the window end, which makes results reproducible.
+    """
+    purchases = decode.purchases_from_events(decode.valid_events(feed_stream))
+    if watermark_delay is not None:
+        purchases = purchases.withWatermark(time_col, watermark_delay)
+    agg = _stream_window_aggregate(purchases, size, time_col)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        results = _with_latencies(batch, F.current_timestamp() if wall_clock_emit else None)
+        write_batch(results.drop("emit_time"), f"{out}/updates", batch_id)
+        write_batch(results.select(windows.result_json(results).alias("value")), f"{out}/json",
+                    batch_id, fmt="text")
+
+    return agg.writeStream.outputMode("update").foreachBatch(each_batch(write))
+
+
 def revenue_job(feed_stream: DataFrame, out: str, checkpoint: str, size: str = "4 seconds",
                 time_col: str = "process_time", trigger: dict | None = None,
-                watermark_delay: str | None = None) -> DataFrame:
+                watermark_delay: str | None = None, wall_clock_emit: bool = False) -> DataFrame:
     """Aggregation mode: revenue per pack per tumbling window, written as five-key JSON results.
 
     The running sums and maxima live in the state store, keyed by window and
@@ -159,19 +184,8 @@ def revenue_job(feed_stream: DataFrame, out: str, checkpoint: str, size: str = "
     ``purchase_time`` (event time).  Returns the latest result per window and
     pack.
     """
-    purchases = decode.purchases_from_events(decode.valid_events(feed_stream))
-    if watermark_delay is not None:
-        purchases = purchases.withWatermark(time_col, watermark_delay)
-    agg = _stream_window_aggregate(purchases, size, time_col)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        results = _with_latencies(batch)
-        write_batch(results, f"{out}/updates", batch_id)
-        json_rows = results.withColumn("emit_time", F.col("window_end"))
-        write_batch(json_rows.select(windows.result_json(json_rows).alias("value")), f"{out}/json",
-                    batch_id, fmt="text")
-
-    run_until_done(agg.writeStream.outputMode("update").foreachBatch(each_batch(write)), checkpoint, trigger)
+    writer = revenue_query(feed_stream, out, size, time_col, watermark_delay, wall_clock_emit)
+    run_until_done(writer, checkpoint, trigger)
     final = latest_per_key(read_batches(feed_stream.sparkSession, f"{out}/updates"),
                            ["window_start", "gem_pack_id"])
     return final.select(*RESULT_COLUMNS)
@@ -188,7 +202,7 @@ def closed_window_revenue_job(feed_stream: DataFrame, out: str, checkpoint: str,
     """
     purchases = decode.purchases_from_events(decode.valid_events(feed_stream)) \
         .withWatermark(time_col, watermark_delay)
-    agg = _with_latencies(_stream_window_aggregate(purchases, size, time_col))
+    agg = _with_latencies(_stream_window_aggregate(purchases, size, time_col)).drop("emit_time")
     writer = agg.writeStream.outputMode("append").format("json").option("path", out)
     run_until_done(writer, checkpoint, trigger)
     spark = feed_stream.sparkSession

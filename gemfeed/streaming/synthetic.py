@@ -12,11 +12,13 @@ the next batch without repeating or skipping event numbers.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gemfeed.functions.feed_json import encode_event
 from gemfeed.operators.datasets import event_columns, valid_runs
 from gemfeed.streaming.common import start
 
@@ -28,13 +30,18 @@ def run_layout(runs: DataFrame) -> DataFrame:
     return ok.withColumn("lo", F.sum("effective_rate").over(upto) - F.col("effective_rate"))
 
 
-def synthetic_stream(spark, layout: DataFrame, total_rate: int, partitions: int | None = None) -> DataFrame:
-    """Streaming DataFrame of synthetic events laid out by ``layout`` (see :func:`run_layout`)."""
+def synthetic_stream(spark, layout: DataFrame, total_rate: int, partitions: int | None = None,
+                     seconds_per_batch: int = 1) -> DataFrame:
+    """Streaming DataFrame of synthetic events laid out by ``layout`` (see :func:`run_layout`).
+
+    Each micro-batch carries ``seconds_per_batch`` seconds of every run's
+    load; values do not depend on it.
+    """
     source = (spark.readStream.format("rate-micro-batch")
-              .option("rowsPerBatch", total_rate)
+              .option("rowsPerBatch", total_rate * seconds_per_batch)
               .option("numPartitions", partitions or spark.sparkContext.defaultParallelism)
               .option("startTimestamp", 0)
-              .option("advanceMillisPerBatch", 1000)
+              .option("advanceMillisPerBatch", 1000 * seconds_per_batch)
               .load())
     ticks = source.select((F.col("value") / F.lit(total_rate)).cast("bigint").alias("_b"),
                           F.pmod(F.col("value"), F.lit(total_rate)).alias("_o"))
@@ -82,3 +89,31 @@ def synthetic_events_stream_job(runs: DataFrame, out: str, checkpoint: str, pace
         query.stop()
         layout.unpersist()
     return spark.read.parquet(out)
+
+
+def synthetic_feed_stream(spark, runs: DataFrame, started_now: bool = True,
+                          partitions: int | None = None, seconds_per_batch: int = 1) -> tuple[DataFrame, int]:
+    """A live ``feed_lines``-shaped stream of the runs' events, for load tests of the feed jobs.
+
+    Each event is encoded as the producers send it and arrives when its
+    micro-batch runs (``arrived_at`` is the batch's processing time), so the
+    jobs see the same lines a live feed delivers.  With ``started_now`` every
+    run's event clock starts when this function is called, as a live
+    generator stamps events with the current time.  Returns the stream and
+    its total rate in events per micro-batch.
+    """
+    layout = run_layout(runs)
+    if started_now:
+        # A literal: current_timestamp() inside a stream is re-read at every micro-batch.
+        now = dt.datetime.now(dt.timezone.utc)
+        layout = layout.withColumn("started_at", F.lit(now).cast("timestamp"))
+    layout = layout.cache()
+    total = layout.agg(F.sum("effective_rate").alias("rate")).first()["rate"] or 0
+    events = synthetic_stream(spark, layout, int(total), partitions, seconds_per_batch)
+    lines = events.select(
+        (F.col("run_id") * F.lit(1 << 40) + F.col("event_no")).alias("offset"),
+        F.concat(F.lit("run-"), F.col("run_id").cast("string")).alias("producer"),
+        F.current_timestamp().alias("arrived_at"),
+        encode_event(F.col("user_id"), F.col("gem_pack_id"), F.col("is_purchase"), F.col("price"),
+                     F.col("event_time")).alias("line"))
+    return lines, int(total)
