@@ -100,13 +100,17 @@ def synthetic_feed_stream(spark, runs: DataFrame, started_now: bool = True,
     jobs see the same lines a live feed delivers.  With ``started_now`` every
     run's event clock starts when this function is called, as a live
     generator stamps events with the current time.  Returns the stream and
-    its total rate in events per micro-batch.
+    its total rate in events per second.
+
+    A micro-batch delivers the events of the ``seconds_per_batch`` seconds
+    before it, as a live feed does, so the event clock starts one batch
+    interval before now.
     """
     layout = run_layout(runs)
     if started_now:
         # A literal: current_timestamp() inside a stream is re-read at every micro-batch.
-        now = dt.datetime.now(dt.timezone.utc)
-        layout = layout.withColumn("started_at", F.lit(now).cast("timestamp"))
+        start = dt.datetime.now(dt.timezone.utc) - dt.timedelta(seconds=seconds_per_batch)
+        layout = layout.withColumn("started_at", F.lit(start).cast("timestamp"))
     layout = layout.cache()
     total = layout.agg(F.sum("effective_rate").alias("rate")).first()["rate"] or 0
     events = synthetic_stream(spark, layout, int(total), partitions, seconds_per_batch)
