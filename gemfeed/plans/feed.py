@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gemfeed.operators import decode, reports
 from gemfeed.session import new_work_dir
+from gemfeed.sources.sinks import write_table, write_text_lines
 from gemfeed.sources.tables import read_feed_lines
 
 
@@ -107,9 +108,9 @@ def write_lines(lines: DataFrame, out: str) -> DataFrame:
     lines are computed once; the Parquet copy is returned.
     """
     spark = lines.sparkSession
-    lines.write.mode("overwrite").parquet(f"{out}/encoded")
+    write_table(lines, f"{out}/encoded")
     written = spark.read.parquet(f"{out}/encoded")
-    written.select("line").write.mode("overwrite").text(f"{out}/lines")
+    write_text_lines(written, "line", f"{out}/lines")
     return written
 
 

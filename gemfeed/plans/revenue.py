@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gemfeed.operators import windows
+from gemfeed.sources.sinks import write_table, write_text_lines
 from gemfeed.plans.feed import events, purchases, with_decoded
 
 
@@ -67,10 +68,10 @@ def pack_revenue_backfill(spark: SparkSession, root: str, out: str | None = None
     if out is None:
         from gemfeed.session import new_work_dir
         out = new_work_dir(spark, "pack_revenue_backfill")
-    results.write.mode("overwrite").parquet(f"{out}/results")
+    write_table(results, f"{out}/results")
     written = spark.read.parquet(f"{out}/results")
     json_rows = written.withColumn("emit_time", written["window_end"])
-    json_rows.select(windows.result_json(json_rows).alias("value")).write.mode("overwrite").text(f"{out}/json")
+    write_text_lines(json_rows.select(windows.result_json(json_rows).alias("result")), "result", f"{out}/json")
     return written
 
 

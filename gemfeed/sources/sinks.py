@@ -1,15 +1,10 @@
-"""Sinks: JSON line files, text files and the console."""
+"""Sinks: Parquet tables, newline-delimited text files and the console."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """One JSON object per row, as newline-delimited part files (null fields omitted)."""
-    df.write.mode(mode).json(path)
-
-
 def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
     """Write a string column as newline-delimited text part files."""
     df.select(column).write.mode(mode).text(path)

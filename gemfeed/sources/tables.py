@@ -79,8 +79,13 @@ def spread(df: DataFrame) -> DataFrame:
     alone; a small file written as one row group would otherwise decode in a
     single task.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) plan scans remotely; leave them as they are.
+        return df
+    if splits < slots:
         return df.repartition(slots)
     return df
 

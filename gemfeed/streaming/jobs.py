@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gemfeed.functions.time import duration_micros, floor_at_epoch, seconds_between
+from gemfeed.functions.time import floor_at_epoch, seconds_between
 from gemfeed.operators import decode, windows
 from gemfeed.operators.joins import JOIN_COLUMNS, JOIN_KEYS
+from gemfeed.sources.sinks import show_on_console
 from gemfeed.streaming.common import BATCH_ID, each_batch, read_batches, run_until_done, write_batch
 
 SPLIT_COLUMNS = ["kind", "offset", "arrived_at", "user_id", "gem_pack_id", "price", "event_time",
@@ -72,7 +73,7 @@ def decoded_print_job(feed_stream: DataFrame, out: str, checkpoint: str, trigger
 
     def show_and_keep(batch: DataFrame, batch_id: int) -> None:
         print(f"-- micro-batch {batch_id}")
-        batch.show(rows_to_print, truncate=False)
+        show_on_console(batch, rows_to_print)
         write_batch(batch, out, batch_id)
 
     run_until_done(events.writeStream.foreachBatch(each_batch(show_and_keep)), checkpoint, trigger)
@@ -394,7 +395,3 @@ def end_of_input_rows(spark) -> DataFrame:
         [(-1, END_OF_INPUT_PRODUCER, line_p), (-2, END_OF_INPUT_PRODUCER, line_a)],
         "offset bigint, producer string, line string",
     ).select("offset", "producer", F.lit(END_OF_INPUT_TIME).cast("timestamp").alias("arrived_at"), "line")
-
-
-def window_micros(size: str) -> int:
-    return duration_micros(size)
