@@ -1,0 +1,108 @@
+"""Close tumbling windows on the wall clock, even when the stream goes idle.
+
+A watermark only moves when rows arrive, so an append-mode aggregation holds
+its last windows until more data comes.  Here each (pack, window) keeps a
+running sum, count and the two latest times in Spark's group state; the
+state's processing-time timeout is set to the window's end, and when the
+clock passes it the window's single result is emitted and its state
+removed.  Each group's state is one small row, so a hot pack costs no more
+memory than a quiet one.
+"""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from gemfeed.functions.time import duration_micros, tumble_start
+from gemfeed.operators import decode
+
+STATE_SCHEMA = ("window_end_ms long, revenue double, purchases long, max_event_ms long, "
+                "max_process_ms long")
+OUTPUT_SCHEMA = ("gem_pack_id long, window_start timestamp, window_end timestamp, revenue double, "
+                 "purchases long, max_event_time timestamp, max_process_time timestamp")
+
+
+def _fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pack, window_start = key
+    if state.hasTimedOut:
+        end_ms, revenue, purchases, max_event_ms, max_process_ms = state.get
+        state.remove()
+        yield pd.DataFrame([{
+            "gem_pack_id": pack,
+            "window_start": window_start,
+            "window_end": pd.Timestamp(end_ms, unit="ms", tz="UTC"),
+            "revenue": revenue,
+            "purchases": purchases,
+            "max_event_time": pd.Timestamp(max(max_event_ms, 0), unit="ms", tz="UTC"),
+            "max_process_time": pd.Timestamp(max_process_ms, unit="ms", tz="UTC"),
+        }])
+        return
+    if state.exists:
+        end_ms, revenue, purchases, max_event_ms, max_process_ms = state.get
+    else:
+        end_ms, revenue, purchases, max_event_ms, max_process_ms = None, 0.0, 0, None, None
+    for batch in batches:
+        end_ms = int(batch["window_end_ms"].iloc[0])
+        revenue += float(batch["price"].fillna(0.0).sum())
+        purchases += len(batch)
+        events = batch["event_ms"].dropna()
+        if len(events):
+            max_event_ms = int(events.max()) if max_event_ms is None else max(max_event_ms, int(events.max()))
+        newest = int(batch["process_ms"].max())
+        max_process_ms = newest if max_process_ms is None else max(max_process_ms, newest)
+    state.update((end_ms, revenue, purchases,
+                  max_event_ms if max_event_ms is not None else 0, max_process_ms))
+    now_ms = int(time.time() * 1000)
+    state.setTimeoutDuration(max(end_ms - now_ms, 1))
+    return
+    yield
+
+
+def wall_clock_window_revenue(feed_stream: DataFrame, size: str = "4 seconds",
+                              time_col: str = "process_time") -> DataFrame:
+    """Streaming revenue per pack and window, each emitted once when the wall clock passes its end."""
+    purchases = decode.purchases_from_events(decode.valid_events(feed_stream))
+    start = tumble_start(F.col(time_col), size)
+    rows = purchases.select(
+        "gem_pack_id", start.alias("window_start"),
+        (F.unix_millis(start) + F.lit(duration_micros(size) // 1000)).alias("window_end_ms"),
+        "price", F.unix_millis("purchase_time").alias("event_ms"),
+        F.unix_millis("process_time").alias("process_ms"))
+    return rows.groupBy("gem_pack_id", "window_start").applyInPandasWithState(
+        _fold, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout)
+
+
+def wall_clock_revenue_job(feed_stream: DataFrame, out: str, checkpoint: str, size: str = "4 seconds",
+                           trigger_interval: str = "1 second", timeout_seconds: float = 600.0,
+                           poll_seconds: float = 1.0) -> DataFrame:
+    """Run :func:`wall_clock_window_revenue` into ``out`` until the input is used up and every window closed.
+
+    The query stops once a micro-batch reads no rows and no window state is
+    left, i.e. every window has been emitted.  Spark's file sink commits each
+    micro-batch once, so a restart with the same checkpoint neither loses nor
+    repeats results.
+    """
+    from gemfeed.streaming.common import start
+
+    result = wall_clock_window_revenue(feed_stream, size)
+    writer = result.writeStream.format("parquet").option("path", out).outputMode("append")
+    query = start(writer, checkpoint, {"processingTime": trigger_interval})
+    deadline = time.time() + timeout_seconds
+    try:
+        while query.isActive and time.time() < deadline:
+            if query.exception() is not None:
+                raise RuntimeError(f"wall-clock window query failed: {query.exception()}")
+            progress = query.lastProgress
+            if progress is not None and progress["numInputRows"] == 0 and progress["stateOperators"] \
+                    and progress["stateOperators"][0]["numRowsTotal"] == 0 and progress["batchId"] > 0:
+                break
+            time.sleep(poll_seconds)
+    finally:
+        query.stop()
+    return feed_stream.sparkSession.read.schema(result.schema).parquet(out)

@@ -151,3 +151,32 @@ def test_print_job_shows_and_keeps_valid_rows(spark, odd, tmp_dir, capsys):
     out = jobs.decoded_print_job(source(spark, src), f"{tmp_dir}/out", f"{tmp_dir}/ck", rows_to_print=3)
     assert out.count() == decode.valid_events(feed).count()
     assert "micro-batch" in capsys.readouterr().out
+
+
+def test_wall_clock_closes_windows_of_an_idle_stream(spark, odd, tmp_dir):
+    import time as clock
+
+    from gemfeed.streaming.common import start
+    from gemfeed.streaming.wall_clock import wall_clock_window_revenue
+    feed = read_feed_lines(spark, odd)
+    src = f"{tmp_dir}/src"
+    land_in_parts(feed, src, 2)
+    result = wall_clock_window_revenue(source(spark, src), "1 hour")
+    out = f"{tmp_dir}/out"
+    query = start(result.writeStream.format("parquet").option("path", out).outputMode("append"),
+                  f"{tmp_dir}/ck", {"processingTime": "1 second"})
+    expected = windows.window_aggregates(decode.typed_purchases(feed), "process_time", "1 hour")
+    schema = result.schema
+    deadline = clock.time() + 120
+    try:
+        while clock.time() < deadline:
+            clock.sleep(2)
+            if query.exception() is not None:
+                raise AssertionError(str(query.exception()))
+            if os.path.isdir(out) and spark.read.schema(schema).parquet(out).count() >= expected.count():
+                break
+    finally:
+        query.stop()
+    got = spark.read.schema(schema).parquet(out)
+    cols = ["window_start", "gem_pack_id", "revenue", "purchases", "max_event_time", "max_process_time"]
+    assert close_rows(rows_of(got, cols), rows_of(expected, cols))
