@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gemfeed.functions.draws import check_probabilities
 from gemfeed.functions.feed_json import encode_event
 from gemfeed.operators import datasets as ds
-from gemfeed.plans.feed import events, write_lines
+from gemfeed.plans.feed import events, with_decoded, write_lines
 from gemfeed.session import new_work_dir
 from gemfeed.sources.tables import read_feed_runs, read_txn_trace
 
@@ -129,3 +129,10 @@ FROM txn_trace"""
 TRACE_TICK_LOAD_SQL = f"""
 SELECT tick, count(*)::BIGINT AS rows, coalesce(sum(price), 0.0) AS amount
 FROM ({TRACE_TICK_ROWS_SQL}) GROUP BY tick"""
+
+MERGE_EVENT_SOURCES_SQL = with_decoded(f"""
+SELECT 'feed' AS source, NULL::BIGINT AS run_id, user_id, gem_pack_id, is_purchase, price, event_time
+FROM events
+UNION ALL
+SELECT 'run' AS source, run_id, user_id::BIGINT, gem_pack_id::BIGINT, is_purchase, price, event_time
+FROM ({SYNTHETIC_EVENTS_BODY_SQL})""")

@@ -276,3 +276,7 @@ PACK_BUYERS_DAILY_SQL = with_decoded("""
 SELECT (process_time AT TIME ZONE 'UTC')::DATE AS day, gem_pack_id,
        count(DISTINCT user_id)::BIGINT AS buyers, count(*)::BIGINT AS purchases
 FROM purchases GROUP BY ALL""")
+
+HEAVY_USERS_SQL = with_decoded("""
+SELECT user_id, count(*)::BIGINT AS lines FROM events GROUP BY user_id
+HAVING count(*) > 0.01 * (SELECT count(*) FROM events)""")

@@ -13,7 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from gemfeed.operators import user_functions as uf
-from gemfeed.plans.feed import events, purchases
+from gemfeed.plans.feed import events, purchases, with_decoded
+from gemfeed.plans.revenue import WINDOW_RESULTS_SQL_BODY
 
 CENTS_SCHEMA = "offset bigint, user_id bigint, gem_pack_id bigint, kind string, cents bigint"
 
@@ -43,3 +44,9 @@ def user_map_filter(spark: SparkSession, root: str) -> DataFrame:
 def user_window_function(spark: SparkSession, root: str, size: str = "4 seconds") -> DataFrame:
     return uf.apply_per_window(purchases(spark, root), ["gem_pack_id"], "process_time",
                                uf.window_sum_function, uf.WINDOW_SUM_SCHEMA, size)
+
+
+# Reference SQL (DuckDB): the per-window user function must reproduce the built-in window aggregate.
+USER_WINDOW_FUNCTION_SQL = with_decoded(f"""
+SELECT window_start, gem_pack_id, revenue, max_event_time, max_process_time
+FROM ({WINDOW_RESULTS_SQL_BODY})""")
