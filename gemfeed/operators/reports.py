@@ -13,14 +13,26 @@ from pyspark.sql import functions as F
 from gemfeed.functions.time import seconds_between, utc_day, utc_hour
 from gemfeed.operators.windows import revenue_sum
 
+# Largest top-k taken by Spark's top-k operator (each task keeps k rows and one task merges them).
+TOP_K_ROWS = 1_000_000
+
 
-def top_spenders(purchases: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` users with the highest revenue (rounded to cents), ties to the smaller user id."""
+def top_spenders(purchases: DataFrame, k: int = 100, top_k_rows: int | None = None) -> DataFrame:
+    """The ``k`` users with the highest revenue (rounded to cents), ties to the smaller user id.
+
+    Revenue is summed per user with map-side partial sums.  Up to
+    ``top_k_rows`` users Spark's top-k keeps ``k`` rows per task; a larger
+    ``k`` is ranked with :func:`number_in_order` instead.
+    """
     per_user = purchases.groupBy("user_id").agg(
         revenue_sum(F.col("price")).alias("revenue"), F.count(F.lit(1)).alias("purchases"))
     ordered = per_user.withColumn("_cents", F.round(F.col("revenue"), 2))
-    top = ordered.orderBy(F.col("_cents").desc(), F.col("user_id").asc()).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.col("_cents").desc(), F.col("user_id").asc()))
+    order = [F.col("_cents").desc(), F.col("user_id").asc()]
+    if k > (TOP_K_ROWS if top_k_rows is None else top_k_rows):
+        ranked = number_in_order(ordered, order).where(F.col("seq") <= F.lit(k))
+        return ranked.select(F.col("seq").cast("int").alias("rank"), "user_id", "revenue", "purchases")
+    top = ordered.orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order))
     return top.select(rank.cast("int").alias("rank"), "user_id", "revenue", "purchases")
 
 
@@ -131,11 +143,7 @@ def replayed_offsets(feed: DataFrame) -> DataFrame:
     ).where(F.col("landings") >= 2)
 
 
-# Largest head taken by Spark's top-k (each task keeps n rows and one task merges them).
-TOP_K_ROWS = 1_000_000
-
-
-def number_in_order(df: DataFrame, order: list[str], partitions: int | None = None) -> DataFrame:
+def number_in_order(df: DataFrame, order: list, partitions: int | None = None) -> DataFrame:
     """Add ``seq``, the 1-based position of each row in ``order``, without a single-task window.
 
     Rows are range-partitioned on ``order`` and sorted within partitions;

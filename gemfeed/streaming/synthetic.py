@@ -22,6 +22,15 @@ from gemfeed.functions.feed_json import encode_event
 from gemfeed.operators.datasets import event_columns, valid_runs
 from gemfeed.streaming.common import start
 
+# Most valid runs one stream lays out; the layout is broadcast to every micro-batch.
+MAX_STREAM_RUNS = 100_000
+
+
+def check_layout_size(runs: int) -> None:
+    """Refuse to broadcast a layout of more runs than :data:`MAX_STREAM_RUNS`; split such run sets."""
+    if runs > MAX_STREAM_RUNS:
+        raise ValueError(f"{runs} runs in one stream; split them into streams of at most {MAX_STREAM_RUNS}")
+
 
 def run_layout(runs: DataFrame) -> DataFrame:
     """Valid runs with their slice ``[lo, lo + effective_rate)`` of every micro-batch."""
@@ -65,8 +74,9 @@ def synthetic_events_stream_job(runs: DataFrame, out: str, checkpoint: str, pace
     """
     spark = runs.sparkSession
     layout = run_layout(runs).cache()
-    totals = layout.agg(F.sum("effective_rate").alias("rate"),
+    totals = layout.agg(F.sum("effective_rate").alias("rate"), F.count(F.lit(1)).alias("runs"),
                         F.max(F.ceil(F.col("budget") / F.col("effective_rate"))).alias("batches")).first()
+    check_layout_size(totals["runs"])
     if not totals["rate"]:
         layout.unpersist()
         return spark.createDataFrame([], "run_id bigint, event_no bigint, user_id int, gem_pack_id int, "
@@ -112,7 +122,9 @@ def synthetic_feed_stream(spark, runs: DataFrame, started_now: bool = True,
         start = dt.datetime.now(dt.timezone.utc) - dt.timedelta(seconds=seconds_per_batch)
         layout = layout.withColumn("started_at", F.lit(start).cast("timestamp"))
     layout = layout.cache()
-    total = layout.agg(F.sum("effective_rate").alias("rate")).first()["rate"] or 0
+    totals = layout.agg(F.sum("effective_rate").alias("rate"), F.count(F.lit(1)).alias("runs")).first()
+    check_layout_size(totals["runs"])
+    total = totals["rate"] or 0
     events = synthetic_stream(spark, layout, int(total), partitions, seconds_per_batch)
     lines = events.select(
         (F.col("run_id") * F.lit(1 << 40) + F.col("event_no")).alias("offset"),

@@ -148,3 +148,9 @@ def test_large_budget_head_numbers_rows_like_top_k(spark, odd):
     everything = reports.feed_head(events, total + 5, top_k_rows=10)
     seqs = sorted(r.seq for r in everything.select("seq").collect())
     assert seqs == list(range(1, total + 1))
+
+
+def test_top_spenders_large_k_ranks_like_top_k(spark, odd):
+    purchases = feed_jobs.purchases(spark, odd)
+    assert rows_of(reports.top_spenders(purchases, 500)) == rows_of(reports.top_spenders(purchases, 500,
+                                                                                         top_k_rows=10))
