@@ -57,7 +57,7 @@ CASES = [
 ]
 
 
-def reference_decode(line: str):
+def brute_force_decode(line: str):
     """Brute-force decoder with Python's json module: (reason, fields)."""
     t = line.strip(" \t\r\n")
     if t == "":
@@ -100,10 +100,10 @@ def test_hand_written_lines_get_their_reason(spark):
     got = {r.offset: r for r in df.collect()}
     for k, (line, reason) in enumerate(CASES):
         assert got[k].reason == reason, line
-        assert reference_decode(line)[0] == reason, line
+        assert brute_force_decode(line)[0] == reason, line
         assert got[k].is_bad == (reason != "ok")
         if reason == "ok":
-            assert _decoded_tuple(got[k]) == reference_decode(line)[1], line
+            assert _decoded_tuple(got[k]) == brute_force_decode(line)[1], line
         else:
             assert _decoded_tuple(got[k]) == (None, None, None, None, None)
 
@@ -132,7 +132,7 @@ def test_decoder_agrees_with_brute_force_on_table(spark, data_dir, folder):
     rows = decode.classify_lines(feed).collect()
     assert len(rows) == feed.count()
     for r in rows:
-        reason, fields = reference_decode(r.line)
+        reason, fields = brute_force_decode(r.line)
         assert r.reason == reason, r.line
         if reason == "ok":
             assert _decoded_tuple(r) == fields, r.line
