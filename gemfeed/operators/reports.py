@@ -87,6 +87,19 @@ def late_arrival_hourly(events: DataFrame, threshold_seconds: float = 60.0) -> D
     )
 
 
+def producer_clock_skew_hourly(events: DataFrame) -> DataFrame:
+    """Per producer and UTC hour of arrival: valid rows, rows stamped ahead of arrival, their share
+    and the largest lead in seconds (null when no row was ahead)."""
+    lagged = with_lag(events).withColumn("hour", utc_hour(F.col("arrived_at")))
+    ahead = F.col("lag") < F.lit(0.0)
+    return lagged.groupBy("producer", "hour").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(ahead).alias("ahead"),
+        F.max(F.when(ahead, -F.col("lag"))).alias("max_lead_seconds"),
+    ).withColumn("ahead_share", F.col("ahead") / F.col("events")).select(
+        "producer", "hour", "events", "ahead", "ahead_share", "max_lead_seconds")
+
+
 def producer_lag_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 of arrival lag per producer (relative rank error 1/accuracy)."""
     return with_lag(events).groupBy("producer").agg(

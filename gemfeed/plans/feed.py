@@ -135,6 +135,11 @@ def late_arrival_hourly(spark: SparkSession, root: str, threshold_seconds: float
     return reports.late_arrival_hourly(events(spark, root), threshold_seconds)
 
 
+def producer_clock_skew_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per producer and hour, how many events carried a time ahead of their arrival."""
+    return reports.producer_clock_skew_hourly(events(spark, root))
+
+
 def producer_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.producer_lag_quantiles(events(spark, root))
 
@@ -280,3 +285,12 @@ FROM purchases GROUP BY ALL""")
 HEAVY_USERS_SQL = with_decoded("""
 SELECT user_id, count(*)::BIGINT AS lines FROM events GROUP BY user_id
 HAVING count(*) > 0.01 * (SELECT count(*) FROM events)""")
+
+PRODUCER_CLOCK_SKEW_HOURLY_SQL = with_decoded("""
+SELECT producer, to_timestamp(0) + to_microseconds(epoch_us(arrived_at) // 3600000000 * 3600000000) AS hour,
+       count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE epoch_ms(arrived_at) < epoch_ms(event_time))::BIGINT AS ahead,
+       (count(*) FILTER (WHERE epoch_ms(arrived_at) < epoch_ms(event_time)))::DOUBLE / count(*) AS ahead_share,
+       max((epoch_ms(event_time) - epoch_ms(arrived_at)) / 1000.0)
+         FILTER (WHERE epoch_ms(arrived_at) < epoch_ms(event_time)) AS max_lead_seconds
+FROM events GROUP BY 1, 2""")
