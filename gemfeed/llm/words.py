@@ -25,6 +25,8 @@ SLICE_BYTES = 2_000_000
 RADIX = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_PUNCTUATION = np.arange(256) < 0x80
+_PUNCTUATION[[*b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]] = False
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -104,14 +106,18 @@ def _text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def split_words(column: pa.Array, fold_case: bool) -> Words:
-    """Words of every text; ``fold_case`` treats A-Z as a-z in the codes."""
+def split_words(column: pa.Array, fold_case: bool, drop_punctuation: bool = False) -> Words:
+    """Words of every text.
+
+    ``fold_case`` treats A-Z as a-z in the codes.  With ``drop_punctuation``
+    every ASCII character but letters and digits separates words.
+    """
     data, bounds = _text_bytes(column)
     n = len(data)
     if n == 0:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64), none, none, data)
-    inside = ~_SPACE[data]
+    inside = ~(_PUNCTUATION if drop_punctuation else _SPACE)[data]
     # A word starts where the byte before is white space or another text's, and ends likewise.
     edge = np.zeros(n + 1, dtype=bool)
     edge[bounds] = True
@@ -159,3 +165,22 @@ def windows_within(offsets: np.ndarray, size: int) -> np.ndarray:
         at = offsets[1:-1] - k
         good[at[(at >= 0) & (at < len(good))]] = False
     return good
+
+
+def spread_labels(labels, label: str, limit: int, learn_from=None):
+    """Ids and labels of at most ``limit`` labelled rows per class, chosen by the hash of their id.
+
+    ``learn_from`` is an optional condition on ``doc_id`` for rows that may be
+    used.  Each row also gets ``weight``, the number of labelled rows that it
+    stands for.
+    """
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+    rows = labels.select("doc_id", F.col(label).alias("label")).where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+    if learn_from is not None:
+        rows = rows.where(learn_from)
+    total = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    parts = [rows.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+             .withColumn("weight", F.lit(max(1.0, total.get(value, 0) / limit))) for value in (0, 1)]
+    return reduce(lambda a, b: a.unionAll(b), parts).dropDuplicates(["doc_id"])
