@@ -152,6 +152,19 @@ def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id bigint, score double")
 
 
+def keep_good(docs: DataFrame, model: NeighbourModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``threshold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                scores = [shared.value.score(form_terms(part.column("text").slice(at, 500))) for at in range(0, len(part), 500)]
+                yield part.filter(pa.array(np.concatenate(scores) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; a third of the labels is held out for measuring accuracy."""
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")

@@ -96,14 +96,14 @@ def _group(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return low, high
 
 
-def _pack(buckets: int, settled: bool, ids: np.ndarray, texts: np.ndarray, row: np.ndarray, codes: np.ndarray,
+def _pack(buckets: int, settled: bool, ids: np.ndarray, texts: np.ndarray, row: np.ndarray, keys: np.ndarray,
           **values: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One packet per bucket, entries ordered by document.
 
-    ``row`` points into ``ids`` and ``texts``.  ``values`` are the columns to
+    ``row`` points into ``ids`` and ``texts``; ``keys`` choose the bucket.  ``values`` are the columns to
     send, out of codes, checks and places.
     """
-    bucket = (mix(codes ^ RADIX) % np.uint64(buckets)).astype(np.int64)
+    bucket = (mix(keys ^ RADIX) % np.uint64(buckets)).astype(np.int64)
     order = np.lexsort((row, bucket))
     bucket, row = bucket[order], row[order]
     values = {name: value[order] for name, value in values.items()}
@@ -262,6 +262,7 @@ def _exchange(rows: DataFrame, send, whole: bool, buckets: int) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the words under the found windows; other columns pass through."""
     for batch in batches:
         for part in slices(batch, "text"):
             words = split_words(part.column("text"), fold_case=False)
@@ -279,24 +280,29 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 texts.append(b" ".join([data[x:y] for x, y in zip(starts[a:b], ends[a:b])]))
             n_words = np.diff(words.offsets)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_words - np.diff(left), pa.int64()),
-                 pa.array(texts, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
+                [part.column("doc_id"), part.column("others"), pa.array(n_words, pa.int64()),
+                 pa.array(n_words - np.diff(left), pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
+                ["doc_id", "others", "n_words", "n_removed", "kept_text"])
 
 
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per row: number of words, words removed, and the kept words joined by single spaces.
 
     Windows are judged on the input, so which words go does not depend on
-    what else is removed.
+    what else is removed.  ``others`` holds the input's other columns.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    others = [docs[c] for c in docs.columns if c not in (id_column, text_column)] or [F.lit(None).cast("int").alias("none")]
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+                       F.struct(*others).alias("others"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
-    rows = docs.select("doc_id", F.coalesce("doc_id", F.lit(LARGEST)).alias("id"), F.xxhash64("text").alias("text_code"), "text")
-    shared = _exchange(rows.select("id", "text_code", "text"), _send_symbols, False, buckets)
-    repeats = _exchange(rows.select("id", "text_code", "text").join(shared, ["id", "text_code"], "left"), _send_windows, True, buckets)
-    return rows.join(repeats, ["id", "text_code"], "left").select("doc_id", "text", "found").mapInArrow(
-        _cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string")
+    rows = docs.withColumns({"id": F.coalesce("doc_id", F.lit(LARGEST)), "text_code": F.xxhash64("text")})
+    texts = rows.select("id", "text_code", "text")
+    shared = _exchange(texts, _send_symbols, False, buckets)
+    repeats = _exchange(texts.join(shared, ["id", "text_code"], "left"), _send_windows, True, buckets)
+    joined = rows.join(repeats, ["id", "text_code"], "left").select("doc_id", "others", "text", "found")
+    schema = f"doc_id bigint, others {docs.schema['others'].dataType.simpleString()}, n_words bigint, n_removed bigint, kept_text string"
+    return joined.mapInArrow(_cut, schema)
 
 
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,7 +94,7 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
-def _text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column and the byte range of each text, from 0."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     if not len(column):
@@ -112,7 +112,7 @@ def split_words(column: pa.Array, fold_case: bool, drop_punctuation: bool = Fals
     ``fold_case`` treats A-Z as a-z in the codes.  With ``drop_punctuation``
     every ASCII character but letters and digits separates words.
     """
-    data, bounds = _text_bytes(column)
+    data, bounds = text_bytes(column)
     n = len(data)
     if n == 0:
         none = np.zeros(0, np.int64)
