@@ -12,11 +12,11 @@ have a Jaccard similarity of at least 0.85; duplicates are what links reach.
    each batch a pair goes if the posterior probability that it reaches the
    threshold is below ``MISS``.
 4. Survivors are confirmed on their full sets.  First every node is compared
-   with its most similar partners only; after these links are merged, only
-   pairs that would still join two components remain to be confirmed.
+   with its most similar partners only.  After these links are merged, bands
+   whose nodes lie in several components are searched for links between them.
 
 Bands that many nodes share are dealt out in blocks, so no task holds a whole
-large group, and pairs of one component are never listed.
+large group.  Only links that join components are listed, never all pairs.
 
 Texts that are null or have no words have an empty set, are linked with
 nothing and are kept.  Repeated rows count as copies.  A null id never is the
@@ -127,26 +127,82 @@ def _closest(a: np.ndarray, b: np.ndarray, matches: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(best))
 
 
-def _candidates(members: DataFrame, closest_only: bool) -> DataFrame:
-    """Distinct candidate pairs of nodes from rows of (grp, node, component, hashes)."""
+def _closest_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs of each node with its most similar partners, from rows of (grp, node, hashes)."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "grp"):
-            nodes, component = table["node"].to_numpy(), table["component"].to_numpy()
-            hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint32).reshape(-1, BANDS * ROWS)
+            nodes, hashes = table["node"].to_numpy(), _hash_rows(table)
             cuts = group_cuts(table["grp"].to_numpy())
             found = []
             for start, end in zip(cuts, cuts[1:]):
-                if end - start > 1:
-                    a, b, matches = similar_pairs(hashes[start:end], component[start:end])
-                    if len(a):
-                        some = _closest(a, b, matches) if closest_only else slice(None)
-                        found.append(np.stack([nodes[start:end][a[some]], nodes[start:end][b[some]]]))
+                a, b, matches = similar_pairs(hashes[start:end], nodes[start:end])
+                if len(a):
+                    some = _closest(a, b, matches)
+                    found.append(np.stack([nodes[start:end][a[some]], nodes[start:end][b[some]]]))
             if found:
                 ends = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
 
-    return members.select("grp", "node", "component", "hashes").repartition("grp").sortWithinPartitions("grp").mapInArrow(
-        pairs, "a bigint, b bigint").where("a <> b").distinct()
+    return members.select("grp", "node", "hashes").repartition("grp").sortWithinPartitions("grp").mapInArrow(
+        pairs, "a bigint, b bigint").distinct()
+
+
+def _hash_rows(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint32).reshape(-1, BANDS * ROWS)
+
+
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every two sets, by matrix products over the shingles that several sets hold."""
+    codes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, counts = np.unique(codes, return_inverse=True, return_counts=True)
+    several = counts > 1
+    column, owner = (np.cumsum(several) - 1)[column[several[column]]], owner[several[column]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(sets), len(sets)))
+    width = 4096
+    for at in range(0, int(several.sum()), width):
+        part = slice(*np.searchsorted(column, [at, at + width]))
+        held = np.zeros((len(sets), width), dtype=np.float32)
+        held[owner[part], column[part] - at] = 1
+        common += held @ held.T
+    return common
+
+
+def _missing_links(members: DataFrame) -> DataFrame:
+    """Confirmed links between different components, from rows of (grp, node, component, hashes, codes).
+
+    Each group returns at most one link for each component that it joins to others.
+    """
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "grp"):
+            nodes, component, hashes = table["node"].to_numpy(), table["component"].to_numpy(), _hash_rows(table)
+            cuts = group_cuts(table["grp"].to_numpy())
+            found = []
+            for start, end in zip(cuts, cuts[1:]):
+                a, b, _ = similar_pairs(hashes[start:end], component[start:end])
+                if not len(a):
+                    continue
+                rows, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+                sets = [np.frombuffer(table["codes"][int(start + r)].as_buffer(), np.uint64) for r in rows]
+                x, y = place[:len(a)], place[len(a):]
+                sizes, common = np.array([len(s) for s in sets]), common_shingles(sets)[x, y]
+                linked = OF * common >= SIMILAR * (sizes[x] + sizes[y] - common)
+                top = {int(c): int(c) for c in component[start:end]}
+                for i, j in zip(rows[x[linked]] + start, rows[y[linked]] + start):
+                    c, d = int(component[i]), int(component[j])
+                    while top[c] != c:
+                        c = top[c]
+                    while top[d] != d:
+                        d = top[d]
+                    if c != d:
+                        top[max(c, d)] = min(c, d)
+                        found.append((int(nodes[i]), int(nodes[j])))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+
+    return members.select("grp", "node", "component", "hashes", "codes").repartition("grp").sortWithinPartitions("grp").mapInArrow(
+        links, "a bigint, b bigint")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -209,16 +265,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
              .select("node", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("grp")))
     hashes = rows.select(F.col("row").alias("node"), "hashes")
     grouped = stored(dealt.join(hashes, "node"), "groups")
-    first_pairs = stored(_candidates(grouped.withColumn("component", F.col("node")), closest_only=True), "first-pairs")
-    involved = first_pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    closest = stored(_closest_pairs(grouped), "closest-pairs")
+    involved = closest.select(F.explode(F.array("a", "b")).alias("row")).distinct()
     sets = stored(_full_sets(docs, rows.join(involved, "row").select(F.col("row").alias("node"), "doc_id", "high", "low")), "sets")
-    links = stored(_confirm(first_pairs, sets), "first-links")
+    links = stored(_confirm(closest, sets), "first-links")
     merged = connected_components(links, f"{folder}/first-components")
-    # Only nodes with a surviving partner have a set, so only they can still be linked.
+    # Only nodes with a surviving partner have a set, and only groups of several components can hold further links.
     left = (grouped.join(sets.select("node"), "node", "left_semi").join(merged, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
-    more_pairs = _candidates(left, closest_only=False).join(first_pairs, ["a", "b"], "left_anti")
-    more = stored(_confirm(more_pairs, sets), "more-links")
+    split = left.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    more = stored(_missing_links(left.join(split.select("grp"), "grp", "left_semi").join(sets, "node")), "more-links")
     if not more.isEmpty():
         merged = connected_components(links.unionAll(more), f"{folder}/components")
     labelled = nodes.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))

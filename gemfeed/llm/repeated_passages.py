@@ -39,8 +39,8 @@ from gemfeed.llm.words import RADIX, mix, slices, split_words, window_codes, win
 WINDOW = 13
 PAIR_ROUNDS = 3
 SHORTEST = 2
-BUCKET_BYTES = 96_000_000
-PACK_WORDS = 4_000_000
+BUCKET_BYTES = 32_000_000
+PACK_WORDS = 1_500_000
 LARGEST = 2**63 - 1
 PACKET = "bucket int, settled boolean, ids binary, texts binary, counts binary, codes binary, checks binary, places binary"
 REPLY = "id bigint, text_code bigint, found binary"
@@ -297,9 +297,9 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
     rows = docs.withColumns({"id": F.coalesce("doc_id", F.lit(LARGEST)), "text_code": F.xxhash64("text")})
-    texts = rows.select("id", "text_code", "text")
-    shared = _exchange(texts, _send_symbols, False, buckets)
-    repeats = _exchange(texts.join(shared, ["id", "text_code"], "left"), _send_windows, True, buckets)
+    shared = _exchange(rows, _send_symbols, False, buckets)
+    # Both joins take the same columns, so that Spark shuffles the texts once and reads them twice.
+    repeats = _exchange(rows.join(shared, ["id", "text_code"], "left"), _send_windows, True, buckets)
     joined = rows.join(repeats, ["id", "text_code"], "left").select("doc_id", "others", "text", "found")
     schema = f"doc_id bigint, others {docs.schema['others'].dataType.simpleString()}, n_words bigint, n_removed bigint, kept_text string"
     return joined.mapInArrow(_cut, schema)
