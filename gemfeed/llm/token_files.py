@@ -40,8 +40,10 @@ LANES = 4096
 BLOCK_IDS = 1 << 20
 FILE_IDS = 8 << 20
 END_ID = 2
-CACHED_PIECES = 500_000
+CACHED_PIECES = 700_000
 LOW = np.uint64(1 << 32)
+WHITE = frozenset(b" \t\n\v\f\r")
+WIDE = frozenset((0xC2, 0xE1, 0xE2, 0xE3))  # first bytes of all other white space characters
 
 
 class PieceTokenizer:
@@ -51,6 +53,10 @@ class PieceTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        # A byte-level vocabulary spells every byte as one character.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.clear()
 
     def clear(self) -> None:
@@ -58,10 +64,23 @@ class PieceTokenizer:
         self.starts, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, pieces: list[bytes]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum([len(x) for x in found]))
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in found)])
+        """Encode new pieces.  Those that start and end like words are joined, encoded at once and cut by their lengths."""
+        words = [p for p in pieces if p[0] in WHITE and p[-1] not in WHITE and not WIDE & set(p[-3:])]
+        joined = set(words)
+        others = [p for p in pieces if p not in joined]
+        groups = [words[at:at + 2000] for at in range(0, len(words), 2000)]
+        encode = lambda texts: [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(
+            [t.decode() for t in texts], add_special_tokens=False)]
+        sizes = []
+        found = encode([b"".join(g) for g in groups])
+        for group, ids in zip(groups, found):
+            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(p) for p in group])) + 1
+            sizes.append(np.diff(ends, prepend=0))
+        more = encode(others)
+        sizes.append(np.array([len(x) for x in more], np.int64))
+        self.known.update(zip(words + others, range(len(self.known), len(self.known) + len(pieces))))
+        self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes)))
+        self.ids = np.concatenate([self.ids, *found, *more])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts and the number of ids of each."""
@@ -71,8 +90,7 @@ class PieceTokenizer:
         space = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
         cut = np.zeros(len(data) + 1, dtype=bool)
         cut[1:-1] = space[1:] & ~space[:-1]
-        # A character of several bytes may be white space too; those all start with one of these.
-        wide = np.isin(data, (0xC2, 0xE1, 0xE2, 0xE3))
+        wide = np.isin(data, list(WIDE))
         for back in (2, 3):
             cut[back:-1] &= ~(wide[:-back] & (data[back - 1:-1] >= 0x80))
         cut[bounds] = True
@@ -234,7 +252,7 @@ def read_tokens(index: DataFrame) -> DataFrame:
                         [pa.array(names[some], pa.int64()), pa.array(first + ends[some] - sizes[some]), pa.array(sizes[some]),
                          pa.array(values, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 
-    return index.select("path", "first_id").repartition("path").mapInArrow(
+    return index.select("path", "first_id").repartition(max(1, index.count())).mapInArrow(
         read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 

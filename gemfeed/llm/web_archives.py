@@ -178,7 +178,7 @@ def read_archives(index: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 
-    return index.select("path").repartition("path").mapInArrow(read, RECORD)
+    return index.select("path").repartition(max(1, index.count())).mapInArrow(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
