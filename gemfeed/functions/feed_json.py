@@ -30,6 +30,7 @@ WIRE_RECORD = T.StructType([
     T.StructField(PACK_KEY, T.VariantType()),
     T.StructField(TIME_KEY, T.VariantType()),
     T.StructField(PRICE_KEY, T.VariantType()),
+    T.StructField("~end", T.StringType()),
 ])
 
 # Strict JSON: no single quotes, NaN/Infinity literals, leading zeros or comments.
@@ -50,8 +51,17 @@ EMPTY, NOT_JSON, NOT_OBJECT, MISSING_FIELD, BAD_TYPE, OK = (
 REASONS = (EMPTY, NOT_JSON, NOT_OBJECT, MISSING_FIELD, BAD_TYPE, OK)
 
 
+def _end_mark(line: Column) -> Column:
+    return F.xxhash64(line).cast("string")
+
+
 def wrapped(line: Column) -> Column:
-    return F.concat(F.lit("["), line, F.lit("]"))
+    """The line as first element of a JSON array that ends with a mark.
+
+    The mark holds the line's hash, which no line can contain.  If the line
+    closes the array itself, or holds several values, the mark is not second.
+    """
+    return F.concat(F.lit("["), line, F.lit(',{"~end":"'), _end_mark(line), F.lit('"}]'))
 
 
 def parse_wrapped(line: Column) -> Column:
@@ -80,14 +90,14 @@ def defect_reason(line: Column, parsed: Column) -> Column:
     for lines whose strict parse failed.
     """
     rec = F.get(parsed, 0)
-    any_json = F.try_parse_json(wrapped(line))
-    single_value = F.try_variant_get(any_json, "$[1]", "variant").isNull()
+    mark = F.try_variant_get(F.try_parse_json(wrapped(line)), "$[1]['~end']", "string")
+    one_value = F.coalesce(mark == _end_mark(line), F.lit(False))
+    one_object = (F.size(parsed) == 2) & F.get(parsed, 1)["~end"].eqNullSafe(_end_mark(line))
     price = rec[PRICE_KEY]
     return (
-        F.when(parsed.isNull(),
-              F.when(any_json.isNull() | ~single_value, F.lit(NOT_JSON)).otherwise(F.lit(NOT_OBJECT)))
-        .when(F.size(parsed) == 0, F.lit(EMPTY))
-        .when(F.size(parsed) != 1, F.lit(NOT_JSON))
+        F.when(line.rlike(r"^[ \t\r\n]*$"), F.lit(EMPTY))
+        .when(parsed.isNull(), F.when(one_value, F.lit(NOT_OBJECT)).otherwise(F.lit(NOT_JSON)))
+        .when(~one_object, F.lit(NOT_JSON))
         .when(rec.isNull(), F.lit(NOT_OBJECT))
         .when(rec[USER_KEY].isNull() | rec[PACK_KEY].isNull() | rec[TIME_KEY].isNull(),
               F.lit(MISSING_FIELD))

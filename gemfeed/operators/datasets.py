@@ -50,10 +50,9 @@ def synthetic_events(runs: DataFrame, chunk_events: int = CHUNK_EVENTS, partitio
     ok = valid_runs(runs).select("run_id", "started_at", "budget", "salt", "p_purchase", "effective_rate")
     chunks = ok.withColumn("_chunk", F.explode(F.sequence(
         F.lit(0).cast("bigint"), F.floor((F.col("budget") - 1) / F.lit(chunk_events)).cast("bigint"))))
-    if partitions:
-        chunks = chunks.repartition(partitions)
-    else:
-        chunks = chunks.repartition("run_id", "_chunk")
+    # Chunk rows are tiny, so only an explicit number keeps adaptive execution from merging them into one task.
+    n_chunks = chunks.count() if partitions is None else partitions
+    chunks = chunks.repartition(max(1, n_chunks))
     first = F.col("_chunk") * F.lit(chunk_events)
     last = F.least(first + F.lit(chunk_events), F.col("budget")) - F.lit(1)
     events = chunks.withColumn("event_no", F.explode(F.sequence(first, last)))

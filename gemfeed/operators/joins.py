@@ -13,9 +13,10 @@ of all ads is then spread over many tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gemfeed.functions.time import utc_day
 from gemfeed.operators.windows import tumble
 
 JOIN_KEYS = ["user_id", "gem_pack_id"]
@@ -78,6 +79,53 @@ def join_windowed(purchases: DataFrame, ads: DataFrame, size: str = "4 seconds",
     return left_join_exact(p, a, ["window_start", *JOIN_KEYS]).select("window_start", *JOIN_COLUMNS)
 
 
+def last_ad_before(purchases: DataFrame, ads: DataFrame) -> DataFrame:
+    """Each purchase with the latest ad of its user and pack at or before it, or nulls.
+
+    Rows are ordered within one user, pack and hour, so that a busy user is
+    spread over many tasks; the last ad of earlier hours comes from a table
+    with one row per user, pack and hour.
+    """
+    hour = lambda time: F.floor(F.unix_micros(time) / F.lit(3_600_000_000))
+    seen = F.struct("ad_time", F.col("process_time").alias("ad_process_time"))
+    bought = purchases.select(*JOIN_KEYS, "purchase_time", F.col("process_time").alias("purchase_process_time"),
+                              F.col("purchase_time").alias("_at"), F.lit(None).cast("struct<ad_time:timestamp,ad_process_time:timestamp>").alias("_ad"),
+                              F.lit(True).alias("_purchase"))
+    shown = ads.select(*JOIN_KEYS, F.lit(None).cast("timestamp").alias("purchase_time"),
+                       F.lit(None).cast("timestamp").alias("purchase_process_time"), F.col("ad_time").alias("_at"),
+                       seen.alias("_ad"), F.lit(False).alias("_purchase"))
+    rows = bought.unionByName(shown).withColumns({"_hour": hour(F.col("_at")), "_micros": F.unix_micros("_at")})
+    keys = [*JOIN_KEYS, "_hour"]
+    so_far = Window.partitionBy(*keys).orderBy("_micros").rangeBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*JOIN_KEYS).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*keys).agg(F.max("_ad").alias("_last")).select(*keys, F.max("_last").over(earlier).alias("_before"))
+    found = rows.withColumn("_ad", F.max("_ad").over(so_far)).where("_purchase").join(before, keys)
+    last = F.coalesce("_ad", "_before")
+    return found.select(*JOIN_KEYS, "purchase_time", "purchase_process_time", last["ad_time"].alias("ad_time"),
+                        last["ad_process_time"].alias("ad_process_time"))
+
+
+def ad_conversion(purchases: DataFrame, ads: DataFrame, seconds: int = 4) -> DataFrame:
+    """Per pack and UTC day, ads and the share that the same user followed with a purchase within ``seconds``.
+
+    Time is cut into slices of at least an hour, which spreads a busy user over
+    many tasks; purchases also stand in the slice before their own, where the
+    ads may be that they follow.
+    """
+    reach = seconds * 1_000_000
+    width = max(3_600_000_000, reach)
+    slice_of = lambda micros: F.floor(micros / F.lit(width))
+    shown = ads.select(*JOIN_KEYS, "ad_time", F.unix_micros("ad_time").alias("_at")).withColumns(
+        {"_slice": slice_of(F.col("_at")), "_purchase": F.lit(0)})
+    bought = purchases.select(*JOIN_KEYS, F.lit(None).cast("timestamp").alias("ad_time"), F.unix_micros("purchase_time").alias("_at"))
+    bought = bought.withColumn("_slice", F.explode(F.array_distinct(F.array(slice_of(F.col("_at")), slice_of(F.col("_at") - reach)))))
+    within = Window.partitionBy(*JOIN_KEYS, "_slice").orderBy("_at").rangeBetween(0, reach)
+    rows = shown.unionByName(bought.withColumn("_purchase", F.lit(1))).withColumn("_followed", F.max("_purchase").over(within))
+    return rows.where("_purchase = 0").groupBy("gem_pack_id", utc_day(F.col("ad_time")).alias("day")).agg(
+        F.count("*").alias("ads"), F.sum("_followed").cast("bigint").alias("converted_ads")).withColumn(
+        "conversion_rate", F.col("converted_ads") / F.col("ads"))
+
+
 def _key_counts(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 

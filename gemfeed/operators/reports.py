@@ -12,28 +12,16 @@ from pyspark.sql import functions as F
 
 from gemfeed.functions.time import seconds_between, utc_day, utc_hour
 from gemfeed.operators.windows import revenue_sum
+from gemfeed.session import new_work_dir
 
-# Largest top-k taken by Spark's top-k operator (each task keeps k rows and one task merges them).
-TOP_K_ROWS = 1_000_000
 
-
-def top_spenders(purchases: DataFrame, k: int = 100, top_k_rows: int | None = None) -> DataFrame:
-    """The ``k`` users with the highest revenue (rounded to cents), ties to the smaller user id.
-
-    Revenue is summed per user with map-side partial sums.  Up to
-    ``top_k_rows`` users Spark's top-k keeps ``k`` rows per task; a larger
-    ``k`` is ranked with :func:`number_in_order` instead.
-    """
+def top_spenders(purchases: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` users with the highest revenue (rounded to cents), ties to the smaller user id."""
     per_user = purchases.groupBy("user_id").agg(
         revenue_sum(F.col("price")).alias("revenue"), F.count(F.lit(1)).alias("purchases"))
-    ordered = per_user.withColumn("_cents", F.round(F.col("revenue"), 2))
-    order = [F.col("_cents").desc(), F.col("user_id").asc()]
-    if k > (TOP_K_ROWS if top_k_rows is None else top_k_rows):
-        ranked = number_in_order(ordered, order).where(F.col("seq") <= F.lit(k))
-        return ranked.select(F.col("seq").cast("int").alias("rank"), "user_id", "revenue", "purchases")
-    top = ordered.orderBy(*order).limit(k)
-    rank = F.row_number().over(Window.orderBy(*order))
-    return top.select(rank.cast("int").alias("rank"), "user_id", "revenue", "purchases")
+    order = [F.round(F.col("revenue"), 2).desc(), F.col("user_id").asc()]
+    ranked = number_in_order(per_user.orderBy(*order).limit(k), order)
+    return ranked.orderBy("seq").select(F.col("seq").cast("int").alias("rank"), "user_id", "revenue", "purchases")
 
 
 def pack_buyers_daily(purchases: DataFrame) -> DataFrame:
@@ -159,33 +147,29 @@ def replayed_offsets(feed: DataFrame) -> DataFrame:
 def number_in_order(df: DataFrame, order: list, partitions: int | None = None) -> DataFrame:
     """Add ``seq``, the 1-based position of each row in ``order``, without a single-task window.
 
-    Rows are range-partitioned on ``order`` and sorted within partitions;
-    each row's position is the number of rows in earlier partitions (a table
-    with one row per partition) plus its position inside its own partition.
-    """
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    local = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    return local.join(F.broadcast(starts), "_pid").withColumn(
-        "seq", F.col("_start") + F.col("_pos") + F.lit(1)).drop("_pid", "_pos", "_start")
-
-
-def feed_head(events: DataFrame, n: int = 10000, top_k_rows: int = TOP_K_ROWS) -> DataFrame:
-    """The first ``n`` valid events by arrival time, then offset, numbered from 1.
-
-    Up to ``top_k_rows`` Spark's top-k keeps ``n`` rows per task and merges
-    them; a larger budget is numbered with :func:`number_in_order` and cut,
-    so no task holds more than one range partition.
+    Rows are range-partitioned on ``order``, sorted within partitions and
+    written once to the work folder, because range boundaries are sampled
+    anew whenever they are computed.  A row's position is the number of rows
+    in earlier partitions (one count per partition) plus its position inside
+    its own.
     """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{new_work_dir(spark, 'numbered')}/rows"
+    df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).select(
+        "*", F.monotonically_increasing_id().alias("_id")).write.parquet(path)
+    rows = spark.read.parquet(path).withColumn("_part", F.shiftright("_id", 33))
+    sizes = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    position = F.col("_id") - F.shiftleft(F.col("_part"), 33)
+    return rows.join(F.broadcast(starts), "_part").withColumn(
+        "seq", F.col("_start") + position + F.lit(1)).drop("_part", "_id", "_start")
+
+
+def feed_head(events: DataFrame, n: int = 10000) -> DataFrame:
+    """The first ``n`` valid events by arrival time, then offset, numbered from 1."""
     cols = ["offset", "arrived_at", "user_id", "gem_pack_id", "is_purchase", "price", "event_time"]
     order = ["arrived_at", "offset"]
-    if n <= top_k_rows:
-        head = events.orderBy(*order).limit(n)
-        seq = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        return head.select(seq.alias("seq"), *cols)
-    numbered = number_in_order(events.select(*cols), order)
-    return numbered.where(F.col("seq") <= F.lit(n)).select("seq", *cols)
+    head = events.select(*cols).orderBy(*order).limit(n)
+    return number_in_order(head, order).orderBy("seq").select("seq", *cols)

@@ -24,6 +24,16 @@ def purchase_ad_window_join_event_time(spark: SparkSession, root: str, size: str
                                purchase_time_col="purchase_time", ad_time_col="ad_time")
 
 
+def last_ad_before_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Credits each purchase to the last ad that its user saw for the pack."""
+    return joins.last_ad_before(*purchases_and_ads(spark, root))
+
+
+def ad_to_purchase_conversion(spark: SparkSession, root: str, seconds: int = 4) -> DataFrame:
+    """Share of ads that the same user followed with a purchase of the pack."""
+    return joins.ad_conversion(*purchases_and_ads(spark, root), seconds)
+
+
 def join_fanout_by_pack(spark: SparkSession, root: str) -> DataFrame:
     return joins.join_fanout(*purchases_and_ads(spark, root))
 

@@ -80,35 +80,24 @@ def decoded_print_job(feed_stream: DataFrame, out: str, checkpoint: str, trigger
     return read_batches(feed_stream.sparkSession, out).drop(BATCH_ID)
 
 
-def landing_job(feed_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                dedupe_delay: str = "1 hour") -> DataFrame:
+def landing_job(feed_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
     """Land raw rows into a table holding each offset once, even when ranges are re-delivered.
 
-    Copies of an offset inside ``dedupe_delay`` of arrival are removed in the
-    stream (state is kept only that long); each micro-batch is then merged
-    into the landed table with an anti join on offset against the rows
-    already landed in the same arrival range, so a copy arriving after the
-    state expired is not written twice either.
+    Each micro-batch is merged into the table by offset, however late its
+    rows are: those with an offset that an earlier batch landed are left out.
+    Files are sorted by offset, so only the ranges that a batch touches are read.
     """
     spark = feed_stream.sparkSession
-    fresh = (feed_stream.withWatermark("arrived_at", dedupe_delay)
-             .dropDuplicatesWithinWatermark(["offset"]))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        bounds = batch.agg(F.min("arrived_at").alias("lo"), F.max("arrived_at").alias("hi")).first()
         rows = batch.dropDuplicates(["offset"])
-        if bounds["lo"] is not None:
-            try:
-                landed = read_batches(spark, out, before=batch_id).where(
-                    F.col("arrived_at").between(bounds["lo"], bounds["hi"])).select("offset")
-                rows = rows.join(landed, "offset", "left_anti")
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) \
-                        and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                    raise
-        write_batch(rows, out, batch_id)
-
-    run_until_done(fresh.writeStream.foreachBatch(each_batch(merge)), checkpoint, trigger)
+        bounds = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
+        if bounds["low"] is not None:
+            landed = _history(spark, out, batch_id, batch).where(F.col("offset").between(bounds["low"], bounds["high"]))
+            rows = rows.join(landed.select("offset"), "offset", "left_anti").select(*batch.columns)
+        write_batch(rows.sortWithinPartitions("offset"), out, batch_id)
+
+    run_until_done(feed_stream.writeStream.foreachBatch(each_batch(merge)), checkpoint, trigger)
     return read_batches(spark, out).drop(BATCH_ID)
 
 
@@ -239,6 +228,17 @@ def merged_revenue_table(partials: DataFrame) -> DataFrame:
         F.max("max_event_time").alias("max_event_time"), F.max("max_process_time").alias("max_process_time"))
 
 
+def clock_closed_revenue_job(feed_stream: DataFrame, out: str, checkpoint: str, size: str = "4 seconds",
+                             trigger: dict | None = None) -> DataFrame:
+    """Revenue of the windows whose end has passed on the clock, one row per window and pack.
+
+    The table is the one of :func:`upsert_revenue_job`, so an idle stream
+    still shows its last windows, and a late row updates its window's row.
+    """
+    return upsert_revenue_job(feed_stream, out, checkpoint, size, trigger).where(
+        F.col("window_end") <= F.current_timestamp())
+
+
 # --- join mode ----------------------------------------------------------------------------------
 
 def register_stream_views(feed_stream: DataFrame, print_schemas: bool = True,

@@ -170,3 +170,12 @@ def test_encode_round_trips_through_decode(spark, odd):
     assert redecoded.count() == original.count()
     keys = {tuple(sorted(json.loads(r.line))) for r in encoded.collect()}
     assert keys <= {("gemPackID", "time", "userID"), ("gemPackID", "price", "time", "userID")}
+
+
+def test_a_line_that_closes_the_parse_early_is_not_json(spark):
+    event = '{"userID": 1, "gemPackID": 2, "time": 3}'
+    bad = [event + "]", event + "] x", event + "],[1", "]", "],[", event + "," + event, "1,2"]
+    lines = spark.createDataFrame([(i, x) for i, x in enumerate([event, " ", "7", *bad])], "offset bigint, line string").selectExpr(
+        "offset", "'p' as producer", "timestamp'2026-03-01' as arrived_at", "line")
+    reasons = [r.reason for r in decode.classify_lines(lines).orderBy("offset").collect()]
+    assert reasons == ["ok", "empty", "not_object", *["not_json"] * len(bad)]

@@ -139,18 +139,17 @@ def test_reports_over_table_are_consistent(spark, odd):
     assert all(r.hour.replace(tzinfo=UTC).timestamp() % 3600 == 0 for r in late)
 
 
-def test_large_budget_head_numbers_rows_like_top_k(spark, odd):
+def test_numbering_gives_each_row_one_place(spark):
+    rows = spark.range(600_000).select(F.pmod(F.xxhash64("id"), F.lit(1000)).alias("key"), "id", F.col("id").cast("string").alias("note"))
+    got = reports.number_in_order(rows, ["key", "id"], partitions=16).toPandas()
+    assert sorted(got["seq"]) == list(range(1, 600_001))
+    ordered = got.sort_values("seq")
+    assert ordered[["key", "id"]].values.tolist() == got.sort_values(["key", "id"])[["key", "id"]].values.tolist()
+
+
+def test_head_larger_than_the_feed_holds_every_event(spark, odd):
     events = feed_jobs.events(spark, odd)
-    small = rows_of(reports.feed_head(events, 3000))
-    large = rows_of(reports.feed_head(events, 3000, top_k_rows=10))
-    assert small == large
     total = events.count()
-    everything = reports.feed_head(events, total + 5, top_k_rows=10)
-    seqs = sorted(r.seq for r in everything.select("seq").collect())
-    assert seqs == list(range(1, total + 1))
+    assert sorted(r.seq for r in reports.feed_head(events, total + 5).collect()) == list(range(1, total + 1))
 
 
-def test_top_spenders_large_k_ranks_like_top_k(spark, odd):
-    purchases = feed_jobs.purchases(spark, odd)
-    assert rows_of(reports.top_spenders(purchases, 500)) == rows_of(reports.top_spenders(purchases, 500,
-                                                                                         top_k_rows=10))

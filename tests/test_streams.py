@@ -153,30 +153,22 @@ def test_print_job_shows_and_keeps_valid_rows(spark, odd, tmp_dir, capsys):
     assert "micro-batch" in capsys.readouterr().out
 
 
-def test_wall_clock_closes_windows_of_an_idle_stream(spark, odd, tmp_dir):
-    import time as clock
-
-    from gemfeed.streaming.common import start
-    from gemfeed.streaming.wall_clock import wall_clock_window_revenue
+def test_windows_closed_by_the_clock_give_one_row_each(spark, odd, tmp_dir):
     feed = read_feed_lines(spark, odd)
-    src = f"{tmp_dir}/src"
-    land_in_parts(feed, src, 2)
-    result = wall_clock_window_revenue(source(spark, src), "1 hour")
-    out = f"{tmp_dir}/out"
-    query = start(result.writeStream.format("parquet").option("path", out).outputMode("append"),
-                  f"{tmp_dir}/ck", {"processingTime": "1 second"})
+    land_in_parts(feed, f"{tmp_dir}/src", 3)
+    got = jobs.clock_closed_revenue_job(source(spark, f"{tmp_dir}/src"), f"{tmp_dir}/out", f"{tmp_dir}/ck", "1 hour")
     expected = windows.window_aggregates(decode.typed_purchases(feed), "process_time", "1 hour")
-    schema = result.schema
-    deadline = clock.time() + 120
-    try:
-        while clock.time() < deadline:
-            clock.sleep(2)
-            if query.exception() is not None:
-                raise AssertionError(str(query.exception()))
-            if os.path.isdir(out) and spark.read.schema(schema).parquet(out).count() >= expected.count():
-                break
-    finally:
-        query.stop()
-    got = spark.read.schema(schema).parquet(out)
     cols = ["window_start", "gem_pack_id", "revenue", "purchases", "max_event_time", "max_process_time"]
-    assert close_rows(rows_of(got, cols), rows_of(expected, cols))
+    assert close_rows(rows_of(got, cols), rows_of(expected.where("window_end <= current_timestamp()"), cols))
+
+
+def test_landing_keeps_rows_that_arrive_days_late(spark, tmp_dir):
+    rows = [(i, "gen-00", f"2026-03-0{day} 10:00:00", f"line {i}") for i, day in enumerate([9, 1, 5, 2, 9, 1])]
+    feed = spark.createDataFrame(rows, "offset bigint, producer string, at string, line string").selectExpr(
+        "offset", "producer", "cast(at as timestamp) as arrived_at", "line")
+    for low in (0, 2, 1, 4):  # overlapping ranges, out of order
+        feed.where(f"offset between {low} and {low + 1}").coalesce(1).write.mode("append").parquet(f"{tmp_dir}/src")
+        got = jobs.landing_job(source(spark, f"{tmp_dir}/src"), f"{tmp_dir}/out", f"{tmp_dir}/ck")
+    assert rows_of(got) == rows_of(feed)
+
+

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import json
 import random
@@ -191,3 +192,38 @@ def test_hot_key_is_split_across_tasks(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def _made_up_events(spark):
+    """Purchases and ads of few users over three hours, one of them busy, with repeats and equal times."""
+    import random
+    draw = random.Random(5)
+    at = lambda: dt.datetime(2026, 3, 1, 22) + dt.timedelta(seconds=draw.randrange(10_800))
+    rows = lambda n: [(0 if draw.random() < 0.6 else draw.randrange(5), draw.randrange(2), at(), at()) for _ in range(n)]
+    bought, shown = rows(400), rows(900)
+    bought, shown = bought + bought[:20], shown + shown[:20]
+    columns = "user_id bigint, gem_pack_id bigint, {} timestamp, process_time timestamp"
+    return (bought, shown, spark.createDataFrame(bought, columns.format("purchase_time")),
+            spark.createDataFrame(shown, columns.format("ad_time")))
+
+
+def test_last_ad_before_purchase_matches_brute_force(spark):
+    bought, shown, purchases, ads = _made_up_events(spark)
+    expected = []
+    for user, pack, time, arrived in bought:
+        seen = max(((t, p) for u, k, t, p in shown if (u, k) == (user, pack) and t <= time), default=(None, None))
+        expected.append((user, pack, time, arrived, *seen))
+    got = [tuple(r) for r in joins.last_ad_before(purchases, ads).collect()]
+    assert sorted(map(str, got)) == sorted(map(str, expected))
+
+
+def test_ad_conversion_matches_brute_force(spark):
+    bought, shown, purchases, ads = _made_up_events(spark)
+    for seconds in (4, 60, 7200):
+        expected = {}
+        for user, pack, time, _ in shown:
+            hit = any((u, k) == (user, pack) and 0 <= (t - time).total_seconds() <= seconds for u, k, t, _ in bought)
+            n, converted = expected.get((pack, time.date()), (0, 0))
+            expected[pack, time.date()] = n + 1, converted + hit
+        got = {(r.gem_pack_id, r.day): (r.ads, r.converted_ads) for r in joins.ad_conversion(purchases, ads, seconds).collect()}
+        assert got == expected
