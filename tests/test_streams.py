@@ -167,7 +167,7 @@ def test_landing_keeps_rows_that_arrive_days_late(spark, tmp_dir):
     feed = spark.createDataFrame(rows, "offset bigint, producer string, at string, line string").selectExpr(
         "offset", "producer", "cast(at as timestamp) as arrived_at", "line")
     for low in (0, 2, 1, 4):  # overlapping ranges, out of order
-        feed.where(f"offset between {low} and {low + 1}").coalesce(1).write.mode("append").parquet(f"{tmp_dir}/src")
+        feed.where(f"offset between {low} and {low + 1}").coalesce(1).write.mode("append").parquet(f"{tmp_dir}/src/feed_lines.parquet")
         got = jobs.landing_job(source(spark, f"{tmp_dir}/src"), f"{tmp_dir}/out", f"{tmp_dir}/ck")
     assert rows_of(got) == rows_of(feed)
 
