@@ -18,7 +18,7 @@ every window:
 Symbols and windows travel in packed buckets of about ``BUCKET_BYTES`` of text
 each.  A task first settles what its own documents share, and sends one entry
 per symbol or window, so a passage found in a third of all documents does not
-fill a bucket.
+fill a bucket.  Answers travel back in packets for buckets of documents.
 
 Null and empty texts have no words.  A null id counts as the largest one.  Rows
 with equal ids do not remove each other's words.
@@ -163,25 +163,23 @@ def _send_symbols(buckets: int):
     return send
 
 
-def _reply(ids: np.ndarray, texts: np.ndarray, found: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row per document with its packed values; entries of a document need not be neighbours."""
+def _reply(buckets: int, ids: np.ndarray, texts: np.ndarray, found: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One packet per bucket of documents; entries of a document need not be neighbours."""
     if len(ids):
         order = np.lexsort((texts, ids))
         ids, texts, found = ids[order], texts[order], found[order]
         cuts = np.union1d(group_cuts(ids), group_cuts(texts))
-        for at in range(0, len(cuts) - 1, 20_000):
-            some = cuts[at:at + 20_001]
-            packed = [found[a:b].tobytes() for a, b in zip(some, some[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[some[:-1]]), pa.array(texts[some[:-1]]), pa.array(packed, pa.binary())],
-                                             ["id", "text_code", "found"])
+        row = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+        keys = mix(ids.view(np.uint64)) ^ texts.view(np.uint64)
+        yield from _pack(buckets, True, ids[cuts[:-1]], texts[cuts[:-1]], row, keys, codes=found)
 
 
 def _unpack(table: pa.Table, name: str, kind) -> np.ndarray:
     return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
 
-def _answer(whole: bool):
-    """Settle each bucket: ``whole`` for windows, else for symbols."""
+def _answer(whole: bool, buckets: int):
+    """Settle each bucket and address the answers to buckets of documents: ``whole`` for windows, else for symbols."""
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):
             cuts = group_cuts(table["bucket"].to_numpy())
@@ -207,10 +205,29 @@ def _answer(whole: bool):
                             _, elsewhere = _group(codes, known)
                             hit = ((low != high) | (elsewhere == 1)) & (known == 0)
                         ids, texts, value = ids[hit], texts[hit], value[hit]
-                    yield from _reply(ids, texts, value)
+                    yield from _reply(buckets, ids, texts, value)
     return answer
 
 
+def _gather(kind: type):
+    """One row per document with all its answers, values of type ``kind``."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "bucket"):
+            counts = _unpack(table, "counts", np.uint32)
+            ids, texts = _unpack(table, "ids", np.int64), _unpack(table, "texts", np.int64)
+            found = _unpack(table, "codes", kind)
+            ends = np.cumsum(counts, dtype=np.int64)
+            order = np.lexsort((texts, ids))
+            ids, texts = ids[order], texts[order]
+            cuts = np.union1d(group_cuts(ids), group_cuts(texts))
+            for at in range(0, len(cuts) - 1, 2_000):
+                some = cuts[at:at + 2_001]
+                packed = [b"".join([found[ends[k] - counts[k]:ends[k]].tobytes() for k in order[a:b]]) for a, b in zip(some, some[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[some[:-1]]), pa.array(texts[some[:-1]]), pa.array(packed, pa.binary())],
+                                                 ["id", "text_code", "found"])
+    return gather
+
+
 def _repeats(codes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Marks entries whose window, by both hashes, occurs under a smaller id."""
     low, _ = _group(codes, ids)
@@ -233,7 +250,7 @@ def _send_windows(buckets: int):
                 open_ = windows_within(words.offsets, WINDOW)
                 if len(open_):
                     name, _, first, last = symbols(words.codes, owner)
-                    shared = np.frombuffer(b"".join(x for row in part.column("found").to_pylist() for x in row or ()), np.uint64)
+                    shared = np.frombuffer(b"".join(x or b"" for x in part.column("found").to_pylist()), np.uint64)
                     alone = ~np.isin(name, shared)
                     holds = np.zeros(n + 2, dtype=np.int64)  # windows that hold a symbol found nowhere else
                     np.add.at(holds, np.maximum(last[alone] - WINDOW + 1, 0), 1)
@@ -257,8 +274,11 @@ def _send_windows(buckets: int):
 
 def _exchange(rows: DataFrame, send, whole: bool, buckets: int) -> DataFrame:
     """Send packets to their buckets and gather the answers per document."""
-    return (rows.mapInArrow(send(buckets), PACKET).repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
-            .mapInArrow(_answer(whole), REPLY).groupBy("id", "text_code").agg(F.collect_list("found").alias("found")))
+    def dealt(packets: DataFrame) -> DataFrame:
+        return packets.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
+
+    answers = dealt(rows.mapInArrow(send(buckets), PACKET)).mapInArrow(_answer(whole, buckets), PACKET)
+    return dealt(answers).mapInArrow(_gather(np.uint32 if whole else np.uint64), REPLY)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,7 +289,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gone = np.zeros(len(words.codes) + 1, dtype=np.int64)
             for start, found in zip(words.offsets, part.column("found").to_pylist()):
                 if found:
-                    at = start + np.frombuffer(b"".join(found), np.uint32)
+                    at = start + np.frombuffer(found, np.uint32)
                     gone[at] += 1
                     np.add.at(gone, at + WINDOW, -1)
             kept = np.cumsum(gone[:-1]) == 0
