@@ -85,6 +85,11 @@ def symbols(codes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return name[useful], text[useful], first[useful], last[useful]
 
 
+def short_names(names: np.ndarray) -> np.ndarray:
+    """Half of each name, to send.  Two that agree by chance only leave more windows to compare in whole."""
+    return (names >> np.uint64(32)).astype(np.uint32)
+
+
 def _group(codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Smallest and largest owner among the entries with the same code, for every entry."""
     order = np.argsort(codes, kind="stable")
@@ -156,10 +161,10 @@ def _send_symbols(buckets: int):
             name, row = name[once], row[once]
             low, high = _group(name, ids[row])
             here = low != high
-            yield from _pack(buckets, True, ids, texts, row[here], name[here], codes=name[here])
+            yield from _pack(buckets, True, ids, texts, row[here], name[here], codes=short_names(name[here]))
             # A symbol known to be shared goes out once; others once per row, as each waits for the answer.
             one = ~here | np.append(True, name[1:] != name[:-1])
-            yield from _pack(buckets, False, ids, texts, row[one], name[one], codes=name[one], checks=here[one].astype(np.uint8))
+            yield from _pack(buckets, False, ids, texts, row[one], name[one], codes=short_names(name[one]), checks=here[one].astype(np.uint8))
     return send
 
 
@@ -194,38 +199,35 @@ def _answer(whole: bool, buckets: int):
                     if whole:
                         value = _unpack(part, "places", np.uint32)
                     else:
-                        value = _unpack(part, "codes", np.uint64)
+                        value = _unpack(part, "codes", np.uint32)
                     if not settled:
-                        codes = _unpack(part, "codes", np.uint64)
                         if whole:
-                            hit = _repeats(codes, _unpack(part, "checks", np.uint32), ids)
+                            hit = _repeats(_unpack(part, "codes", np.uint64), _unpack(part, "checks", np.uint32), ids)
                         else:
-                            low, high = _group(codes, ids)
+                            low, high = _group(value, ids)
                             known = _unpack(part, "checks", np.uint8)
-                            _, elsewhere = _group(codes, known)
+                            _, elsewhere = _group(value, known)
                             hit = ((low != high) | (elsewhere == 1)) & (known == 0)
                         ids, texts, value = ids[hit], texts[hit], value[hit]
                     yield from _reply(buckets, ids, texts, value)
     return answer
 
 
-def _gather(kind: type):
-    """One row per document with all its answers, values of type ``kind``."""
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "bucket"):
-            counts = _unpack(table, "counts", np.uint32)
-            ids, texts = _unpack(table, "ids", np.int64), _unpack(table, "texts", np.int64)
-            found = _unpack(table, "codes", kind)
-            ends = np.cumsum(counts, dtype=np.int64)
-            order = np.lexsort((texts, ids))
-            ids, texts = ids[order], texts[order]
-            cuts = np.union1d(group_cuts(ids), group_cuts(texts))
-            for at in range(0, len(cuts) - 1, 2_000):
-                some = cuts[at:at + 2_001]
-                packed = [b"".join([found[ends[k] - counts[k]:ends[k]].tobytes() for k in order[a:b]]) for a, b in zip(some, some[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[some[:-1]]), pa.array(texts[some[:-1]]), pa.array(packed, pa.binary())],
-                                                 ["id", "text_code", "found"])
-    return gather
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with all its answers."""
+    for table in whole_groups(batches, "bucket"):
+        counts = _unpack(table, "counts", np.uint32)
+        ids, texts = _unpack(table, "ids", np.int64), _unpack(table, "texts", np.int64)
+        found = _unpack(table, "codes", np.uint32)
+        ends = np.cumsum(counts, dtype=np.int64)
+        order = np.lexsort((texts, ids))
+        ids, texts = ids[order], texts[order]
+        cuts = np.union1d(group_cuts(ids), group_cuts(texts))
+        for at in range(0, len(cuts) - 1, 2_000):
+            some = cuts[at:at + 2_001]
+            packed = [b"".join([found[ends[k] - counts[k]:ends[k]].tobytes() for k in order[a:b]]) for a, b in zip(some, some[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(ids[some[:-1]]), pa.array(texts[some[:-1]]), pa.array(packed, pa.binary())],
+                                             ["id", "text_code", "found"])
 
 
 def _repeats(codes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -250,8 +252,8 @@ def _send_windows(buckets: int):
                 open_ = windows_within(words.offsets, WINDOW)
                 if len(open_):
                     name, _, first, last = symbols(words.codes, owner)
-                    shared = np.frombuffer(b"".join(x or b"" for x in part.column("found").to_pylist()), np.uint64)
-                    alone = ~np.isin(name, shared)
+                    shared = np.frombuffer(b"".join(x or b"" for x in part.column("found").to_pylist()), np.uint32)
+                    alone = ~np.isin(short_names(name), shared)
                     holds = np.zeros(n + 2, dtype=np.int64)  # windows that hold a symbol found nowhere else
                     np.add.at(holds, np.maximum(last[alone] - WINDOW + 1, 0), 1)
                     np.add.at(holds, np.maximum(first[alone], -1) + 1, -1)
@@ -278,7 +280,7 @@ def _exchange(rows: DataFrame, send, whole: bool, buckets: int) -> DataFrame:
         return packets.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
 
     answers = dealt(rows.mapInArrow(send(buckets), PACKET)).mapInArrow(_answer(whole, buckets), PACKET)
-    return dealt(answers).mapInArrow(_gather(np.uint32 if whole else np.uint64), REPLY)
+    return dealt(answers).mapInArrow(_gather, REPLY)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
