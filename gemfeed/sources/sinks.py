@@ -1,4 +1,4 @@
-"""Sinks: Parquet tables, newline-delimited text files and the console."""
+"""Sinks: Parquet tables and newline-delimited text files."""
 
 from __future__ import annotations
 
@@ -15,7 +15,3 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def show_on_console(df: DataFrame, rows: int = 20, truncate: bool = False) -> None:
-    df.show(rows, truncate=truncate)

@@ -35,9 +35,12 @@ def batch_path(table: str, batch_id: int) -> str:
     return f"{table}/{BATCH_ID}={batch_id}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one micro-batch's rows to its own folder, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").format(fmt).save(batch_path(table, batch_id))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(batch_path(table, batch_id))
 
 
 def read_batches(spark: SparkSession, table: str, schema: str | None = None,
@@ -45,7 +48,7 @@ def read_batches(spark: SparkSession, table: str, schema: str | None = None,
     """All rows written by :func:`write_batch`, with their ``batch_id``; optionally only earlier batches."""
     reader = spark.read
     if schema:
-        reader = reader.schema(schema)
+        reader = reader.schema(f"{schema}, {BATCH_ID} int")
     try:
         df = reader.option("basePath", table).parquet(f"{table}/{BATCH_ID}=*")
     except Exception as exc:

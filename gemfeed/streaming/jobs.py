@@ -9,13 +9,15 @@ to processing everything available and stopping; pass for example
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gemfeed.functions.time import floor_at_epoch, seconds_between
+from gemfeed.functions.time import floor_at_epoch
 from gemfeed.operators import decode, windows
-from gemfeed.operators.joins import JOIN_COLUMNS, JOIN_KEYS
-from gemfeed.sources.sinks import show_on_console
+from gemfeed.operators.joins import JOIN_COLUMNS, JOIN_KEYS, left_join_exact
 from gemfeed.streaming.common import BATCH_ID, each_batch, read_batches, run_until_done, write_batch
 
 SPLIT_COLUMNS = ["kind", "offset", "arrived_at", "user_id", "gem_pack_id", "price", "event_time",
@@ -66,14 +68,17 @@ def read_split_tables(spark, out: str) -> DataFrame:
 
 
 def decoded_print_job(feed_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                      rows_to_print: int = 20) -> DataFrame:
-    """Print every micro-batch of decoded valid records to the console, and keep them under ``out``."""
+                      show: Callable[[Row], None] = print) -> DataFrame:
+    """Print every decoded valid record as it arrives, and keep the records under ``out``.
+
+    ``show`` runs once per record in the task that holds it, so records appear
+    on the console of their executor and none passes through the driver.
+    """
     events = decode.valid_events(feed_stream).select(
         "offset", "arrived_at", "user_id", "gem_pack_id", "price", "is_purchase", "event_time")
 
     def show_and_keep(batch: DataFrame, batch_id: int) -> None:
-        print(f"-- micro-batch {batch_id}")
-        show_on_console(batch, rows_to_print)
+        batch.foreach(show)
         write_batch(batch, out, batch_id)
 
     run_until_done(events.writeStream.foreachBatch(each_batch(show_and_keep)), checkpoint, trigger)
@@ -86,15 +91,17 @@ def landing_job(feed_stream: DataFrame, out: str, checkpoint: str, trigger: dict
     Each micro-batch is merged into the table by offset, however late its
     rows are: those with an offset that an earlier batch landed are left out.
     Files are sorted by offset, so only the ranges that a batch touches are read.
+    Lines without an offset, as text feeds have them, are all kept.
     """
     spark = feed_stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["offset"])
+        rows = batch.where("offset is not null").dropDuplicates(["offset"])
         bounds = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
         if bounds["low"] is not None:
             landed = _history(spark, out, batch_id, batch).where(F.col("offset").between(bounds["low"], bounds["high"]))
             rows = rows.join(landed.select("offset"), "offset", "left_anti").select(*batch.columns)
+        rows = rows.unionByName(batch.where("offset is null"))
         write_batch(rows.sortWithinPartitions("offset"), out, batch_id)
 
     run_until_done(feed_stream.writeStream.foreachBatch(each_batch(merge)), checkpoint, trigger)
@@ -105,6 +112,8 @@ def landing_job(feed_stream: DataFrame, out: str, checkpoint: str, trigger: dict
 
 RESULT_COLUMNS = ["window_start", "window_end", "gem_pack_id", "revenue", "max_event_time",
                   "max_process_time", "event_time_latency", "processing_time_latency"]
+PARTIAL_SCHEMA = ("window_start timestamp, window_end timestamp, gem_pack_id bigint, revenue double, "
+                  "purchases bigint, max_event_time timestamp, max_process_time timestamp")
 
 
 def _stream_window_aggregate(purchases: DataFrame, size: str, time_col: str) -> DataFrame:
@@ -119,80 +128,59 @@ def _stream_window_aggregate(purchases: DataFrame, size: str, time_col: str) ->
              "max_process_time")
 
 
-def _with_latencies(df: DataFrame, emit=None) -> DataFrame:
-    """Latencies against ``emit`` (default the window end), and ``emit_time`` itself."""
-    emit_time = F.col("window_end") if emit is None else emit
-    return (df.withColumn("emit_time", emit_time)
-              .withColumn("event_time_latency", seconds_between(F.col("emit_time"), F.col("max_event_time")))
-              .withColumn("processing_time_latency",
-                          seconds_between(F.col("emit_time"), F.col("max_process_time"))))
-
-
-def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """The last written version of each key in a table of per-batch updates."""
-    cols = [c for c in updates.columns if c not in keys and c != BATCH_ID]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH_ID)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
-
-
-def revenue_query(feed_stream: DataFrame, out: str, size: str = "4 seconds", time_col: str = "process_time",
-                  watermark_delay: str | None = None, wall_clock_emit: bool = False):
-    """The aggregation-mode query as a ready ``DataStreamWriter`` (see :func:`revenue_job`).
+def revenue_query(feed_stream: DataFrame, out: str, size: str = "4 seconds", time_col: str = "process_time"):
+    """Writes each micro-batch's partial sums to ``out/partials``, as a ready ``DataStreamWriter``.
 
-    With ``wall_clock_emit`` the emit time of each result is the moment its
-    micro-batch is written, as a live deployment measures staleness;
-    otherwise it is the window end, which makes results reproducible.
+    A partial carries the moment it was written (``written_at``), from which a
+    live deployment measures staleness.
     """
     purchases = decode.purchases_from_events(decode.valid_events(feed_stream))
-    if watermark_delay is not None:
-        purchases = purchases.withWatermark(time_col, watermark_delay)
-    agg = _stream_window_aggregate(purchases, size, time_col)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        results = _with_latencies(batch, F.current_timestamp() if wall_clock_emit else None)
-        write_batch(results.drop("emit_time"), f"{out}/updates", batch_id)
-        write_batch(results.select(windows.result_json(results).alias("value")), f"{out}/json",
-                    batch_id, fmt="text")
+        partial = windows.window_aggregates(batch, time_col, size).drop("null_prices")
+        write_batch(partial.withColumn("written_at", F.current_timestamp()), f"{out}/partials", batch_id)
 
-    return agg.writeStream.outputMode("update").foreachBatch(each_batch(write))
+    return purchases.writeStream.foreachBatch(write)
 
 
 def revenue_job(feed_stream: DataFrame, out: str, checkpoint: str, size: str = "4 seconds",
-                time_col: str = "process_time", trigger: dict | None = None,
-                watermark_delay: str | None = None, wall_clock_emit: bool = False) -> DataFrame:
+                time_col: str = "process_time", trigger: dict | None = None) -> DataFrame:
     """Aggregation mode: revenue per pack per tumbling window, written as five-key JSON results.
 
-    The running sums and maxima live in the state store, keyed by window and
-    pack, so a row arriving after its window's first result still updates
-    it.  Each micro-batch writes the groups it changed, with their current
-    totals, to ``out/updates`` and as JSON objects to ``out/json`` (one
-    folder per batch id).  Without ``watermark_delay`` no row is dropped and
-    state keeps every window; with it, state older than the watermark is
-    released and rows behind it are dropped.
+    No state is held between micro-batches: each writes its partial sums, and
+    a window's result is the merge of its partials, so a row counts however
+    late it comes.  When the input is used up, the results are written to a
+    new folder ``out/json/run=<start>`` with one JSON object per window and
+    pack; after a resumed run, the folder with the highest number is current.
 
     ``time_col`` is ``process_time`` (arrival, the default) or
-    ``purchase_time`` (event time).  Returns the latest result per window and
-    pack.
+    ``purchase_time`` (event time).  Returns the result per window and pack.
     """
-    writer = revenue_query(feed_stream, out, size, time_col, watermark_delay, wall_clock_emit)
-    run_until_done(writer, checkpoint, trigger)
-    final = latest_per_key(read_batches(feed_stream.sparkSession, f"{out}/updates"),
-                           ["window_start", "gem_pack_id"])
-    return final.select(*RESULT_COLUMNS)
+    run = time.time_ns()
+    merged = upsert_revenue_job(feed_stream, out, checkpoint, size, trigger, time_col)
+    results = windows.with_latency(merged)
+    results.select(windows.result_json(results).alias("value")).write.text(f"{out}/json/run={run}")
+    return results.select(*RESULT_COLUMNS)
 
 
 def closed_window_revenue_job(feed_stream: DataFrame, out: str, checkpoint: str, size: str = "4 seconds",
                               time_col: str = "process_time", watermark_delay: str = "0 seconds",
-                              trigger: dict | None = None) -> DataFrame:
+                              trigger: dict | None = None, clock_lead: str = "1 minute") -> DataFrame:
     """Emit each window's revenue once, after the watermark passes its end.
 
     Rows behind the watermark are dropped (Spark reports them as
     ``numRowsDroppedByWatermark``); windows still open when the input ends
     are not emitted.  Uses Spark's exactly-once JSON file sink.
+
+    No purchase happens after it arrives.  One stamped more than
+    ``clock_lead`` ahead of its arrival counts at its arrival time instead, so
+    that a wrong clock can't close the windows of all others.
     """
-    purchases = decode.purchases_from_events(decode.valid_events(feed_stream)) \
-        .withWatermark(time_col, watermark_delay)
-    agg = _with_latencies(_stream_window_aggregate(purchases, size, time_col)).drop("emit_time")
+    purchases = decode.purchases_from_events(decode.valid_events(feed_stream))
+    latest = F.col("process_time") + F.expr(f"INTERVAL {clock_lead}")
+    stamped = F.when(F.col("purchase_time") > latest, F.col("process_time")).otherwise(F.col("purchase_time"))
+    purchases = purchases.withColumn("purchase_time", stamped).withWatermark(time_col, watermark_delay)
+    agg = windows.with_latency(_stream_window_aggregate(purchases, size, time_col)).drop("emit_time")
     writer = agg.writeStream.outputMode("append").format("json").option("path", out)
     run_until_done(writer, checkpoint, trigger)
     spark = feed_stream.sparkSession
@@ -203,7 +191,7 @@ def closed_window_revenue_job(feed_stream: DataFrame, out: str, checkpoint: str,
 
 
 def upsert_revenue_job(feed_stream: DataFrame, out: str, checkpoint: str, size: str = "4 seconds",
-                       trigger: dict | None = None) -> DataFrame:
+                       trigger: dict | None = None, time_col: str = "process_time") -> DataFrame:
     """Keep a revenue table per window and pack current by merging each micro-batch's partial sums.
 
     Each micro-batch's partial aggregates are written under its batch id (a
@@ -211,15 +199,8 @@ def upsert_revenue_job(feed_stream: DataFrame, out: str, checkpoint: str, size:
     is the merge of all partials on (window, pack): sums add, maxima take the
     maximum.  Late rows simply add a partial to an earlier window.
     """
-    purchases = decode.purchases_from_events(decode.valid_events(feed_stream))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        partial = windows.window_aggregates(batch, "process_time", size)
-        write_batch(partial.select("window_start", "window_end", "gem_pack_id", "revenue", "purchases",
-                                   "max_event_time", "max_process_time"), f"{out}/partials", batch_id)
-
-    run_until_done(purchases.writeStream.foreachBatch(each_batch(write)), checkpoint, trigger)
-    return merged_revenue_table(read_batches(feed_stream.sparkSession, f"{out}/partials"))
+    run_until_done(revenue_query(feed_stream, out, size, time_col), checkpoint, trigger)
+    return merged_revenue_table(read_batches(feed_stream.sparkSession, f"{out}/partials", PARTIAL_SCHEMA))
 
 
 def merged_revenue_table(partials: DataFrame) -> DataFrame:
@@ -228,6 +209,16 @@ def merged_revenue_table(partials: DataFrame) -> DataFrame:
         F.max("max_event_time").alias("max_event_time"), F.max("max_process_time").alias("max_process_time"))
 
 
+def text_revenue_job(lines: DataFrame, out: str, checkpoint: str, size: str = "4 seconds",
+                     trigger: dict | None = None) -> DataFrame:
+    """Revenue per pack and window from a stream of text lines (``stream_text_feed``).
+
+    Text carries no arrival time, so windows are taken on event time.
+    """
+    return upsert_revenue_job(lines, out, checkpoint, size, trigger, "purchase_time").select(
+        "window_start", "window_end", "gem_pack_id", "revenue", "purchases")
+
+
 def clock_closed_revenue_job(feed_stream: DataFrame, out: str, checkpoint: str, size: str = "4 seconds",
                              trigger: dict | None = None) -> DataFrame:
     """Revenue of the windows whose end has passed on the clock, one row per window and pack.
@@ -316,7 +307,6 @@ def _history(spark, table: str, batch_id: int, like: DataFrame) -> DataFrame:
 
 def changelog_step(old_p: DataFrame, old_a: DataFrame, new_p: DataFrame, new_a: DataFrame) -> DataFrame:
     """Change rows caused by new purchases and ads against earlier ones (see the job above)."""
-    from gemfeed.operators.joins import left_join_exact
     all_a = old_a.unionByName(new_a)
     inserts_new = left_join_exact(new_p, all_a, JOIN_KEYS)
     inserts_old = old_p.join(new_a, JOIN_KEYS, "inner")
@@ -330,68 +320,54 @@ def changelog_step(old_p: DataFrame, old_a: DataFrame, new_p: DataFrame, new_a:
 
 
 def fold_changelog(changes: DataFrame) -> DataFrame:
-    """The join result a changelog describes: inserts minus retractions, as a multiset."""
+    """The join result a changelog describes: inserts minus retractions, as a multiset.
+
+    Only null-padded rows are ever retracted, so only those are compared.
+    """
     inserts = changes.where(F.col("op") == "+").select(*JOIN_COLUMNS)
     retractions = changes.where(F.col("op") == "-").select(*JOIN_COLUMNS)
-    return inserts.exceptAll(retractions)
+    return inserts.where("ad_process_time is not null").unionByName(
+        inserts.where("ad_process_time is null").exceptAll(retractions))
 
 
-END_OF_INPUT_PRODUCER = "end-of-input"
+WINDOW_ROWS_SCHEMA = ("window_start timestamp, is_purchase boolean, user_id bigint, gem_pack_id bigint, "
+                      "event_time timestamp, arrived_at timestamp, hour int")
+WINDOW_JOIN_SCHEMA = ("window_start timestamp, user_id bigint, gem_pack_id bigint, purchase_time timestamp, "
+                      "purchase_process_time timestamp, ad_time timestamp, ad_process_time timestamp, hour int")
 
 
 def window_join_job(feed_stream: DataFrame, out: str, checkpoint: str, size: str = "4 seconds",
-                    watermark_delay: str = "10 minutes", trigger: dict | None = None,
-                    end_marker_stream: DataFrame | None = None) -> DataFrame:
+                    trigger: dict | None = None) -> DataFrame:
     """Join mode as intended: purchases left-joined to ads of the same user, pack and arrival window.
 
-    Arrival time is the event-time column of both sides, with a watermark of
-    ``watermark_delay``; Spark's stream-stream join emits matches at once and
-    a purchase's null-padded row once the watermark passes its window, then
-    drops both sides' state for that window.  Rows behind the watermark would
-    be dropped, so the delay must exceed how far arrivals run out of order.
-
-    A finite input leaves its last windows open.  ``end_marker_stream`` is an
-    optional second file stream of the same shape; landing one purchase and
-    one ad from producer ``end-of-input`` with a far-future arrival time
-    closes every window.  Marker rows are removed from the returned table.
+    Each micro-batch stores its typed rows by the hour of their window, and
+    joins anew the hours that it touches.  A row therefore meets its window
+    however late it comes, and hours that get no more rows are never read
+    again.  Both tables are kept per batch id under ``out``; for each hour the
+    join written last counts.  Arrival time is declared as the event time of
+    both sides, so that progress reports show how far the feed has come.
     """
-    source = feed_stream if end_marker_stream is None else feed_stream.unionByName(end_marker_stream)
-    events = decode.valid_events(source)
-    same_instant = F.expr("INTERVAL 0 SECONDS")
-    p = events.where(F.col("is_purchase")).select(
-        "user_id", "gem_pack_id", "event_time", F.col("arrived_at").alias("p_time")) \
-        .withWatermark("p_time", watermark_delay) \
-        .select("user_id", "gem_pack_id", "event_time", F.window("p_time", size).alias("p_window"),
-                (F.col("p_time") + same_instant).alias("p_arrived"))
-    a = events.where(~F.col("is_purchase")).select(
-        F.col("user_id").alias("a_user"), F.col("gem_pack_id").alias("a_pack"),
-        F.col("event_time").alias("ad_time"), F.col("arrived_at").alias("a_time")) \
-        .withWatermark("a_time", watermark_delay) \
-        .select("a_user", "a_pack", "ad_time", F.window("a_time", size).alias("a_window"),
-                (F.col("a_time") + same_instant).alias("a_arrived"))
-    cond = ((p["user_id"] == a["a_user"]) & (p["gem_pack_id"] == a["a_pack"])
-            & (p["p_window"] == a["a_window"]))
-    joined = p.join(a, cond, "leftOuter").select(
-        F.col("p_window.start").alias("window_start"), "user_id", "gem_pack_id",
-        F.col("event_time").alias("purchase_time"), F.col("p_arrived").alias("purchase_process_time"),
-        "ad_time", F.col("a_arrived").alias("ad_process_time"))
-    writer = joined.writeStream.outputMode("append").format("parquet").option("path", out)
-    run_until_done(writer, checkpoint, trigger)
     spark = feed_stream.sparkSession
-    result = spark.read.parquet(out)
-    if end_marker_stream is not None:
-        result = result.where(F.col("purchase_process_time") < F.lit(END_OF_INPUT_TIME))
-    return result.select("window_start", *JOIN_COLUMNS)
-
+    events = decode.valid_events(feed_stream).withWatermark("arrived_at", size)
+    rows = windows.tumble(events, "arrived_at", size).select(
+        "window_start", "is_purchase", "user_id", "gem_pack_id", "event_time", "arrived_at",
+        F.floor(F.unix_seconds("window_start") / 3600).cast("int").alias("hour"))
 
-END_OF_INPUT_TIME = "9000-01-01 00:00:00"
-
-
-def end_of_input_rows(spark) -> DataFrame:
-    """One purchase and one ad arriving far in the future, used to close every open window."""
-    line_p = '{"userID": -1, "gemPackID": -1, "price": 0.0, "time": 0}'
-    line_a = '{"userID": -1, "gemPackID": -1, "time": 0}'
-    return spark.createDataFrame(
-        [(-1, END_OF_INPUT_PRODUCER, line_p), (-2, END_OF_INPUT_PRODUCER, line_a)],
-        "offset bigint, producer string, line string",
-    ).select("offset", "producer", F.lit(END_OF_INPUT_TIME).cast("timestamp").alias("arrived_at"), "line")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.hint("rebalance", "hour"), f"{out}/rows", batch_id, partition_by="hour")
+        # One number per hour of arrivals: few, and as literals they prune the folders that are read.
+        hours = [row.hour for row in batch.select("hour").distinct().collect()]
+        touched = read_batches(spark, f"{out}/rows", WINDOW_ROWS_SCHEMA, before=batch_id + 1).where(
+            F.col("hour").isin(hours))
+        keys = ["hour", "window_start", *JOIN_KEYS]
+        purchases = touched.where("is_purchase").select(
+            *keys, F.col("event_time").alias("purchase_time"), F.col("arrived_at").alias("purchase_process_time"))
+        ads = touched.where("not is_purchase").select(
+            *keys, F.col("event_time").alias("ad_time"), F.col("arrived_at").alias("ad_process_time"))
+        joined = left_join_exact(purchases, ads, keys)
+        write_batch(joined.hint("rebalance", "hour"), f"{out}/joined", batch_id, partition_by="hour")
+
+    run_until_done(rows.writeStream.foreachBatch(each_batch(write)), checkpoint, trigger)
+    joined = read_batches(spark, f"{out}/joined", WINDOW_JOIN_SCHEMA)
+    last = joined.groupBy("hour").agg(F.max(BATCH_ID).alias(BATCH_ID))
+    return joined.join(last, ["hour", BATCH_ID], "left_semi").select("window_start", *JOIN_COLUMNS)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +40,22 @@ def run_layout(runs: DataFrame) -> DataFrame:
     return ok.withColumn("lo", F.sum("effective_rate").over(upto) - F.col("effective_rate"))
 
 
+def kept_layout(runs: DataFrame, folder: str) -> DataFrame:
+    """The layout stored in ``folder``, or the one of ``runs``, stored there first.
+
+    Event numbers follow from the layout, so a resumed stream must go on with
+    the one it began with, whatever runs have been added since.
+    """
+    spark = runs.sparkSession
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+    run_layout(runs).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def synthetic_stream(spark, layout: DataFrame, total_rate: int, partitions: int | None = None,
                      seconds_per_batch: int = 1) -> DataFrame:
     """Streaming DataFrame of synthetic events laid out by ``layout`` (see :func:`run_layout`).
@@ -70,10 +87,11 @@ def synthetic_events_stream_job(runs: DataFrame, out: str, checkpoint: str, pace
     effective rate in real time.  Runs are small settings rows, so their
     layout is computed first (a few rows) and broadcast to the stream.
     ``stop_after_batch`` stops early (after that batch id); running the job
-    again with the same checkpoint resumes at the next batch.
+    again with the same checkpoint resumes at the next batch, with the runs of
+    the first start; runs added later need a stream of their own.
     """
     spark = runs.sparkSession
-    layout = run_layout(runs).cache()
+    layout = kept_layout(runs, f"{checkpoint}/runs").cache()
     totals = layout.agg(F.sum("effective_rate").alias("rate"), F.count(F.lit(1)).alias("runs"),
                         F.max(F.ceil(F.col("budget") / F.col("effective_rate"))).alias("batches")).first()
     check_layout_size(totals["runs"])

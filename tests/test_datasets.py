@@ -83,7 +83,8 @@ def test_synthetic_stream_resumes_without_repeats_or_gaps(spark, tmp_dir):
     out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
     partial = synthetic_events_stream_job(runs, out, ck, stop_after_batch=0)
     assert 0 < partial.count() < 3200
-    full = synthetic_events_stream_job(runs, out, ck)
+    added = runs_frame(spark, [(0, START, 900, 700, 2, 10, 0.5, 0.5, 5, None)])
+    full = synthetic_events_stream_job(runs.unionByName(added), out, ck)
     assert full.count() == 3200
     assert rows_of(full) == rows_of(ds.synthetic_events(runs).select(*full.columns))
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gemfeed.operators import decode, joins, windows
-from gemfeed.sources.tables import FEED_LINES_SCHEMA, read_feed_lines, stream_table
+from gemfeed.sources.tables import read_feed_lines, stream_table
+from gemfeed.sources.text_feed import stream_text_feed
 from gemfeed.streaming import jobs
 from helpers import UTC, close_rows, feed_frame, rows_of
 
@@ -106,20 +108,52 @@ def test_changelog_on_table_in_batches(spark, odd, tmp_dir):
     assert folded.exceptAll(expected.select(*folded.columns)).count() == 0
 
 
-def test_window_join_stream_with_end_marker_equals_batch(spark, odd, tmp_dir):
+def land_rows_late(feed, folder):
+    """Land ``feed`` in three files, the oldest rows last, days behind the newest."""
+    order = F.ntile(3).over(Window.orderBy(F.desc("arrived_at"), "offset", "line"))
+    parts = feed.withColumn("part", order).persist()
+    for part in (1, 2, 3):
+        parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(
+            f"{folder}/feed_lines.parquet")
+    parts.unpersist()
+
+
+def test_window_join_stream_equals_batch_when_rows_come_late(spark, odd, tmp_dir):
     feed = read_feed_lines(spark, odd)
-    src, marker_dir = f"{tmp_dir}/src", f"{tmp_dir}/marker"
-    land_in_parts(feed, src, 3)
-    jobs.end_of_input_rows(spark).limit(0).write.parquet(marker_dir)
-    marker = spark.readStream.schema(FEED_LINES_SCHEMA).parquet(marker_dir)
-    out, ck = f"{tmp_dir}/out", f"{tmp_dir}/ck"
-    jobs.window_join_job(source(spark, src), out, ck, end_marker_stream=marker)
-    jobs.end_of_input_rows(spark).write.mode("append").parquet(marker_dir)
-    result = jobs.window_join_job(source(spark, src), out, ck, end_marker_stream=marker)
-    expected = joins.join_windowed(decode.typed_purchases(feed), decode.typed_ads(feed))
+    src, out, ck = f"{tmp_dir}/src", f"{tmp_dir}/out", f"{tmp_dir}/ck"
+    land_rows_late(feed.where("offset % 2 = 0"), src)
+    jobs.window_join_job(source(spark, src), out, ck, "1 minute")
+    # The other half comes after a stop and falls in the same windows.
+    land_rows_late(feed.where("offset % 2 = 1"), src)
+    result = jobs.window_join_job(source(spark, src), out, ck, "1 minute")
+    expected = joins.join_windowed(decode.typed_purchases(feed), decode.typed_ads(feed), "1 minute")
+    assert expected.where("ad_time is not null").count() > 0
     assert rows_of(result) == rows_of(expected.select(*result.columns))
 
 
+def test_one_json_result_per_window_over_several_files(spark, tmp_dir):
+    # Three purchases made up for the test, in one window and three files.
+    lines = [json.dumps({"userID": 1, "gemPackID": 0, "price": p, "time": 101.0}) for p in (1.0, 2.0, 4.0)]
+    src, out = f"{tmp_dir}/src", f"{tmp_dir}/out"
+    land_in_parts(feed_frame(spark, lines, start=100.0), src, 3)
+    jobs.revenue_job(source(spark, src), out, f"{tmp_dir}/ck")
+    written = [json.loads(r.value) for r in spark.read.text(f"{out}/json").collect()]
+    assert [(w["gemPackID"], w["price"], w["end"]) for w in written] == [(0, 7.0, 104.0)]
+
+
+def test_a_clock_far_ahead_closes_no_window(spark, tmp_dir):
+    # Purchases made up for the test; the second is stamped in the year 3000.
+    stamps = [101.0, 32_503_680_000.0, 105.0, 109.0, 300.0, 301.0]
+    arrivals = [101.0, 102.0, 105.0, 109.0, 300.0, 301.0]
+    lines = [json.dumps({"userID": 1, "gemPackID": 0, "price": 1.0, "time": t}) for t in stamps]
+    src = f"{tmp_dir}/src"
+    land_in_parts(feed_frame(spark, lines, arrivals=arrivals), src, len(lines))
+    out = jobs.closed_window_revenue_job(source(spark, src), f"{tmp_dir}/out", f"{tmp_dir}/ck",
+                                         time_col="purchase_time", watermark_delay="10 seconds")
+    got = sorted((r.window_start.replace(tzinfo=UTC).timestamp(), r.revenue) for r in out.collect())
+    assert got == [(100.0, 2.0), (104.0, 1.0), (108.0, 1.0)]
+
+
 def test_landing_keeps_each_offset_once(spark, odd, tmp_dir):
     feed = read_feed_lines(spark, odd)
     src = f"{tmp_dir}/src"
@@ -144,13 +178,34 @@ def test_closed_windows_drop_rows_behind_the_watermark(spark, tmp_dir):
     assert got == [(100.0, 3.0), (120.0, 1.0)]
 
 
-def test_print_job_shows_and_keeps_valid_rows(spark, odd, tmp_dir, capsys):
+def test_print_job_shows_every_valid_row(spark, odd, tmp_dir):
     feed = read_feed_lines(spark, odd)
-    src = f"{tmp_dir}/src"
+    src, shown = f"{tmp_dir}/src", f"{tmp_dir}/shown"
     land_in_parts(feed, src, 2)
-    out = jobs.decoded_print_job(source(spark, src), f"{tmp_dir}/out", f"{tmp_dir}/ck", rows_to_print=3)
-    assert out.count() == decode.valid_events(feed).count()
-    assert "micro-batch" in capsys.readouterr().out
+
+    def show(row):
+        with open(shown, "a") as file:
+            file.write(f"{row.offset}\n")
+
+    out = jobs.decoded_print_job(source(spark, src), f"{tmp_dir}/out", f"{tmp_dir}/ck", show=show)
+    offsets = sorted(r.offset for r in decode.valid_events(feed).collect())
+    assert sorted(r.offset for r in out.collect()) == offsets
+    with open(shown) as file:
+        assert sorted(map(int, file)) == offsets
+
+
+def test_text_lines_are_all_landed_and_summed(spark, tmp_dir):
+    # Lines made up for the test: a repeated purchase, an empty line, a carriage return inside a bad line.
+    bought = '{"userID": 1, "gemPackID": 2, "price": 3.0, "time": 101.5}'
+    os.makedirs(f"{tmp_dir}/text")
+    for name, lines in {"a": [bought, "", bought], "b": ["x\ry", bought + "\r"]}.items():
+        with open(f"{tmp_dir}/text/{name}.txt", "w", newline="") as file:
+            file.writelines(line + "\n" for line in lines)
+    text = lambda: stream_text_feed(spark, f"{tmp_dir}/text", max_files_per_trigger=1)
+    landed = jobs.landing_job(text(), f"{tmp_dir}/landed", f"{tmp_dir}/ck1")
+    assert sorted(r.line for r in landed.collect()) == sorted([bought, "", bought, "x\ry", bought + "\r"])
+    revenue = jobs.text_revenue_job(text(), f"{tmp_dir}/out", f"{tmp_dir}/ck2").collect()
+    assert [(r.gem_pack_id, r.revenue, r.purchases) for r in revenue] == [(2, 9.0, 3)]
 
 
 def test_windows_closed_by_the_clock_give_one_row_each(spark, odd, tmp_dir):
@@ -170,5 +225,3 @@ def test_landing_keeps_rows_that_arrive_days_late(spark, tmp_dir):
         feed.where(f"offset between {low} and {low + 1}").coalesce(1).write.mode("append").parquet(f"{tmp_dir}/src/feed_lines.parquet")
         got = jobs.landing_job(source(spark, f"{tmp_dir}/src"), f"{tmp_dir}/out", f"{tmp_dir}/ck")
     assert rows_of(got) == rows_of(feed)
-
-
