@@ -114,7 +114,9 @@ _TOKENIZERS: dict[str, PieceTokenizer] = {}
 
 def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ids and their scaled frequencies, each at least 1, with sum ``2 ** SCALE``."""
-    symbols, counts = np.unique(ids, return_counts=True)
+    counted = np.bincount(ids)  # as long as the vocabulary at most
+    symbols = np.flatnonzero(counted)
+    counts = counted[symbols]
     room = (1 << SCALE) - len(symbols)
     if room < 0:
         raise ValueError(f"more than {1 << SCALE} distinct ids in one file")
@@ -164,6 +166,8 @@ def decode_block(data: bytes, n: int, scaled: np.ndarray, slots: np.ndarray) ->
 def write_file(folder: str, doc_ids: list[int | None], sizes: np.ndarray, ids: np.ndarray) -> str:
     """Write the ids of consecutive documents; returns the file's path."""
     symbols, scaled = frequencies(ids)
+    places = np.zeros(int(symbols.max(initial=0)) + 1, np.int64)
+    places[symbols] = np.arange(len(symbols))
     known = np.array([x is not None for x in doc_ids])
     numbers = np.array([x or 0 for x in doc_ids], np.int64)
     out, path = shared_files.create(folder, ".tokens")
@@ -173,7 +177,7 @@ def write_file(folder: str, doc_ids: list[int | None], sizes: np.ndarray, ids: n
             out.write(part.tobytes())
         for at in range(0, len(ids), BLOCK_IDS):
             some = ids[at:at + BLOCK_IDS]
-            data = encode_block(np.searchsorted(symbols, some), scaled)
+            data = encode_block(places[some], scaled)
             out.write(struct.pack("<QQI", len(some), len(data), zlib.crc32(some.astype("<u4"))) + data)
     return path
 
