@@ -1,7 +1,7 @@
 """Benchmark items that leaked into documents, by SimHash windows and exact confirmation.
 
 Each item of ``n`` words is compared with windows of ``n`` words of every
-document.  Case and punctuation don't count.
+document; a shorter document is one window.  Case and punctuation don't count.
 
 1. Windows without any five-word shingle of the benchmark have similarity 0 and
    are skipped.
@@ -126,14 +126,15 @@ class Benchmark:
             hit[near - start + 1] = 1
             hit = np.cumsum(hit)
             for n, (items, index) in self.by_size.items():
-                size = n - SHINGLE + 1
-                at = np.flatnonzero(hit[size:] > hit[:-size]) if size <= len(region) else []
+                # Only a text shorter than the item has a smaller region, which then is the whole text.
+                size = min(n - SHINGLE + 1, len(region))
+                at = np.flatnonzero(hit[size:] > hit[:-size])
                 if len(at):
                     query, stored, distance = index.search(self.prints(sums[at + size] - sums[at]))
                     for q, s, d in zip(at[query], items[stored], distance):
                         similar = self.similarity(region[q:q + size], s)
                         if similar >= SIMILAR and similar > best.get(s, (0,) * 5)[4]:
-                            best[s] = int(s), int(q + start), n, int(d), similar
+                            best[s] = int(s), int(q + start), size + SHINGLE - 1, int(d), similar
         return [best[s] for s in sorted(best)]
 
 

@@ -83,6 +83,17 @@ def test_leaks_are_found_and_others_left_alone(spark):
     assert {k for k, s in got.items() if s < 1} == {(200 + i, i) for i, w in items if len(w) >= 30}
 
 
+def test_leaks_in_texts_shorter_than_the_item(spark):
+    import random
+    item = sentence(random.Random(5), 60)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    rows = [(1, " ".join(item[:-4])), (2, " ".join(item[:30] + item[31:])), (3, " ".join(item[:30]))]
+    got = {r.doc_id: (r.first_word, r.n_words, round(r.similarity, 6))
+           for r in benchmark_leaks.find_leaks(frame(spark, rows), benchmark).collect()}
+    # All shingles are new to the text or found in one item, so all weigh the same.
+    assert got == {1: (0, 56, round(52 / 56, 6)), 2: (0, 59, round(51 / 60, 6))}
+
+
 def test_packing_keeps_all_words_and_rules(spark):
     rows = made_up()
     docs = frame(spark, rows)
