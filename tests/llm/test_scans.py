@@ -33,6 +33,29 @@ def test_longer_license_name_claims_its_words(spark):
     assert [r.labels for r in licenses.scan_licenses(frame(spark, rows)).orderBy("doc_id").collect()] == ["lgpl-2.1", "agpl"]
 
 
+def test_identifiers_grants_and_license_texts(spark):
+    """Short notices and the opening sentences of license texts, put together for the test."""
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files (the \"Software\"), to deal in the Software without restriction")
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    cases = [(f"// SPDX-License-Identifier: {x}\nint main", x.lower()) for x in (
+        "MIT", "ISC", "Zlib", "EPL-2.0", "BSL-1.0", "Artistic-2.0", "OFL-1.1", "GPL-2.0", "BSD-3-Clause", "Ruby")]
+    cases += [("SPDX-License-Identifier: (MIT OR Apache-2.0)", "apache-2.0,mit"), ("SPDX-License-Identifier: Apache-2.0 OR MIT", "apache-2.0,mit"),
+              ("It is licensed under MIT.", "mit"), ("released under the ISC", "isc"), ("Released under MIT No Attribution", "mit-0"),
+              ("the Expat License", "mit"), (mit, "mit"), (bsd, "bsd"),
+              (f"{bsd} provided that: neither the name may be used to endorse or promote products", "bsd-3-clause"),
+              ("committed under permits", ""), ("available under PostgreSQL", "")]
+    got = licenses.scan_licenses(frame(spark, list(enumerate(text for text, _ in cases)))).orderBy("doc_id").collect()
+    assert [(cases[r.doc_id][0], r.labels) for r in got] == cases
+
+
+def test_no_license_keyword_skips_the_scans(spark):
+    texts = [(f"released under {keyword.strip()}",) for _, keyword, *_ in licenses.signature_rules()
+             if keyword.strip() not in map(licenses._plain_words, licenses.PRODUCT_IDENTIFIERS)]
+    docs = spark.createDataFrame(texts, "text string")
+    assert docs.where(~licenses._names_a_license(F.col("text"))).collect() == []
+
+
 def test_measures_match_brute_force(spark):
     rows = [*made_up(), (900, "a b c a b c\n\na b c a b c\n#$ |\n#$ |"), (901, "u v w x u v w")]
     got = {r.doc_id: r for r in quality_rules.measure(frame(spark, rows)).collect()}
