@@ -18,10 +18,17 @@ from gemfeed.llm import benchmark_leaks, near_duplicates, packing, quality_neigh
 from gemfeed.session import new_work_dir
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Documents whose id is (``left_semi``) or isn't (``left_anti``) among ``ids``."""
-    listed = ids.select(F.col("doc_id").alias("listed_doc_id")).distinct()
-    return docs.join(listed, docs["doc_id"].eqNullSafe(listed["listed_doc_id"]), how)
+KEY = "unique_row_key"
+
+
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a unique ``KEY`` per row, stored so that every later reading finds the same keys.
+
+    Ids can't tell rows apart where they are missing or repeated.
+    """
+    path = f"{new_work_dir(spark, 'keyed')}/documents"
+    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +39,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
-    return _only(docs, near_duplicates.near_duplicates(docs).where("kept"), "left_semi")
+    docs = _keyed(spark, docs)
+    kept = near_duplicates.near_duplicates(docs, key_column=KEY).where("kept")
+    return docs.join(kept.select(F.col("row").alias(KEY)), KEY, "left_semi").drop(KEY)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +55,9 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    return _only(docs, benchmark_leaks.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")), "left_anti")
+    docs = _keyed(spark, docs)
+    leaks = benchmark_leaks.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column=KEY)
+    return docs.join(leaks.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").drop(KEY)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

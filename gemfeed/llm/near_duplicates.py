@@ -84,11 +84,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row_of = {i: j for j, i in enumerate(full)}
             digests = [set_digest(s) if len(s) else (None, None) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                [part.column("doc_id"), part.column("row"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([d[0] for d in digests], pa.int64()), pa.array([d[1] for d in digests], pa.int64()),
                  pa.array([hashes[row_of[i]].tobytes() if i in row_of else None for i in range(len(sets))], pa.binary()),
                  pa.array([bands[row_of[i]].view(np.int64) if i in row_of else None for i in range(len(sets))], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "high", "low", "hashes", "bands"])
+                ["doc_id", "row", "n_shingles", "high", "low", "hashes", "bands"])
 
 
 def least_matches(n: int) -> int:
@@ -221,8 +221,8 @@ def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(check, "a bigint, b bigint"))
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The shingle set of each node (node, doc_id, high, low), read again from one of its documents."""
+def _full_sets(docs: DataFrame, nodes: DataFrame, key: str) -> DataFrame:
+    """The shingle set of each node (node, doc_id, high, low), read again from the documents with its ``key``."""
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -232,28 +232,34 @@ def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())],
                                                  ["node", "codes"]).filter(pa.array(right, pa.bool_()))
 
-    wanted = nodes.select("node", F.col("doc_id").alias("node_doc"), "high", "low")
-    return (docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("node_doc"))).select("node", "high", "low", "text")
+    wanted = nodes.select("node", F.col(key).alias("node_key"), "high", "low")
+    return (docs.join(wanted, F.col(key).eqNullSafe(F.col("node_key"))).select("node", "high", "low", "text")
             .mapInArrow(codes, "node bigint, codes binary").dropDuplicates(["node"]))
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                    key_column: str | None = None) -> DataFrame:
     """Per row: set size, the smallest id of its component, and whether it is kept.
 
-    Exactly the rows that carry their component's smallest id are kept.
+    Exactly the rows that carry their component's smallest id are kept.  Where
+    ids may be missing or repeated, ``key_column`` can name a stored integer
+    that is unique per row.  It is returned as ``row``, and of each component
+    only one row is kept: the one with the smallest id, then the smallest key.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near-duplicates")
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    key = F.monotonically_increasing_id() if key_column is None else F.col(key_column).cast("long")
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"), key.alias("row"))
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    rows = stored(docs.mapInArrow(_signatures, "doc_id bigint, n_shingles bigint, high bigint, low bigint, hashes binary, "
-                                  "bands array<bigint>").withColumn("row", F.monotonically_increasing_id()), "signatures")
+    rows = stored(docs.mapInArrow(_signatures, "doc_id bigint, row bigint, n_shingles bigint, high bigint, low bigint, "
+                                  "hashes binary, bands array<bigint>"), "signatures")
     nodes = stored(rows.where("n_shingles > 0").groupBy("high", "low").agg(
-        F.min("row").alias("node"), F.min("doc_id").alias("first_doc")), "nodes")
+        F.min("row").alias("node"), F.min("doc_id").alias("first_doc"),
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first_row")), "nodes")
     firsts = rows.join(nodes.select(F.col("node").alias("row")), "row", "left_semi")
     members = firsts.select(F.col("row").alias("node"), F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -267,7 +273,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     grouped = stored(dealt.join(hashes, "node"), "groups")
     closest = stored(_closest_pairs(grouped), "closest-pairs")
     involved = closest.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    sets = stored(_full_sets(docs, rows.join(involved, "row").select(F.col("row").alias("node"), "doc_id", "high", "low")), "sets")
+    sets = stored(_full_sets(docs, rows.join(involved, "row").select(F.col("row").alias("node"), "doc_id", "row", "high", "low"),
+                             "doc_id" if key_column is None else "row"), "sets")
     links = stored(_confirm(closest, sets), "first-links")
     merged = connected_components(links, f"{folder}/first-components")
     # Only nodes with a surviving partner have a set, and only groups of several components can hold further links.
@@ -278,12 +285,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     if not more.isEmpty():
         merged = connected_components(links.unionAll(more), f"{folder}/components")
     labelled = nodes.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    ends = labelled.join(smallest, "component").select("high", "low", "component_id")
-    found = rows.select("doc_id", "n_shingles", "high", "low").join(ends, ["high", "low"], "left")
+    smallest = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"), F.min("first_row").alias("first_row"))
+    ends = labelled.drop("first_row").join(smallest, "component").select("high", "low", "component_id", "first_row.row")
+    ends = ends.withColumnRenamed("row", "first_row")
+    found = rows.select("doc_id", "row", "n_shingles", "high", "low").join(ends, ["high", "low"], "left")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"),
-                        F.col("doc_id").eqNullSafe(component).alias("kept"))
+    if key_column is None:
+        return found.select("doc_id", "n_shingles", component.alias("component_id"),
+                            F.col("doc_id").eqNullSafe(component).alias("kept"))
+    return found.select("doc_id", "row", "n_shingles", component.alias("component_id"),
+                        ((F.col("n_shingles") == 0) | (F.col("row") == F.col("first_row"))).alias("kept"))
 
 
 def duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

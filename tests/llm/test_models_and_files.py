@@ -107,3 +107,19 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_dir):
         assert stage(spark, docs.limit(0), tmp_dir).count() == 0
     packed = {r.doc_id for r in corpus_pipeline.run(spark, tmp_dir).collect()}
     assert {i for i in range(600) if i % 3 and i != 7} <= packed and not packed & {7, 0, 3, 6}
+
+
+def test_missing_and_repeated_ids_do_not_share_a_fate(spark, tmp_dir):
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
+    import corpus_pipeline
+    draw = random.Random(8)
+    item, clean, other, copied = (" ".join(sentence(draw, 60)) for _ in range(4))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    leaky = frame(spark, [(None, item), (None, clean), (5, item), (5, other)])
+    left = corpus_pipeline.drop_benchmark_leaks(spark, leaky, tmp_dir)
+    assert sorted((str(r.doc_id), r.text) for r in left.collect()) == sorted([("None", clean), ("5", other)])
+    rows = [(None, clean), (None, copied), (None, copied + " end"), (3, copied), (5, other), (5, other), (5, item), (6, None), (6, None)]
+    left = corpus_pipeline.keep_one_of_near_duplicates(spark, frame(spark, rows), tmp_dir)
+    assert left.columns == leaky.columns
+    assert sorted((str(r.doc_id), str(r.text)) for r in left.collect()) == sorted(
+        [("None", clean), ("3", copied), ("5", other), ("5", item), ("6", "None"), ("6", "None")])
