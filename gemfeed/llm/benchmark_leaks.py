@@ -13,7 +13,8 @@ document; a shorter document is one window.  Case and punctuation don't count.
    least ``SIMILAR``.  Shingles found in many items weigh less.
 
 The benchmark is broadcast ``ITEMS_PER_PASS`` items at a time, with one pass
-over the documents for each part.
+over the documents for each part.  Weights come from the whole benchmark, so
+the number of passes doesn't change the result.
 
 Items with fewer than five words can't be told from ordinary phrases and are
 left out, like null texts.  Null and empty documents hold no item.  Repeated
@@ -69,28 +70,50 @@ class FingerprintIndex:
         return tuple(np.concatenate(x) for x in zip(*parts))
 
 
+class Weights:
+    """Weight of every shingle, from the number of items and the shingles that several of them hold."""
+
+    def __init__(self, texts: DataFrame) -> None:
+        def item_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                words = split_words(batch.column("text"), fold_case=True, drop_punctuation=True)
+                shingles = window_codes(words.codes, SHINGLE)
+                sets = [np.unique(shingles[a:b - SHINGLE + 1]).view(np.int64)
+                        for a, b in zip(words.offsets, words.offsets[1:]) if b - a >= SHINGLE]
+                yield pa.RecordBatch.from_arrays([pa.array(sets, pa.list_(pa.int64()))], ["shingles"])
+
+        sets = texts.select("text").mapInArrow(item_sets, "shingles array<bigint>")
+        items = sets.count()
+        shared = sets.select(F.explode("shingles").alias("code")).groupBy("code").agg(F.count("*").alias("n")).where("n > 1").toArrow()
+        codes = shared["code"].to_numpy().view(np.uint64)
+        order = np.argsort(codes)
+        self.codes, self.values = codes[order], np.log(1 + items / shared["n"].to_numpy()[order])
+        self.others = float(np.log(1 + items))
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        if not len(self.codes):
+            return np.full(len(shingles), self.others)
+        at = np.minimum(np.searchsorted(self.codes, shingles), len(self.codes) - 1)
+        return np.where(self.codes[at] == shingles, self.values[at], self.others)
+
+
 class Benchmark:
     """Shingles, weights and fingerprints of a set of items."""
 
-    def __init__(self, ids: list[int], texts: list[str]) -> None:
+    def __init__(self, ids: list[int], texts: list[str], weights: Weights) -> None:
+        self.weigh = weights.of
         words = split_words(pa.array(texts, pa.string()), fold_case=True, drop_punctuation=True)
         shingles = window_codes(words.codes, SHINGLE)
         spans = [(i, a, b) for i, (a, b) in enumerate(zip(words.offsets, words.offsets[1:])) if b - a >= SHINGLE]
         self.ids = [ids[i] for i, _, _ in spans]
         self.sets = [np.unique(shingles[a:b - SHINGLE + 1]) for _, a, b in spans]
-        self.known, found = np.unique(np.concatenate([*self.sets, np.zeros(0, np.uint64)]), return_counts=True)
-        self.weights = np.log(1 + len(spans) / found)
-        self.unknown = float(np.log(1 + len(spans)))
+        self.known = np.unique(np.concatenate([*self.sets, np.zeros(0, np.uint64)]))
         self.coarse = np.zeros(1 << 20, dtype=bool)
         self.coarse[self.known >> np.uint64(44)] = True
         sizes = np.array([b - a for _, a, b in spans])
         prints = np.array([self.prints(self.sums(shingles[a:b - SHINGLE + 1])[-1:])[0] for _, a, b in spans], np.uint64)
         self.by_size = {int(n): (np.flatnonzero(sizes == n), FingerprintIndex(prints[sizes == n])) for n in np.unique(sizes)}
 
-    def weigh(self, shingles: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[at] == shingles, self.weights[at], self.unknown)
-
     def holds(self, shingles: np.ndarray) -> np.ndarray:
         """Positions of benchmark shingles."""
         some = np.flatnonzero(self.coarse[shingles >> np.uint64(44)])
@@ -166,10 +189,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     texts = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
     passes = 1 + texts.count() // ITEMS_PER_PASS
+    weights = Weights(texts)
     found = [spark.createDataFrame([], RESULT)]
     for turn in range(passes):
         rows = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).orderBy("item_id", "text").collect()
-        items = Benchmark([r["item_id"] for r in rows], [r["text"] for r in rows])
+        items = Benchmark([r["item_id"] for r in rows], [r["text"] for r in rows], weights)
         if items.ids:
             found.append(docs.mapInArrow(find(spark.sparkContext.broadcast(items)), RESULT))
     return reduce(DataFrame.unionAll, found[1:] or found)

@@ -117,6 +117,18 @@ def test_leaks_in_texts_shorter_than_the_item(spark):
     assert got == {1: (0, 56, round(52 / 56, 6)), 2: (0, 59, round(51 / 60, 6))}
 
 
+def test_leaks_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
+    import random
+    draw = random.Random(9)
+    common = sentence(draw, 20)
+    items = [[*common, *sentence(draw, 20)] for _ in range(12)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    docs = frame(spark, [(i, " ".join([*w[:-1], "other"])) for i, w in enumerate(items)])
+    whole = sorted(map(tuple, benchmark_leaks.find_leaks(docs, benchmark).collect()))
+    monkeypatch.setattr(benchmark_leaks, "ITEMS_PER_PASS", 3)
+    assert whole and sorted(map(tuple, benchmark_leaks.find_leaks(docs, benchmark).collect())) == whole
+
+
 def test_packing_keeps_all_words_and_rules(spark):
     rows = made_up()
     docs = frame(spark, rows)
