@@ -12,6 +12,7 @@ from gemfeed.operators import datasets as ds
 from gemfeed.plans.feed import events, with_decoded, write_lines
 from gemfeed.session import new_work_dir
 from gemfeed.sources.tables import read_feed_runs, read_txn_trace
+from gemfeed.sources.trace import read_trace_csv, write_trace_csv
 
 DEFAULT_SEED = 7
 
@@ -34,6 +35,13 @@ def synthetic_feed_export(spark: SparkSession, root: str, out: str | None = None
     return write_lines(lines, out or new_work_dir(spark, "synthetic_feed_export"))
 
 
+def trace_csv_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The trace's rows, written as CSV files with a header and read back from them."""
+    path = f"{new_work_dir(spark, 'trace_csv_rows')}/trace"
+    write_trace_csv(read_txn_trace(spark, root), path)
+    return read_trace_csv(spark, path)
+
+
 def trace_clean(spark: SparkSession, root: str) -> DataFrame:
     return ds.trace_clean(read_txn_trace(spark, root))
 
@@ -110,6 +118,8 @@ FROM (SELECT r.*, c.effective_rate FROM feed_runs r JOIN ({RUN_SETTINGS_CHECK_SQ
 
 SYNTHETIC_EVENTS_SQL = SYNTHETIC_EVENTS_BODY_SQL
 
+TRACE_CSV_ROWS_SQL = 'SELECT user_id, gem_pack_id, price, "time" FROM txn_trace'
+
 TRACE_CLEAN_SQL = """
 SELECT user_id, gem_pack_id, price, "time", reason IS NULL AS usable, reason
 FROM (SELECT *, CASE WHEN user_id IS NULL OR gem_pack_id IS NULL THEN 'null_key'
