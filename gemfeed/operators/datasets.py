@@ -142,6 +142,13 @@ def trace_to_events(trace: DataFrame, seed: int | str, p_purchase: float = 0.5,
          .alias("event_time"))
 
 
+def trace_purchases(trace: DataFrame, start: dt.datetime = DEFAULT_TRACE_START) -> DataFrame:
+    """Usable trace rows as purchases that happen and arrive at ``start`` plus their tick in seconds."""
+    at = F.timestamp_micros(F.lit(int(round(start.timestamp() * 1_000_000))) + (F.col("time") * F.lit(1_000_000)).try_cast("bigint"))
+    return trace_clean(trace).where(F.col("usable")).select(
+        "user_id", "gem_pack_id", "price", at.alias("purchase_time"), at.alias("process_time"))
+
+
 def merge_event_sources(feed_events: DataFrame, run_events: DataFrame) -> DataFrame:
     """Union by name of decoded feed events and synthetic run events, keeping every row."""
     feed = feed_events.select(

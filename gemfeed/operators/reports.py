@@ -144,19 +144,31 @@ def replayed_offsets(feed: DataFrame) -> DataFrame:
     ).where(F.col("landings") >= 2)
 
 
+def events_once(classified: DataFrame) -> DataFrame:
+    """Each event of the feed once: of valid lines with the same text, the one with the smallest offset.
+
+    Texts are compared by their SHA-256 digest, so no line is shuffled, and
+    copies are merged within each task first.
+    """
+    columns = ["offset", "producer", F.col("arrived_at").alias("process_time"), "user_id", "gem_pack_id", "is_purchase", "price", "event_time"]
+    events = classified.where(F.col("reason") == F.lit("ok"))
+    first = F.min_by(F.struct(*columns), "offset").alias("first")
+    return events.groupBy(F.unhex(F.sha2("line", 256)).alias("text")).agg(first).select("first.*")
+
+
 def number_in_order(df: DataFrame, order: list, partitions: int | None = None) -> DataFrame:
     """Add ``seq``, the 1-based position of each row in ``order``, without a single-task window.
 
-    Rows are range-partitioned on ``order``, sorted within partitions and
+    Rows are range-partitioned on ``order`` (into as many partitions as their
+    size needs, unless ``partitions`` is given), sorted within partitions and
     written once to the work folder, because range boundaries are sampled
     anew whenever they are computed.  A row's position is the number of rows
     in earlier partitions (one count per partition) plus its position inside
     its own.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = f"{new_work_dir(spark, 'numbered')}/rows"
-    df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).select(
+    df.repartitionByRange(*filter(None, [partitions]), *order).sortWithinPartitions(*order).select(
         "*", F.monotonically_increasing_id().alias("_id")).write.parquet(path)
     rows = spark.read.parquet(path).withColumn("_part", F.shiftright("_id", 33))
     sizes = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -167,9 +179,41 @@ def number_in_order(df: DataFrame, order: list, partitions: int | None = None) -
         "seq", F.col("_start") + position + F.lit(1)).drop("_part", "_id", "_start")
 
 
+SLICES = 10_000
+
+
+def cutoff(values: DataFrame, n: int) -> int | None:
+    """The ``n``-th smallest of the integers in ``values`` (one column), or the largest if there are fewer.
+
+    The range that holds it is cut into ``SLICES`` and counted, again and
+    again, until one value is left.  Only these counts reach the driver.
+    """
+    name = values.columns[0]
+    low, high = values.agg(F.min(name), F.max(name)).first()
+    while low is not None and low < high:
+        width = (high - low) // SLICES + 1
+        inside = values.where(F.col(name).between(low, high))
+        counts = inside.groupBy(F.floor((F.col(name) - low) / width).alias("slice")).count().collect()
+        for piece, count in sorted(map(tuple, counts)):
+            last = piece
+            if n <= count:
+                break
+            n -= count
+        else:
+            return high
+        low, high = low + last * width, min(high, low + (last + 1) * width - 1)
+    return high
+
+
 def feed_head(events: DataFrame, n: int = 10000) -> DataFrame:
-    """The first ``n`` valid events by arrival time, then offset, numbered from 1."""
+    """The first ``n`` valid events by arrival time, then offset, numbered from 1.
+
+    Only events up to the arrival time of the last of them are sorted, and
+    these are spread over tasks, so ``n`` may be of any size.
+    """
     cols = ["offset", "arrived_at", "user_id", "gem_pack_id", "is_purchase", "price", "event_time"]
-    order = ["arrived_at", "offset"]
-    head = events.select(*cols).orderBy(*order).limit(n)
-    return number_in_order(head, order).orderBy("seq").select("seq", *cols)
+    path = f"{new_work_dir(events.sparkSession, 'arrivals')}/times"
+    events.select(F.unix_micros("arrived_at").alias("at")).write.parquet(path)
+    last = cutoff(events.sparkSession.read.parquet(path), n)
+    head = events.select(*cols).where(F.col("arrived_at") <= F.timestamp_micros(F.lit(last).cast("long")))
+    return number_in_order(head, ["arrived_at", "offset"]).where(F.col("seq") <= n).orderBy("seq").select("seq", *cols)

@@ -8,6 +8,7 @@ cannot be written as one.  Rows reach Python in Arrow batches
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby, islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 from gemfeed.operators.windows import DEFAULT_SIZE, tumble
 
 BatchFn = Callable[[pd.DataFrame], pd.DataFrame]
+RESULTS_SENT_TOGETHER = 1_000
+GroupFn = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
 PredicateFn = Callable[[pd.DataFrame], "pd.Series"]
 
 
@@ -44,13 +47,38 @@ def apply_per_window(df: DataFrame, keys: list[str], time_col: str, fn: BatchFn,
     """Hand all rows of one key and tumbling window to ``fn``, which returns any rows.
 
     ``fn`` receives a pandas DataFrame holding the group's rows plus
-    ``window_start`` and ``window_end``.  A group is bounded by the rows of
-    one key in one window; keep windows short for hot keys.
+    ``window_start`` and ``window_end``.  It is held in memory as a whole; for
+    groups that may be too large for that, use :func:`apply_per_window_in_batches`.
     """
     windowed = tumble(df, time_col, size)
     return windowed.groupBy(*keys, "window_start").applyInPandas(fn, output_schema)
 
 
+def apply_per_window_in_batches(df: DataFrame, keys: list[str], time_col: str, fn: GroupFn,
+                                output_schema: T.StructType | str, size: str = DEFAULT_SIZE) -> DataFrame:
+    """Like :func:`apply_per_window`, but ``fn`` gets the group's rows as an iterator of batches.
+
+    Only one batch is in memory at a time, so a group may be of any size.
+    ``fn`` yields its rows, before or after it has read all batches.  Small
+    groups share a batch on their way to Python.
+    """
+    names = [*keys, "window_start"]
+
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+        for batch in batches:
+            for key, rows in batch.groupby(names, sort=False, dropna=False):
+                yield tuple(None if pd.isna(k) else k for k in key), rows
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        results = (result for _, group in groupby(pieces(batches), key=lambda piece: piece[0])
+                   for result in fn(rows for _, rows in group))
+        while some := list(islice(results, RESULTS_SENT_TOGETHER)):
+            yield pd.concat(some)
+
+    sorted_rows = tumble(df, time_col, size).repartition(*names).sortWithinPartitions(*names)
+    return sorted_rows.mapInPandas(run, output_schema)
+
+
 def apply_per_window_stream(df: DataFrame, keys: list[str], time_col: str, fn: BatchFn,
                             output_schema: T.StructType | str, size: str = DEFAULT_SIZE,
                             watermark_delay: str = "0 seconds") -> DataFrame:
@@ -99,5 +127,17 @@ def window_sum_function(group: pd.DataFrame) -> pd.DataFrame:
     }])
 
 
+def window_sum_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same function for groups of any size: it keeps a running sum and the latest times."""
+    revenue, event_times, process_times = 0.0, [pd.Timestamp(0)], [pd.Timestamp(0)]
+    for batch in batches:
+        group = batch["window_start"].iat[0], batch["gem_pack_id"].iat[0]
+        revenue += batch["price"].sum()  # skips nulls
+        for latest, column in (event_times, "purchase_time"), (process_times, "process_time"):
+            latest[0] = max(latest[0], batch[column].max())
+    yield pd.DataFrame([(*group, revenue, event_times[0], process_times[0])],
+                       columns=["window_start", "gem_pack_id", "revenue", "max_event_time", "max_process_time"])
+
+
 WINDOW_SUM_SCHEMA = ("window_start timestamp, gem_pack_id bigint, revenue double, "
                      "max_event_time timestamp, max_process_time timestamp")

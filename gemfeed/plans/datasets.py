@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gemfeed.functions.draws import check_probabilities
 from gemfeed.functions.feed_json import encode_event
 from gemfeed.operators import datasets as ds
+from gemfeed.operators import windows
 from gemfeed.plans.feed import events, with_decoded, write_lines
 from gemfeed.session import new_work_dir
 from gemfeed.sources.tables import read_feed_runs, read_txn_trace
@@ -42,6 +43,13 @@ def trace_csv_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_trace_csv(spark, path)
 
 
+def trace_csv_replay_revenue(spark: SparkSession, root: str, start: dt.datetime = ds.DEFAULT_TRACE_START,
+                             size: str = "4 seconds") -> DataFrame:
+    """Revenue per pack and window if every transaction of the trace's CSV file were a purchase."""
+    sums = windows.window_aggregates(ds.trace_purchases(trace_csv_rows(spark, root), start), size=size)
+    return sums.select("window_start", "window_end", "gem_pack_id", "revenue", "purchases")
+
+
 def trace_clean(spark: SparkSession, root: str) -> DataFrame:
     return ds.trace_clean(read_txn_trace(spark, root))
 
@@ -140,6 +148,13 @@ TRACE_TICK_LOAD_SQL = f"""
 SELECT tick, count(*)::BIGINT AS rows, coalesce(sum(price), 0.0) AS amount
 FROM ({TRACE_TICK_ROWS_SQL}) GROUP BY tick"""
 
+TRACE_CSV_REPLAY_REVENUE_SQL = f"""
+SELECT window_start, window_start + INTERVAL 4 SECOND AS window_end, gem_pack_id,
+       coalesce(sum(price), 0.0) AS revenue, count(*) AS purchases
+FROM (SELECT *, TIMESTAMPTZ '2026-03-02 00:00:00+00' + to_seconds("time"::BIGINT // 4 * 4) AS window_start
+      FROM ({TRACE_CLEAN_SQL}) WHERE usable)
+GROUP BY ALL"""
+
 MERGE_EVENT_SOURCES_SQL = with_decoded(f"""
 SELECT 'feed' AS source, NULL::BIGINT AS run_id, user_id, gem_pack_id, is_purchase, price, event_time
 FROM events

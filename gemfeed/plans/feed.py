@@ -119,6 +119,11 @@ def feed_head_budget(spark: SparkSession, root: str, n: int = 10000) -> DataFram
     return reports.feed_head(events(spark, root), n)
 
 
+def feed_events_once(spark: SparkSession, root: str) -> DataFrame:
+    """The feed's events without those that were landed or sent again."""
+    return reports.events_once(decode.classify_lines(feed(spark, root)))
+
+
 def redelivered_lines(spark: SparkSession, root: str) -> DataFrame:
     return reports.redelivered_lines(feed(spark, root))
 
@@ -236,6 +241,10 @@ SELECT row_number() OVER (ORDER BY arrived_at, "offset")::BIGINT AS seq, "offset
        gem_pack_id, is_purchase, price, event_time
 FROM events ORDER BY arrived_at, "offset" LIMIT 10000""")
 
+FEED_EVENTS_ONCE_SQL = with_decoded("""
+SELECT "offset", producer, arrived_at AS process_time, user_id, gem_pack_id, is_purchase, price, event_time
+FROM events QUALIFY row_number() OVER (PARTITION BY line ORDER BY "offset") = 1""")
+
 REDELIVERED_LINES_SQL = """
 SELECT line, count(DISTINCT "offset")::BIGINT AS copies, min("offset") AS first_offset,
        min(arrived_at) AS first_arrived_at

@@ -1,15 +1,12 @@
-"""Helpers shared by the streaming jobs: running a query, idempotent batch writes, reading back."""
+"""Helpers shared by the streaming jobs: starting a query, and using a micro-batch more than once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-BATCH_ID = "batch_id"
-
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
           name: str | None = None) -> StreamingQuery:
@@ -31,37 +28,6 @@ def run_until_done(writer: DataStreamWriter, checkpoint: str, trigger: dict | No
     return query
 
 
-def batch_path(table: str, batch_id: int) -> str:
-    return f"{table}/{BATCH_ID}={batch_id}"
-
-
-def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
-    """Write one micro-batch's rows to its own folder, replacing an earlier attempt of the same batch."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(batch_path(table, batch_id))
-
-
-def read_batches(spark: SparkSession, table: str, schema: str | None = None,
-                 before: int | None = None) -> DataFrame:
-    """All rows written by :func:`write_batch`, with their ``batch_id``; optionally only earlier batches."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(f"{schema}, {BATCH_ID} int")
-    try:
-        df = reader.option("basePath", table).parquet(f"{table}/{BATCH_ID}=*")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        if schema is None:
-            raise
-        df = spark.createDataFrame([], f"{schema}, {BATCH_ID} int")
-    if before is not None:
-        df = df.where(F.col(BATCH_ID) < F.lit(before))
-    return df
-
-
 def each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a batch function so the micro-batch is computed once and released after use."""
     def run(batch: DataFrame, batch_id: int) -> None:

@@ -9,16 +9,16 @@ to processing everything available and stopping; pass for example
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from gemfeed.functions.time import floor_at_epoch
+from gemfeed.functions.time import duration_micros, floor_at_epoch
 from gemfeed.operators import decode, windows
 from gemfeed.operators.joins import JOIN_COLUMNS, JOIN_KEYS, left_join_exact
-from gemfeed.streaming.common import BATCH_ID, each_batch, read_batches, run_until_done, write_batch
+from gemfeed.streaming.batch_table import PART, BatchTable
+from gemfeed.streaming.common import each_batch, run_until_done
 
 SPLIT_COLUMNS = ["kind", "offset", "arrived_at", "user_id", "gem_pack_id", "price", "event_time",
                  "reason", "line"]
@@ -34,37 +34,35 @@ def feed_split_job(feed_stream: DataFrame, out: str, checkpoint: str, trigger: d
     Returns the union of the three tables in one shape (``kind`` purchase, ad
     or bad).
     """
-    split = decode.split_feed(feed_stream)
+    purchases, ads, bad = split_tables(feed_stream.sparkSession, out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("kind") == "purchase").select(
-            "offset", "arrived_at", "user_id", "gem_pack_id", "price",
-            F.col("event_time").alias("purchase_time"), F.col("arrived_at").alias("process_time")),
-            f"{out}/purchases", batch_id)
-        write_batch(batch.where(F.col("kind") == "ad").select(
-            "offset", "arrived_at", "user_id", "gem_pack_id", F.col("event_time").alias("ad_time"),
-            F.col("arrived_at").alias("process_time")), f"{out}/ads", batch_id)
-        write_batch(batch.where(F.col("kind") == "bad").select("offset", "arrived_at", "line", "reason"),
-                    f"{out}/quarantine", batch_id)
-
-    run_until_done(split.writeStream.foreachBatch(each_batch(write)), checkpoint, trigger)
+        of = lambda kind: batch.where(F.col("kind") == kind)
+        purchases.write(of("purchase").select("offset", "arrived_at", "user_id", "gem_pack_id", "price",
+                                              F.col("event_time").alias("purchase_time"), F.col("arrived_at").alias("process_time")), batch_id)
+        ads.write(of("ad").select("offset", "arrived_at", "user_id", "gem_pack_id", F.col("event_time").alias("ad_time"),
+                                  F.col("arrived_at").alias("process_time")), batch_id)
+        bad.write(of("bad").select("offset", "arrived_at", "line", "reason"), batch_id)
+
+    run_until_done(decode.split_feed(feed_stream).writeStream.foreachBatch(each_batch(write)), checkpoint, trigger)
     return read_split_tables(feed_stream.sparkSession, out)
 
 
-def read_split_tables(spark, out: str) -> DataFrame:
-    purchases = read_batches(spark, f"{out}/purchases").select(
-        F.lit("purchase").alias("kind"), "offset", "arrived_at", "user_id", "gem_pack_id", "price",
-        F.col("purchase_time").alias("event_time"), F.lit(None).cast("string").alias("reason"),
-        F.lit(None).cast("string").alias("line"))
-    ads = read_batches(spark, f"{out}/ads").select(
-        F.lit("ad").alias("kind"), "offset", "arrived_at", "user_id", "gem_pack_id",
-        F.lit(None).cast("double").alias("price"), F.col("ad_time").alias("event_time"),
-        F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("line"))
-    bad = read_batches(spark, f"{out}/quarantine").select(
-        F.lit("bad").alias("kind"), "offset", "arrived_at", F.lit(None).cast("bigint").alias("user_id"),
-        F.lit(None).cast("bigint").alias("gem_pack_id"), F.lit(None).cast("double").alias("price"),
-        F.lit(None).cast("timestamp").alias("event_time"), "reason", "line")
-    return purchases.unionByName(ads).unionByName(bad).select(*SPLIT_COLUMNS)
+def split_tables(spark: SparkSession, out: str) -> tuple[BatchTable, BatchTable, BatchTable]:
+    """The tables of typed purchases, typed ads and bad lines that :func:`feed_split_job` writes."""
+    row = "offset bigint, arrived_at timestamp"
+    return (BatchTable(spark, f"{out}/purchases", f"{row}, user_id bigint, gem_pack_id bigint, price double, purchase_time timestamp, "
+                                                  "process_time timestamp"),
+            BatchTable(spark, f"{out}/ads", f"{row}, user_id bigint, gem_pack_id bigint, ad_time timestamp, process_time timestamp"),
+            BatchTable(spark, f"{out}/quarantine", f"{row}, line string, reason string"))
+
+
+def read_split_tables(spark: SparkSession, out: str) -> DataFrame:
+    purchases, ads, bad = (table.read() for table in split_tables(spark, out))
+    kinds = [purchases.withColumnRenamed("purchase_time", "event_time").withColumn("kind", F.lit("purchase")),
+             ads.withColumnRenamed("ad_time", "event_time").withColumn("kind", F.lit("ad")), bad.withColumn("kind", F.lit("bad"))]
+    rows = kinds[0].unionByName(kinds[1], allowMissingColumns=True).unionByName(kinds[2], allowMissingColumns=True)
+    return rows.select(*SPLIT_COLUMNS)
 
 
 def decoded_print_job(feed_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
@@ -76,13 +74,18 @@ def decoded_print_job(feed_stream: DataFrame, out: str, checkpoint: str, trigger
     """
     events = decode.valid_events(feed_stream).select(
         "offset", "arrived_at", "user_id", "gem_pack_id", "price", "is_purchase", "event_time")
+    printed = BatchTable(feed_stream.sparkSession, out, "offset bigint, arrived_at timestamp, user_id bigint, gem_pack_id bigint, "
+                                                        "price double, is_purchase boolean, event_time timestamp")
 
     def show_and_keep(batch: DataFrame, batch_id: int) -> None:
         batch.foreach(show)
-        write_batch(batch, out, batch_id)
+        printed.write(batch, batch_id)
 
     run_until_done(events.writeStream.foreachBatch(each_batch(show_and_keep)), checkpoint, trigger)
-    return read_batches(feed_stream.sparkSession, out).drop(BATCH_ID)
+    return printed.read().drop(PART)
+
+
+OFFSETS_PER_RANGE = 1_000_000
 
 
 def landing_job(feed_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> DataFrame:
@@ -90,30 +93,74 @@ def landing_job(feed_stream: DataFrame, out: str, checkpoint: str, trigger: dict
 
     Each micro-batch is merged into the table by offset, however late its
     rows are: those with an offset that an earlier batch landed are left out.
-    Files are sorted by offset, so only the ranges that a batch touches are read.
-    Lines without an offset, as text feeds have them, are all kept.
+    Rows are stored by range of offsets, and only the ranges that a batch
+    touches are read.  Lines without an offset, as text feeds have them, are
+    all kept.
     """
-    spark = feed_stream.sparkSession
+    landed = BatchTable(feed_stream.sparkSession, out, "offset bigint, producer string, arrived_at timestamp, line string, offsets bigint",
+                        ["offsets"])
+    ranged = feed_stream.withColumn("offsets", F.floor(F.col("offset") / OFFSETS_PER_RANGE))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        landed.tidy(batch_id)
         rows = batch.where("offset is not null").dropDuplicates(["offset"])
-        bounds = batch.agg(F.min("offset").alias("low"), F.max("offset").alias("high")).first()
-        if bounds["low"] is not None:
-            landed = _history(spark, out, batch_id, batch).where(F.col("offset").between(bounds["low"], bounds["high"]))
-            rows = rows.join(landed.select("offset"), "offset", "left_anti").select(*batch.columns)
-        rows = rows.unionByName(batch.where("offset is null"))
-        write_batch(rows.sortWithinPartitions("offset"), out, batch_id)
+        # One number per million offsets; as literals they prune the folders that are read.
+        ranges = [row.offsets for row in batch.where("offset is not null").select("offsets").distinct().collect()]
+        known = landed.read(before=batch_id).where(F.col("offsets").isin(ranges)).select("offset")
+        rows = rows.join(known, "offset", "left_anti").select(*batch.columns).unionByName(batch.where("offset is null"))
+        landed.write(rows.hint("rebalance", "offsets"), batch_id)
 
-    run_until_done(feed_stream.writeStream.foreachBatch(each_batch(merge)), checkpoint, trigger)
-    return read_batches(spark, out).drop(BATCH_ID)
+    run_until_done(ranged.writeStream.foreachBatch(each_batch(merge)), checkpoint, trigger)
+    return landed.read().drop(PART, "offsets")
 
 
 # --- aggregation mode ---------------------------------------------------------------------------
 
 RESULT_COLUMNS = ["window_start", "window_end", "gem_pack_id", "revenue", "max_event_time",
                   "max_process_time", "event_time_latency", "processing_time_latency"]
-PARTIAL_SCHEMA = ("window_start timestamp, window_end timestamp, gem_pack_id bigint, revenue double, "
-                  "purchases bigint, max_event_time timestamp, max_process_time timestamp")
+AGGREGATE_SCHEMA = ("window_start timestamp, window_end timestamp, gem_pack_id bigint, revenue double, "
+                    "purchases bigint, max_event_time timestamp, max_process_time timestamp")
+GROUP = ["window_start", "window_end", "gem_pack_id"]
+
+
+def merged_revenue_table(partials: DataFrame) -> DataFrame:
+    """One row per window and pack from partial sums: sums add, maxima take the maximum."""
+    return partials.groupBy(*GROUP).agg(
+        F.sum("revenue").alias("revenue"), F.sum("purchases").alias("purchases"),
+        F.max("max_event_time").alias("max_event_time"), F.max("max_process_time").alias("max_process_time"))
+
+
+DAY = 86_400_000_000
+NOTHING_READ = -2**62  # the watermark before the first row, in microseconds
+
+
+def _day(time: str) -> Column:
+    return F.floor(F.unix_micros(time) / DAY).cast("int")
+
+
+def partial_sums(spark: SparkSession, out: str) -> BatchTable:
+    """Partial sums per micro-batch, window and pack, stored by day of the window."""
+    return BatchTable(spark, f"{out}/partials", f"{AGGREGATE_SCHEMA}, day int", ["day"],
+                      merge=lambda rows: merged_revenue_table(rows).withColumn("day", _day("window_start")))
+
+
+def _as_json(results: DataFrame) -> DataFrame:
+    results = windows.with_latency(results)
+    return results.select(windows.result_json(results).alias("value"))
+
+
+def json_results(spark: SparkSession, out: str) -> BatchTable:
+    """The JSON results that a revenue job writes, one object per line."""
+    return BatchTable(spark, f"{out}/json", "value string", text=True)
+
+
+def current_json_results(spark: SparkSession, out: str) -> DataFrame:
+    """The latest JSON result of every window and pack (``value``).
+
+    A window that got late rows after its result was written has an older one as well.
+    """
+    parsed = F.from_json("value", "gemPackID bigint, end double")
+    return json_results(spark, out).read().groupBy(parsed.alias("key")).agg(F.max_by("value", PART).alias("value")).select("value")
 
 
 def _stream_window_aggregate(purchases: DataFrame, size: str, time_col: str) -> DataFrame:
@@ -128,17 +175,42 @@ def _stream_window_aggregate(purchases: DataFrame, size: str, time_col: str) ->
              "max_process_time")
 
 
-def revenue_query(feed_stream: DataFrame, out: str, size: str = "4 seconds", time_col: str = "process_time"):
-    """Writes each micro-batch's partial sums to ``out/partials``, as a ready ``DataStreamWriter``.
+def _write_open_windows(sums: BatchTable, results: BatchTable, still_open: Callable[[int], DataFrame]) -> None:
+    """Write results for the windows that the end of the input left open, given the watermark.
 
-    A partial carries the moment it was written (``written_at``), from which a
-    live deployment measures staleness.
+    They get the number of the next micro-batch, which replaces them if the
+    job is resumed with more input.
     """
+    last = sums.parts()[-1:]
+    if last and all(part.last <= last[0].last for part in results.parts()):
+        results.write(_as_json(still_open(last[0].mark)), last[0].last + 1)
+
+
+def revenue_query(feed_stream: DataFrame, out: str, size: str = "4 seconds", time_col: str = "process_time"):
+    """The query of :func:`revenue_job` as a ready ``DataStreamWriter``."""
+    spark = feed_stream.sparkSession
     purchases = decode.purchases_from_events(decode.valid_events(feed_stream))
+    partials, results = partial_sums(spark, out), json_results(spark, out)
+    # A clock that runs ahead must not close windows, so an event counts no later than its arrival.
+    reached = F.least(F.col("max_event_time"), F.col("max_process_time")) if time_col == "purchase_time" else F.col("max_process_time")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial = windows.window_aggregates(batch, time_col, size).drop("null_prices")
-        write_batch(partial.withColumn("written_at", F.current_timestamp()), f"{out}/partials", batch_id)
+        partials.tidy(batch_id)
+        before = partials.mark(batch_id, NOTHING_READ)
+        sums = windows.window_aggregates(batch, time_col, size).drop("null_prices").withColumn("day", _day("window_start")).persist()
+        seen = sums.agg(F.max(F.unix_micros(reached)).alias("latest"), F.collect_set("day").alias("days")).first()
+        now = before if seen.latest is None else max(before, seen.latest)
+        # Due are the windows that closed since the last micro-batch, and closed ones that got late rows.
+        end, due = F.unix_micros("window_end"), sums
+        if partials.parts(batch_id):
+            earlier = partials.read(before=batch_id)
+            closing = earlier.where((F.col("day") >= (before - duration_micros(size)) // DAY) & (end > before))
+            revised = earlier.where(F.col("day").isin(seen.days) & (end <= before)).join(
+                sums.where(end <= before).select("window_start").distinct(), "window_start", "left_semi")
+            due = merged_revenue_table(sums.unionByName(closing.select(*sums.columns)).unionByName(revised.select(*sums.columns)))
+        results.write(_as_json(due.where(end <= now)), batch_id)
+        partials.write(sums.hint("rebalance", "day"), batch_id, now)
+        sums.unpersist()
 
     return purchases.writeStream.foreachBatch(write)
 
@@ -147,20 +219,75 @@ def revenue_job(feed_stream: DataFrame, out: str, checkpoint: str, size: str = "
                 time_col: str = "process_time", trigger: dict | None = None) -> DataFrame:
     """Aggregation mode: revenue per pack per tumbling window, written as five-key JSON results.
 
-    No state is held between micro-batches: each writes its partial sums, and
-    a window's result is the merge of its partials, so a row counts however
-    late it comes.  When the input is used up, the results are written to a
-    new folder ``out/json/run=<start>`` with one JSON object per window and
-    pack; after a resumed run, the folder with the highest number is current.
+    A window's result is written to ``out/json`` once, when the feed has
+    reached the window's end.  No row is lost for coming late: a window that
+    gets rows after that is written again, and :func:`current_json_results`
+    gives the latest result of each.  When the input is used up, the windows
+    still open are written too; if the job is resumed, they stay open.
 
+    Sums are kept as partial sums per micro-batch, so no state is held in memory.
     ``time_col`` is ``process_time`` (arrival, the default) or
     ``purchase_time`` (event time).  Returns the result per window and pack.
     """
-    run = time.time_ns()
-    merged = upsert_revenue_job(feed_stream, out, checkpoint, size, trigger, time_col)
-    results = windows.with_latency(merged)
-    results.select(windows.result_json(results).alias("value")).write.text(f"{out}/json/run={run}")
-    return results.select(*RESULT_COLUMNS)
+    spark = feed_stream.sparkSession
+    run_until_done(revenue_query(feed_stream, out, size, time_col), checkpoint, trigger)
+    partials = partial_sums(spark, out)
+    _write_open_windows(partials, json_results(spark, out), lambda mark: merged_revenue_table(
+        partials.read().where(F.unix_micros("window_end") > mark)))
+    return windows.with_latency(partials.merged()).select(*RESULT_COLUMNS)
+
+
+def watermarked_revenue_job(feed_stream: DataFrame, out: str, checkpoint: str, size: str = "4 seconds", delay: str = "0 seconds",
+                            trigger: dict | None = None, input_ended: bool = False) -> DataFrame:
+    """Revenue per pack and arrival window in bounded state, with a report of what came too late.
+
+    The watermark is the latest arrival read so far, less ``delay``.  It is
+    stored with the sums of the windows still open, which each micro-batch
+    reads, updates and writes anew; nothing older is ever read.  Once the
+    watermark has passed a window's end, the window's one result is
+    written, to ``out/results`` and as JSON to ``out/json``, and its sums
+    are released.  Purchases that come later are summed up in
+    ``out/dropped``, so results and dropped rows add up to the feed.
+
+    ``input_ended`` says that no more input will come, so that the last
+    windows are written as well.  If the job is resumed after all, they are
+    open again and their results are replaced.
+
+    Returns one row per ``kind`` (``result`` or ``dropped``), window and pack,
+    with windows still open among the results.
+    """
+    spark = feed_stream.sparkSession
+    table = lambda name: BatchTable(spark, f"{out}/{name}", AGGREGATE_SCHEMA)
+    open_sums, results, dropped, written = table("open"), table("results"), table("dropped"), json_results(spark, out)
+    end = F.unix_micros("window_end")
+
+    def state(before: int | None = None) -> DataFrame:
+        """The sums that the last micro-batch left open."""
+        return open_sums.read_parts(open_sums.parts(before)[-1:]).drop(PART)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for past in (results, dropped, written):
+            past.tidy(batch_id)
+        before = open_sums.mark(batch_id, NOTHING_READ)
+        latest = batch.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
+        now = before if latest is None else max(before, latest - duration_micros(delay))
+        sums = windows.window_aggregates(decode.typed_purchases(batch), "process_time", size).drop("null_prices").persist()
+        kept = merged_revenue_table(state(batch_id).unionByName(sums.where(end > before))).persist()
+        closed = kept.where(end <= now)
+        dropped.write(sums.where(end <= before), batch_id)
+        results.write(closed, batch_id)
+        written.write(_as_json(closed), batch_id)
+        open_sums.write(kept.where(end > now), batch_id, now)
+        kept.unpersist()
+        sums.unpersist()
+
+    run_until_done(feed_stream.writeStream.foreachBatch(write), checkpoint, trigger)
+    if input_ended:
+        _write_open_windows(open_sums, written, lambda mark: state())
+    late = dropped.read().groupBy(*GROUP).agg(F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"))
+    rows = results.read().drop(PART).unionByName(state()).withColumn("kind", F.lit("result")).unionByName(
+        late.withColumn("kind", F.lit("dropped")), allowMissingColumns=True)
+    return rows.select("kind", *GROUP, "purchases", "revenue")
 
 
 def closed_window_revenue_job(feed_stream: DataFrame, out: str, checkpoint: str, size: str = "4 seconds",
@@ -199,14 +326,17 @@ def upsert_revenue_job(feed_stream: DataFrame, out: str, checkpoint: str, size:
     is the merge of all partials on (window, pack): sums add, maxima take the
     maximum.  Late rows simply add a partial to an earlier window.
     """
-    run_until_done(revenue_query(feed_stream, out, size, time_col), checkpoint, trigger)
-    return merged_revenue_table(read_batches(feed_stream.sparkSession, f"{out}/partials", PARTIAL_SCHEMA))
+    spark = feed_stream.sparkSession
+    purchases = decode.purchases_from_events(decode.valid_events(feed_stream))
+    partials = partial_sums(spark, out)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        partials.tidy(batch_id)
+        sums = windows.window_aggregates(batch, time_col, size).drop("null_prices")
+        partials.write(sums.withColumn("day", _day("window_start")).hint("rebalance", "day"), batch_id)
 
-def merged_revenue_table(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("window_start", "window_end", "gem_pack_id").agg(
-        F.sum("revenue").alias("revenue"), F.sum("purchases").alias("purchases"),
-        F.max("max_event_time").alias("max_event_time"), F.max("max_process_time").alias("max_process_time"))
+    run_until_done(purchases.writeStream.foreachBatch(write), checkpoint, trigger)
+    return partials.merged().drop("day")
 
 
 def text_revenue_job(lines: DataFrame, out: str, checkpoint: str, size: str = "4 seconds",
@@ -253,56 +383,57 @@ def register_stream_views(feed_stream: DataFrame, print_schemas: bool = True,
     return purchases, ads
 
 
-def all_time_join_changelog_job(feed_stream: DataFrame, out: str, checkpoint: str,
-                                trigger: dict | None = None, print_schemas: bool = True) -> DataFrame:
+KEY_BUCKETS = 64
+CHANGES_SCHEMA = ("op string, user_id bigint, gem_pack_id bigint, purchase_time timestamp, purchase_process_time timestamp, "
+                  "ad_time timestamp, ad_process_time timestamp")
+
+
+def all_time_join_changelog_job(feed_stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                                print_schemas: bool = True, show: Callable[[Row], None] | None = None) -> DataFrame:
     """Join mode as written: each purchase left-joined to every ad of its user and pack, over all time.
 
     A stream-stream outer join needs a time bound, which this join has not,
     so each micro-batch computes the change it causes against the history of
-    earlier batches (kept as tables under ``out``):
+    earlier batches:
 
     * ``+`` new purchases left-joined to all ads so far, this batch included;
     * ``+`` earlier purchases joined to this batch's ads;
     * ``-`` the null-padded row of each earlier purchase whose first matching
       ad arrives in this batch.
 
-    History and changes are written per batch id and history is read only
-    for earlier ids, so a replayed batch produces the same change again.
+    History is stored in ``KEY_BUCKETS`` buckets of the join keys, and a batch
+    reads only the buckets of its own keys.  It is read for earlier batches
+    only, so a replayed batch produces the same change again.  ``show``, for
+    example ``print``, runs once per change, in the task that holds it.
     Returns the change rows (``op`` is ``+`` or ``-``).
     """
     spark = feed_stream.sparkSession
     register_stream_views(feed_stream, print_schemas)
-    split = decode.split_feed(feed_stream).where(F.col("kind") != "bad")
+    events = decode.valid_events(feed_stream).select(
+        "is_purchase", *JOIN_KEYS, "event_time", "arrived_at", F.pmod(F.hash(*JOIN_KEYS), F.lit(KEY_BUCKETS)).alias("bucket"))
+    history = BatchTable(spark, f"{out}/events", "is_purchase boolean, user_id bigint, gem_pack_id bigint, event_time timestamp, "
+                                                 "arrived_at timestamp, bucket int", ["bucket"])
+    changes = BatchTable(spark, f"{out}/changes", CHANGES_SCHEMA)
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        named = lambda kind: [*JOIN_KEYS, F.col("event_time").alias(f"{kind}_time"), F.col("arrived_at").alias(f"{kind}_process_time")]
+        return rows.where("is_purchase").select(*named("purchase")), rows.where("not is_purchase").select(*named("ad"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new_p = batch.where(F.col("kind") == "purchase").select(
-            "user_id", "gem_pack_id", F.col("event_time").alias("purchase_time"),
-            F.col("arrived_at").alias("purchase_process_time"))
-        new_a = batch.where(F.col("kind") == "ad").select(
-            "user_id", "gem_pack_id", F.col("event_time").alias("ad_time"),
-            F.col("arrived_at").alias("ad_process_time"))
-        old_p = _history(spark, f"{out}/purchases", batch_id, new_p)
-        old_a = _history(spark, f"{out}/ads", batch_id, new_a)
-        changes = changelog_step(old_p, old_a, new_p, new_a)
-        write_batch(new_p, f"{out}/purchases", batch_id)
-        write_batch(new_a, f"{out}/ads", batch_id)
-        write_batch(changes, f"{out}/changes", batch_id)
-
-    run_until_done(split.writeStream.foreachBatch(each_batch(write)), checkpoint, trigger)
-    return read_batches(spark, f"{out}/changes")
-
-
-def _history(spark, table: str, batch_id: int, like: DataFrame) -> DataFrame:
-    import os
-    local = table.removeprefix("file:")
-    if "://" not in table and not os.path.isdir(local):
-        return spark.createDataFrame([], like.schema)
-    try:
-        return read_batches(spark, table, before=batch_id).select(*like.columns)
-    except Exception as exc:
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], like.schema)
-        raise
+        history.tidy(batch_id)
+        changes.tidy(batch_id)
+        buckets = [row.bucket for row in batch.select("bucket").distinct().collect()]  # KEY_BUCKETS at most
+        earlier = history.read(before=batch_id).where(F.col("bucket").isin(buckets))
+        step = changelog_step(*sides(earlier), *sides(batch))
+        if show is not None:
+            step = step.persist()
+            step.foreach(show)
+        changes.write(step, batch_id)
+        history.write(batch.hint("rebalance", "bucket"), batch_id)
+        step.unpersist()
+
+    run_until_done(events.writeStream.foreachBatch(each_batch(write)), checkpoint, trigger)
+    return changes.read().drop(PART)
 
 
 def changelog_step(old_p: DataFrame, old_a: DataFrame, new_p: DataFrame, new_a: DataFrame) -> DataFrame:
@@ -333,41 +464,53 @@ def fold_changelog(changes: DataFrame) -> DataFrame:
 WINDOW_ROWS_SCHEMA = ("window_start timestamp, is_purchase boolean, user_id bigint, gem_pack_id bigint, "
                       "event_time timestamp, arrived_at timestamp, hour int")
 WINDOW_JOIN_SCHEMA = ("window_start timestamp, user_id bigint, gem_pack_id bigint, purchase_time timestamp, "
-                      "purchase_process_time timestamp, ad_time timestamp, ad_process_time timestamp, hour int")
+                      "purchase_process_time timestamp, ad_time timestamp, ad_process_time timestamp")
+
+
+def _latest_windows(joined: DataFrame) -> DataFrame:
+    """The rows of each window that were written last."""
+    last = joined.groupBy("window_start").agg(F.max(PART).alias(PART))
+    return joined.join(last, ["window_start", PART], "left_semi")
+
+
+def joined_windows(spark: SparkSession, out: str) -> BatchTable:
+    """The joined rows that :func:`window_join_job` writes, with older versions of its windows."""
+    return BatchTable(spark, f"{out}/joined", WINDOW_JOIN_SCHEMA, merge=_latest_windows)
 
 
 def window_join_job(feed_stream: DataFrame, out: str, checkpoint: str, size: str = "4 seconds",
                     trigger: dict | None = None) -> DataFrame:
     """Join mode as intended: purchases left-joined to ads of the same user, pack and arrival window.
 
-    Each micro-batch stores its typed rows by the hour of their window, and
-    joins anew the hours that it touches.  A row therefore meets its window
+    Each micro-batch joins the windows that it touches, and writes no others.
+    Typed rows are kept by the hour of their window, so a row meets its window
     however late it comes, and hours that get no more rows are never read
-    again.  Both tables are kept per batch id under ``out``; for each hour the
-    join written last counts.  Arrival time is declared as the event time of
-    both sides, so that progress reports show how far the feed has come.
+    again.  Of each window, the join written last counts.  Arrival time is
+    declared as the event time of both sides, so that progress reports show
+    how far the feed has come.
     """
     spark = feed_stream.sparkSession
     events = decode.valid_events(feed_stream).withWatermark("arrived_at", size)
     rows = windows.tumble(events, "arrived_at", size).select(
         "window_start", "is_purchase", "user_id", "gem_pack_id", "event_time", "arrived_at",
         F.floor(F.unix_seconds("window_start") / 3600).cast("int").alias("hour"))
+    history, joined = BatchTable(spark, f"{out}/rows", WINDOW_ROWS_SCHEMA, ["hour"]), joined_windows(spark, out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.hint("rebalance", "hour"), f"{out}/rows", batch_id, partition_by="hour")
+        history.tidy(batch_id)
+        joined.tidy(batch_id)
         # One number per hour of arrivals: few, and as literals they prune the folders that are read.
         hours = [row.hour for row in batch.select("hour").distinct().collect()]
-        touched = read_batches(spark, f"{out}/rows", WINDOW_ROWS_SCHEMA, before=batch_id + 1).where(
-            F.col("hour").isin(hours))
-        keys = ["hour", "window_start", *JOIN_KEYS]
+        earlier = history.read(before=batch_id).where(F.col("hour").isin(hours)).join(
+            batch.select("window_start").distinct(), "window_start", "left_semi")
+        touched = batch.unionByName(earlier.select(*batch.columns))
+        keys = ["window_start", *JOIN_KEYS]
         purchases = touched.where("is_purchase").select(
             *keys, F.col("event_time").alias("purchase_time"), F.col("arrived_at").alias("purchase_process_time"))
         ads = touched.where("not is_purchase").select(
             *keys, F.col("event_time").alias("ad_time"), F.col("arrived_at").alias("ad_process_time"))
-        joined = left_join_exact(purchases, ads, keys)
-        write_batch(joined.hint("rebalance", "hour"), f"{out}/joined", batch_id, partition_by="hour")
+        joined.write(left_join_exact(purchases, ads, keys), batch_id)
+        history.write(batch.hint("rebalance", "hour"), batch_id)
 
     run_until_done(rows.writeStream.foreachBatch(each_batch(write)), checkpoint, trigger)
-    joined = read_batches(spark, f"{out}/joined", WINDOW_JOIN_SCHEMA)
-    last = joined.groupBy("hour").agg(F.max(BATCH_ID).alias(BATCH_ID))
-    return joined.join(last, ["hour", BATCH_ID], "left_semi").select("window_start", *JOIN_COLUMNS)
+    return joined.merged().select("window_start", *JOIN_COLUMNS)

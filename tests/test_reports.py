@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import bisect
+import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from gemfeed.operators import decode, reports, windows
 from gemfeed.operators import user_functions as uf
 from gemfeed.plans import feed as feed_jobs
+from gemfeed.plans import joins as join_jobs
 from gemfeed.plans import revenue as revenue_jobs
-from gemfeed.plans import user_code
+from gemfeed.plans import typed_reports, user_code
 from gemfeed.sources.tables import read_feed_lines
 from helpers import UTC, close_rows, feed_frame, rows_of
 
@@ -153,3 +156,44 @@ def test_head_larger_than_the_feed_holds_every_event(spark, odd):
     assert sorted(r.seq for r in reports.feed_head(events, total + 5).collect()) == list(range(1, total + 1))
 
 
+
+
+def test_cutoff_finds_the_nth_smallest(spark, monkeypatch):
+    monkeypatch.setattr(reports, "SLICES", 7)
+    values = sorted([3, 3, 3, -5, 10**15, 77, 78, 79, 80, 81, 3, 1000] * 3)
+    table = spark.createDataFrame([(v,) for v in values], "v bigint")
+    for n in (1, 2, 3, 4, 14, 15, 16, 20, 33, 34, 36):
+        assert reports.cutoff(table, n) == values[n - 1], n
+    assert reports.cutoff(table, 100) == 10**15 and reports.cutoff(table.where("false"), 5) is None
+
+
+def test_window_function_reads_its_group_in_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    try:
+        rows = spark.range(1050).selectExpr("timestamp_seconds(id % 2) as process_time", "timestamp_seconds(id) as purchase_time",
+                                            "1L as gem_pack_id", "if(id = 7, null, 1.0D) as price")
+
+        def count_batches(batches):
+            sizes = [len(b) for b in batches]
+            yield pd.DataFrame([{"batches": len(sizes), "rows": sum(sizes)}])
+
+        counted = uf.apply_per_window_in_batches(rows, ["gem_pack_id"], "process_time", count_batches, "batches int, rows int").first()
+        assert counted.rows == 1050 and counted.batches > 5
+        got = uf.apply_per_window_in_batches(rows, ["gem_pack_id"], "process_time", uf.window_sum_in_batches, uf.WINDOW_SUM_SCHEMA).first()
+        assert got.revenue == 1049.0 and got.max_event_time.replace(tzinfo=dt.timezone.utc).timestamp() == 1049
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_reports_from_typed_tables_equal_those_from_the_feed(spark, sf0001):
+    """Control totals of every report against the same report decoded from raw lines."""
+    totals = {r.report: (r.rows, r.revenue) for r in typed_reports.typed_split_tables_read(spark, sf0001).collect()}
+    assert len(totals) == 23
+    for name in ("purchase_ad_join_all_time", "last_ad_before_purchase", "price_mismatches", "top_spenders", "pack_ad_reach_daily",
+                 "latency_percentiles_approx", "late_arrival_hourly", "unknown_pack_events", "pack_window_revenue_event_time"):
+        job = next(getattr(plans, name) for plans in (feed_jobs, join_jobs, revenue_jobs) if hasattr(plans, name))
+        result = job(spark, sf0001)
+        revenue = result.agg(F.sum("revenue")).first()[0] if "revenue" in result.columns else None
+        assert totals[name][0] == result.count() and totals[name][1] == (revenue if revenue is None else pytest.approx(revenue))
+    equal = [totals[n][1] for n in ("pack_revenue_totals", "pack_revenue_hourly", "user_pack_activity", "pack_window_revenue")]
+    assert equal == pytest.approx([equal[0]] * 4)
