@@ -10,8 +10,8 @@ consecutive documents, coded by a range asymmetric numeral system (rANS):
   lanes' states, so every block can be decoded on its own, and a checksum.
 
 Tokenizing is fastest where texts repeat words: a text is cut where white space
-follows another character, which never splits a token of a byte-level BPE
-vocabulary, and each distinct piece is encoded once per worker.
+follows another character, or punctuation a letter, which never splits a token
+of a byte-level BPE vocabulary, and each distinct piece is encoded once per worker.
 
 Null and empty texts hold just the end id.  Rows with equal ids follow each
 other in the order of their texts' hashes; a null id comes first.
@@ -20,9 +20,11 @@ other in the order of their texts' hashes; a null id comes first.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +45,7 @@ END_ID = 2
 CACHED_PIECES = 700_000
 LOW = np.uint64(1 << 32)
 WHITE = frozenset(b" \t\n\v\f\r")
+LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 WIDE = frozenset((0xC2, 0xE1, 0xE2, 0xE3))  # first bytes of all other white space characters
 
 
@@ -57,6 +60,10 @@ class PieceTokenizer:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        # Punctuation after a letter starts a new piece, but not where a special token holds the two.
+        self.mark = np.isin(np.arange(256), list(string.punctuation.encode()))
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            self.mark[[b for a, b in pairwise(token.content.encode()) if LETTER[a]]] = False
         self.clear()
 
     def clear(self) -> None:
@@ -89,14 +96,14 @@ class PieceTokenizer:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         space = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
         cut = np.zeros(len(data) + 1, dtype=bool)
-        cut[1:-1] = space[1:] & ~space[:-1]
+        cut[1:-1] = space[1:] & ~space[:-1] | self.mark[data[1:]] & LETTER[data[:-1]]
         wide = np.isin(data, list(WIDE))
         for back in (2, 3):
             cut[back:-1] &= ~(wide[:-back] & (data[back - 1:-1] >= 0x80))
         cut[bounds] = True
         at = np.flatnonzero(cut)
         pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)]).dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > CACHED_PIECES:
             self.clear()
         new = [p for p in distinct if p not in self.known]

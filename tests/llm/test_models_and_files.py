@@ -75,7 +75,7 @@ def test_token_files_give_back_every_id(spark, monkeypatch):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     monkeypatch.setattr(token_files, "FILE_IDS", 3000)
-    rows = made_up()
+    rows = [*made_up(), (5000, "word.word 'it's' a<|endoftext|>b, x|y endoftext|> é. 1,2"), (5001, "end.<|endoftext|>")]
     index = token_files.write_tokens(frame(spark, rows), new_work_dir(spark, "test"), path)
     got = {r.doc_id: r for r in token_files.read_tokens(index).collect()}
     at = 0
