@@ -114,7 +114,7 @@ def pack_documents(docs: DataFrame, bin_words: int = BIN_WORDS, id_column: str =
     pieces = rows.where("length > 0").withColumn(
         "first_word", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(bin_words).cast("long")))).select(
         "doc_id", "source", "cluster", "first_word", F.least(F.col("length") - F.col("first_word"), F.lit(bin_words)).alias("length"),
-        F.pmod(F.xxhash64("doc_id", "first_word"), F.lit(shards)).alias("shard"))
+        F.pmod(F.xxhash64(F.coalesce("doc_id", "cluster"), "first_word"), F.lit(shards)).alias("shard"))
     packed = pieces.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard").mapInArrow(_pack_shards(bin_words), PACKED)
     nowhere = F.lit(None).cast("long")
     return packed.unionAll(rows.where("length = 0").select(

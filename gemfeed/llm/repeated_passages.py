@@ -17,8 +17,9 @@ every window:
 
 Symbols and windows travel in packed buckets of about ``BUCKET_BYTES`` of text
 each.  A task first settles what its own documents share, and sends one entry
-per symbol or window, so a passage found in a third of all documents does not
-fill a bucket.  Answers travel back in packets for buckets of documents.
+per symbol or window.  What is settled goes straight to the buckets of its
+documents, as answers do, so a passage found in a third of all documents does
+not fill a bucket.
 
 Null and empty texts have no words.  A null id counts as the largest one.  Rows
 with equal ids do not remove each other's words.
@@ -30,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,7 +163,7 @@ def _send_symbols(buckets: int):
             name, row = name[once], row[once]
             low, high = _group(name, ids[row])
             here = low != high
-            yield from _pack(buckets, True, ids, texts, row[here], name[here], codes=short_names(name[here]))
+            yield from _reply(buckets, ids[row[here]], texts[row[here]], short_names(name[here]))
             # A symbol known to be shared goes out once; others once per row, as each waits for the answer.
             one = ~here | np.append(True, name[1:] != name[:-1])
             yield from _pack(buckets, False, ids, texts, row[one], name[one], codes=short_names(name[one]), checks=here[one].astype(np.uint8))
@@ -196,10 +198,7 @@ def _answer(whole: bool, buckets: int):
                     ids, texts = (np.repeat(_unpack(part, x, np.int64), counts) for x in ("ids", "texts"))
                     if not len(ids):
                         continue
-                    if whole:
-                        value = _unpack(part, "places", np.uint32)
-                    else:
-                        value = _unpack(part, "codes", np.uint32)
+                    value = _unpack(part, "places" if whole and not settled else "codes", np.uint32)
                     if not settled:
                         if whole:
                             hit = _repeats(_unpack(part, "codes", np.uint64), _unpack(part, "checks", np.uint32), ids)
@@ -268,7 +267,7 @@ def _send_windows(buckets: int):
                 continue
             code, check, row, place = map(np.concatenate, (codes, checks, rows, places))
             here = _repeats(code, check, ids[row])
-            yield from _pack(buckets, True, ids, texts, row[here], code[here], places=place[here])
+            yield from _reply(buckets, ids[row[here]], texts[row[here]], place[here])
             row, code, check, place = row[~here], code[~here], check[~here], place[~here]
             yield from _pack(buckets, False, ids, texts, row, code, codes=code, checks=check, places=place)
     return send
@@ -283,7 +282,7 @@ def _exchange(rows: DataFrame, send, whole: bool, buckets: int) -> DataFrame:
     return dealt(answers).mapInArrow(_gather, REPLY)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], keep_untouched: bool) -> Iterator[pa.RecordBatch]:
     """Drop the words under the found windows; other columns pass through."""
     for batch in batches:
         for part in slices(batch, "text"):
@@ -301,20 +300,26 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for a, b in zip(left, left[1:]):
                 texts.append(b" ".join([data[x:y] for x, y in zip(starts[a:b], ends[a:b])]))
             n_words = np.diff(words.offsets)
+            removed = n_words - np.diff(left)
+            kept_text = pa.array(texts, pa.binary()).cast(pa.string())
+            if keep_untouched:
+                kept_text = pc.if_else(pa.array(removed == 0), part.column("text").cast(pa.string()), kept_text)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("others"), pa.array(n_words, pa.int64()),
-                 pa.array(n_words - np.diff(left), pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
+                [part.column("doc_id"), part.column("others"), pa.array(n_words, pa.int64()), pa.array(removed, pa.int64()), kept_text],
                 ["doc_id", "others", "n_words", "n_removed", "kept_text"])
 
 
-def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                           keep_untouched: bool = False) -> DataFrame:
     """Per row: number of words, words removed, and the kept words joined by single spaces.
 
     Windows are judged on the input, so which words go does not depend on
-    what else is removed.  ``others`` holds the input's other columns.
+    what else is removed.  ``others`` holds the input's other columns.  With
+    ``keep_untouched``, a text that loses no word comes back as it was, white
+    space and null included.
     """
     others = [docs[c] for c in docs.columns if c not in (id_column, text_column)] or [F.lit(None).cast("int").alias("none")]
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
                        F.struct(*others).alias("others"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
@@ -324,7 +329,7 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     repeats = _exchange(rows.join(shared, ["id", "text_code"], "left"), _send_windows, True, buckets)
     joined = rows.join(repeats, ["id", "text_code"], "left").select("doc_id", "others", "text", "found")
     schema = f"doc_id bigint, others {docs.schema['others'].dataType.simpleString()}, n_words bigint, n_removed bigint, kept_text string"
-    return joined.mapInArrow(_cut, schema)
+    return joined.mapInArrow(lambda batches: _cut(batches, keep_untouched), schema)
 
 
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
+from collections import Counter
+
+import pyarrow as pa
 
 from gemfeed.llm import near_duplicates, repeated_passages
-from texts import frame, made_up
+from texts import frame, made_up, sentence
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -71,3 +75,16 @@ def test_empty_tables(spark):
     none = frame(spark, made_up()).limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
     assert repeated_passages.drop_repeated_passages(none).count() == 0
+
+
+def test_a_passage_in_half_of_all_documents_fills_no_bucket():
+    draw = random.Random(6)
+    passage = sentence(draw, 400)
+    texts = [" ".join(sentence(draw, 50) + passage * (n % 2)) for n in range(2000)]
+    rows = pa.RecordBatch.from_pydict({"id": list(range(2000)), "text_code": list(range(2000)), "text": texts,
+                                       "found": pa.nulls(2000, pa.binary())})
+    for send in (repeated_passages._send_symbols, repeated_passages._send_windows):
+        sizes = Counter()
+        for packet in send(8)(iter([rows])):
+            sizes[packet["bucket"][0].as_py()] += packet.nbytes
+        assert len(sizes) == 8 and max(sizes.values()) < 1.5 * min(sizes.values()), send

@@ -123,3 +123,15 @@ def test_missing_and_repeated_ids_do_not_share_a_fate(spark, tmp_dir):
     assert left.columns == leaky.columns
     assert sorted((str(r.doc_id), str(r.text)) for r in left.collect()) == sorted(
         [("None", clean), ("3", copied), ("5", other), ("5", item), ("6", "None"), ("6", "None")])
+
+
+def test_pipeline_stages_leave_other_columns_alone(spark, tmp_dir):
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
+    import corpus_pipeline
+    spark.createDataFrame([(1, "a b c d e f g h")], "item_id bigint, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    names = ["whole_text", "unique_row_key", "row_key", "others", "kept_text", "row"]
+    docs = frame(spark, [(1, "two  words"), (2, None), (3, " ")]).drop("kept").selectExpr("*", *[f"'own {n}' as {n}" for n in names])
+    for stage in (corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.drop_repeats, corpus_pipeline.drop_benchmark_leaks):
+        left = stage(spark, docs, tmp_dir)
+        assert left.columns == docs.columns
+        assert sorted(map(str, left.drop("n_chars").collect())) == sorted(map(str, docs.drop("n_chars").collect()))
