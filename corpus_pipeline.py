@@ -18,17 +18,16 @@ from gemfeed.llm import benchmark_leaks, near_duplicates, packing, quality_neigh
 from gemfeed.session import new_work_dir
 
 
-KEY = "unique_row_key"
-
-
-def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a unique ``KEY`` per row, stored so that every later reading finds the same keys.
+def _keyed(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a unique key per row, stored so that every later reading finds the same keys, and its column.
 
     Ids can't tell rows apart where they are missing or repeated.
     """
-    path = f"{new_work_dir(spark, 'keyed')}/documents"
-    docs.withColumn(KEY, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    path, key = f"{new_work_dir(spark, 'keyed')}/documents", "row_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), key
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,25 +38,24 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
-    docs = _keyed(spark, docs)
-    kept = near_duplicates.near_duplicates(docs, key_column=KEY).where("kept")
-    return docs.join(kept.select(F.col("row").alias(KEY)), KEY, "left_semi").drop(KEY)
+    docs, key = _keyed(spark, docs)
+    kept = near_duplicates.near_duplicates(docs, key_column=key).where("kept")
+    return docs.join(kept.select(F.col("row").alias(key)), key, "left_semi").drop(key)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; a document without any word left goes."""
-    cut = repeated_passages.drop_repeated_passages(docs.withColumn("whole_text", F.col("text")))
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("others.whole_text"))
-    values = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
+    cut = repeated_passages.drop_repeated_passages(docs, keep_untouched=True)
+    values = {"doc_id": F.col("doc_id"), "text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     kept = cut.where("n_removed = 0 or n_removed < n_words")
     return kept.select(*[values.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    docs = _keyed(spark, docs)
-    leaks = benchmark_leaks.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column=KEY)
-    return docs.join(leaks.select(F.col("doc_id").alias(KEY)), KEY, "left_anti").drop(KEY)
+    docs, key = _keyed(spark, docs)
+    leaks = benchmark_leaks.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), id_column=key)
+    return docs.join(leaks.select(F.col("doc_id").alias(key)), key, "left_anti").drop(key)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
