@@ -1,26 +1,31 @@
 """Toxicity scores from the nearest labelled examples, with those examples as evidence.
 
-Labelled documents become TF-IDF vectors over the words that set toxic
-documents apart: words found in more toxic examples than chance explains,
-after correction for the number of words tested.  A block-max inverted index holds the vectors: postings
-lie in blocks, and each block knows its largest weight per word.  A search
-visits blocks from the highest possible cosine down and stops when no block
-left can reach the current nearest examples, so the result is the exact top.
-
-The neighbours vote with their cosine as weight, and each example counts for
-the labelled rows it stands for.  Documents that share no word with the index
-score the share of toxic rows among labelled documents of the same kind.
-
-The index is broadcast.  It holds at most ``2 * SAMPLE_PER_CLASS`` examples and
-``MAX_WORDS`` words, whatever the size of the corpus.
-
-Null and empty texts score like texts without an indexed word.  Equal texts
-get equal scores; ties between examples go to the one indexed first.
+Labelled documents become TF-IDF vectors over all of their words.  The less
+chance explains that a word's examples are toxic, the more it weighs: ordinary
+prose with one insult lies near other documents with that insult, not near
+prose on the same subject.
+
+A block-max inverted index holds the vectors: postings lie in blocks, and each
+block knows its largest weight per word.  A search visits blocks from the
+highest possible cosine down and stops when no block left can reach the current
+nearest examples, so the result is the exact top.
+
+The neighbours vote with their inverse distance as weight, and each example
+counts for the labelled rows it stands for.  Documents that share no word with
+any example score the share of toxic rows among the labelled ones.
+
+The index is broadcast.  It is built from at most ``2 * SAMPLE_PER_CLASS``
+examples of at most ``EXAMPLE_CHARS`` characters each, whatever the size of the
+corpus.  Scored texts may have any length.
+
+Null and empty texts score like texts that share no word.  Equal texts get
+equal scores; ties between examples go to the one indexed first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +34,8 @@ from pyspark.sql import functions as F
 
 from gemfeed.llm.words import slices, split_words, spread_labels, window_codes
 
-SAMPLE_PER_CLASS = 4096
-MAX_WORDS = 2000
+SAMPLE_PER_CLASS = 1024
+EXAMPLE_CHARS = 20_000
 ERROR = 0.05
 NEIGHBOURS = 25
 BLOCK = 64
@@ -44,98 +49,118 @@ def _excess(toxic: np.ndarray, both: np.ndarray, expected: float) -> np.ndarray:
     return np.where(share > expected, both * gap, 0)
 
 
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges ``starts[i] .. ends[i] - 1``, one range after the other."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class BlockMaxIndex:
     """Unit vectors with exact top-k cosine search."""
 
-    def __init__(self, vectors: list[dict[int, float]]) -> None:
-        """``vectors`` maps word numbers to weights, one entry per vector, each of length 1."""
-        self.size = len(vectors)
-        lists: dict[int, list[tuple[int, float]]] = {}
-        for i, vector in enumerate(vectors):
-            for word, weight in vector.items():
-                lists.setdefault(word, []).append((i, weight))
-        self.postings = {}
-        for word, pairs in lists.items():
-            at, weights = np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs])
-            blocks, cuts = np.unique(at // BLOCK, return_index=True)
-            self.postings[word] = at, weights, blocks, np.append(cuts, len(at)), np.maximum.reduceat(weights, cuts)
-
-    def nearest(self, query: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, owner: np.ndarray, word: np.ndarray, weight: np.ndarray) -> None:
+        """One entry per vector and word that it holds, with word numbers and vectors counted from 0."""
+        order = np.lexsort((owner, word))
+        self.owner, self.weight = owner[order], weight[order]
+        word, block = word[order], self.owner // BLOCK
+        new = np.ones(len(order), bool)
+        new[1:] = (word[1:] != word[:-1]) | (block[1:] != block[:-1])
+        first = np.flatnonzero(new)
+        # A piece holds the postings of one word in one block.
+        self.pieces = np.append(first, len(order))
+        self.block = block[first]
+        self.highest = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
+        self.words = np.searchsorted(word[first], np.arange(word.max() + 2 if len(word) else 1))
+        self.size = int(owner.max()) + 1 if len(owner) else 0
+
+    def nearest(self, word: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest vectors with a cosine above 0, the nearest first."""
-        bounds = np.zeros(self.size // BLOCK + 1)
-        terms = [(self.postings[word], weight) for word, weight in query.items() if word in self.postings]
-        for (_, _, blocks, _, highest), weight in terms:
-            bounds[blocks] += weight * highest
+        piece = _ranges(self.words[word], self.words[word + 1])
+        factor = np.repeat(weight, self.words[word + 1] - self.words[word])
+        block = self.block[piece]
+        bounds = np.bincount(block, factor * self.highest[piece], self.size // BLOCK + 1)
+        order = np.argsort(-bounds, kind="stable")
+        order = order[bounds[order] > 0]
         found, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(scores) == k and bounds[block] <= scores[-1]:
-                break
-            dots = np.zeros(BLOCK)
-            for (at, weights, blocks, cuts, _), weight in terms:
-                j = np.searchsorted(blocks, block)
-                if j < len(blocks) and blocks[j] == block:
-                    part = slice(cuts[j], cuts[j + 1])
-                    dots[at[part] - block * BLOCK] += weight * weights[part]
-            some = np.flatnonzero(dots)
-            found, scores = np.append(found, some + block * BLOCK), np.append(scores, dots[some])
+        at, step = 0, 4
+        while at < len(order):
+            some = order[at:at + step]
+            if len(scores) == k:
+                some = some[bounds[some] >= scores[-1] - 1e-12]
+                if not len(some):
+                    break
+            visited = np.zeros(len(bounds), bool)
+            visited[some] = True
+            inside = visited[block]
+            starts, ends = self.pieces[piece[inside]], self.pieces[piece[inside] + 1]
+            posting = _ranges(starts, ends)
+            dots = np.bincount(self.owner[posting], np.repeat(factor[inside], ends - starts) * self.weight[posting])
+            least = scores[-1] if len(scores) == k else np.partition(dots, -k)[-k] if len(dots) > k else 0
+            hit = np.flatnonzero(dots >= max(least, 1e-12))
+            found, scores = np.append(found, hit), np.append(scores, dots[hit])
             best = np.lexsort((found, -scores))[:k]
             found, scores = found[best], scores[best]
+            at, step = at + step, 4 * step
         return found, scores
 
 
 class ToxicityModel:
-    """Selected words, their weights and the indexed examples."""
+    """Words of the examples, their weights and the indexed examples."""
 
     def __init__(self, ids: list[int], labels: np.ndarray, weights: np.ndarray, texts: list[np.ndarray]) -> None:
         """``texts`` holds the word codes of each example, repeats included."""
         toxic = labels == 1
         n = np.array([max(1, (~toxic).sum()), max(1, toxic.sum())])
         distinct = [np.unique(t) for t in texts]
-        codes, place = np.unique(np.concatenate([*distinct, np.zeros(0, np.uint64)]), return_inverse=True)
-        owner = np.repeat(toxic, [len(d) for d in distinct]) if distinct else np.zeros(0, bool)
-        seen = np.stack([np.bincount(place[owner == side], minlength=len(codes)) for side in (False, True)])
-        evidence = _excess(seen[1], seen.sum(axis=0), n[1] / n.sum())
-        chosen = np.flatnonzero(evidence >= np.log(max(1, len(codes)) / ERROR))
-        chosen = np.sort(chosen[np.argsort(-evidence[chosen], kind="stable")[:MAX_WORDS]])
-        self.words = codes[chosen]
-        self.idf = np.log((1 + n.sum()) / (1 + seen.sum(axis=0)[chosen])) + 1
-        vectors = [self.vector(t) for t in texts]
-        full = [i for i, v in enumerate(vectors) if v]
-        full.sort(key=lambda i: (sorted(vectors[i], key=lambda w: -vectors[i][w])[0], ids[i]))
-        self.index = BlockMaxIndex([vectors[i] for i in full])
+        self.words, place = np.unique(np.concatenate([*distinct, np.zeros(0, np.uint64)]), return_inverse=True)
+        side = np.repeat(toxic, [len(d) for d in distinct]) if distinct else np.zeros(0, bool)
+        seen = np.stack([np.bincount(place[side == value], minlength=len(self.words)) for value in (False, True)])
+        total = seen.sum(axis=0)
+        evidence = _excess(seen[1], total, n[1] / n.sum())
+        self.telling = evidence > np.log(max(1, len(self.words)) / ERROR)
+        self.unseen = float(np.log(1 + n.sum()) + 1)
+        self.idf = (np.log((1 + n.sum()) / (1 + total)) + 1) * (1 + evidence)
+        vectors = [self.vector(*np.unique(t, return_counts=True)) for t in texts]
+        # Examples with the same leading word share blocks, so that few blocks can hold near ones.
+        full = [i for i, (word, _) in enumerate(vectors) if len(word)]
+        full.sort(key=lambda i: (vectors[i][0][np.argmax(vectors[i][1] * np.sqrt(total[vectors[i][0]]))], ids[i]))
+        lengths = [len(vectors[i][0]) for i in full]
+        self.index = BlockMaxIndex(np.repeat(np.arange(len(full)), lengths),
+                                   np.concatenate([*(vectors[i][0] for i in full), np.zeros(0, np.int64)]),
+                                   np.concatenate([*(vectors[i][1] for i in full), np.zeros(0)]))
         self.ids = [ids[i] for i in full]
         self.labels, self.weights = labels[full].astype(float), weights[full].astype(float)
-        rest = np.ones(len(texts), bool)
-        rest[full] = False
-        self.prior = float((weights[rest] @ labels[rest] + 0.05) / (weights[rest].sum() + 1)) if len(texts) else 0.05
+        self.prior = float((weights @ labels + 0.05) / (weights.sum() + 1)) if len(texts) else 0.05
         self.memory: dict = {}
 
-    def vector(self, codes: np.ndarray) -> dict[int, float]:
-        """Unit TF-IDF vector over the selected words; empty if the text has none."""
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """Word number of each code, -1 for words that no example has."""
         if not len(self.words):
-            return {}
-        at = np.searchsorted(self.words, codes)
-        at[at == len(self.words)] = 0
-        at, counts = np.unique(at[self.words[at] == codes], return_counts=True)
-        weights = (1 + np.log(counts)) * self.idf[at]
-        return dict(zip(at.tolist(), (weights / max(np.linalg.norm(weights), 1e-12)).tolist()))
-
-    def score(self, codes: np.ndarray) -> tuple[float, int | None, float]:
+            return np.full(len(codes), -1)
+        at = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
+        return np.where(self.words[at] == codes, at, -1)
+
+    def vector(self, codes: np.ndarray, counts: np.ndarray, word: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Word numbers and weights of a text's unit TF-IDF vector, without the words that no example has."""
+        word = self.find(codes) if word is None else word
+        known = word >= 0
+        weight = (1 + np.log(counts)) * (np.where(known, self.idf[word], self.unseen) if len(self.idf) else self.unseen)
+        return word[known], weight[known] / max(np.linalg.norm(weight), 1e-12)
+
+    def score(self, codes: np.ndarray, counts: np.ndarray, word: np.ndarray | None = None) -> tuple[float, int | None, float]:
         """Score of one text, and id and cosine of its nearest example.
 
-        ``codes`` need only hold the text's selected words.
+        ``codes`` are the text's distinct words in ascending order, and
+        ``word`` their numbers, where known.
         """
-        vector = self.vector(codes)
-        if not vector:
-            return self.prior, None, 0.0
-        key = tuple(vector.items())
+        key = blake2b(codes.tobytes() + counts.tobytes(), digest_size=16).digest()
         if key not in self.memory:
             if len(self.memory) > 50_000:
                 self.memory.clear()
-            near, cosines = self.index.nearest(vector, NEIGHBOURS)
-            votes = cosines * self.weights[near]
+            near, cosines = self.index.nearest(*self.vector(codes, counts, word), NEIGHBOURS)
+            votes = cosines / (1.01 - np.minimum(cosines, 1)) * self.weights[near]
             score = (votes @ self.labels[near] + 0.1 * self.prior) / (votes.sum() + 0.1)
-            self.memory[key] = float(score), self.ids[near[0]], float(cosines[0])
+            self.memory[key] = (float(score), self.ids[near[0]], float(cosines[0])) if len(near) else (self.prior, None, 0.0)
         return self.memory[key]
 
 
@@ -154,12 +179,13 @@ def _unlike(texts: list[np.ndarray]) -> list[int]:
 
 def train(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None,
           per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Fit on at most ``per_class`` labelled documents of each class.
+    """Fit on at most ``per_class`` labelled documents of each class, without those over ``EXAMPLE_CHARS`` characters.
 
     ``labels`` holds ``doc_id`` and ``toxic``; ``learn_from`` may restrict the
     rows by a condition on ``doc_id``.
     """
-    rows = docs.select("doc_id", "text").join(F.broadcast(spread_labels(labels, "toxic", per_class, learn_from)), "doc_id")
+    rows = docs.select("doc_id", "text").join(F.broadcast(spread_labels(labels, "toxic", per_class, learn_from)), "doc_id").where(
+        F.coalesce(F.length("text"), F.lit(0)) <= EXAMPLE_CHARS)
 
     def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +207,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score of every row from its whole text.
 
     ``nearest_doc_id`` and ``nearest_cosine`` name the closest labelled
-    example; ``matched_words`` lists the text's words that decided.
+    example; ``matched_words`` lists the text's words that set toxic examples apart.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -190,11 +216,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = split_words(part.column("text"), fold_case=True, drop_punctuation=True)
-                at = np.flatnonzero(np.isin(words.codes, found.words))
-                cuts = np.searchsorted(at, words.offsets)
-                out = [found.score(words.codes[at[a:b]]) for a, b in zip(cuts, cuts[1:])]
-                spelled = [",".join(sorted({bytes(words.data[words.starts[i]:words.ends[i]]).decode().lower() for i in at[a:b]}))
-                           for a, b in zip(cuts, cuts[1:])]
+                codes, first, place = np.unique(words.codes, return_index=True, return_inverse=True)
+                number = found.find(codes)
+                telling = np.flatnonzero(number >= 0)
+                telling = telling[found.telling[number[telling]]]
+                spelling = {int(i): bytes(words.data[words.starts[first[i]]:words.ends[first[i]]]).decode().lower() for i in telling}
+                out, spelled = [], []
+                for a, b in zip(words.offsets, words.offsets[1:]):
+                    held, counts = np.unique(place[a:b], return_counts=True)
+                    out.append(found.score(codes[held], counts, number[held]))
+                    spelled.append(",".join(sorted(spelling[i] for i in np.intersect1d(held, telling, assume_unique=True).tolist())))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([x[0] for x in out], pa.float64()),
                      pa.array([x[1] for x in out], pa.int64()), pa.array([x[2] for x in out], pa.float64()), pa.array(spelled, pa.string())],

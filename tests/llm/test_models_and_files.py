@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import sys
+import zlib
 
 import numpy as np
 import pytest
@@ -46,13 +47,60 @@ def test_held_out_rows_are_told_apart(spark, train, score, name):
 
 def test_block_max_search_is_exact():
     draw = np.random.default_rng(7)
-    dense = np.where(draw.random((500, 30)) < 0.1, draw.random((500, 30)), 0)
+    dense = draw.random((500, 60)) * (draw.random((500, 60)) < 0.1)
     dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
-    index = toxicity.BlockMaxIndex([{int(k): v[k] for k in np.flatnonzero(v)} for v in dense])
+    owner, word = np.nonzero(dense)
+    index = toxicity.BlockMaxIndex(owner, word, dense[owner, word])
     for query in dense[:40]:
-        _, cosines = index.nearest({int(k): query[k] for k in np.flatnonzero(query)}, 10)
+        words = np.flatnonzero(query)
+        found, cosines = index.nearest(words, query[words], 10)
         best = np.sort(dense @ query)[::-1][:10]
-        assert np.allclose(cosines, best[best > 0])
+        assert np.allclose(cosines, best[best > 0]) and np.allclose((dense @ query)[found], cosines)
+
+
+def test_toxicity_is_the_vote_of_the_nearest_examples():
+    """Scores equal those from all cosines, and every text that shares a word with an example has a neighbour."""
+    draw = np.random.default_rng(8)
+    texts = [draw.zipf(1.3, draw.integers(1, 80)).astype(np.uint64) % np.uint64(900) for _ in range(400)]
+    labels = np.array([int(5 in t or 7 in t) for t in texts])
+    weights = np.where(labels == 1, 1.0, 3.0)
+    model = toxicity.ToxicityModel(list(range(400)), labels, weights, texts)
+    place = {example: i for i, example in enumerate(model.ids)}
+
+    def dense(text):
+        out = np.zeros(len(model.words))
+        word, weight = model.vector(*np.unique(text, return_counts=True))
+        out[word] = weight
+        return out
+
+    examples = np.stack([dense(texts[i]) for i in model.ids])
+    for text in [*texts[:60], *(draw.integers(0, 1500, 30).astype(np.uint64) for _ in range(60)), np.array([5000], np.uint64)]:
+        cosines = examples @ dense(text)
+        score, nearest, cosine = model.score(*np.unique(text, return_counts=True))
+        assert (nearest is not None) == bool(np.isin(text, model.words).any())
+        if nearest is None:
+            assert score == model.prior
+            continue
+        assert np.isclose(cosine, cosines.max()) and np.isclose(cosines[place[nearest]], cosine)
+        order = np.sort(cosines)[::-1]
+        if len(order) > toxicity.NEIGHBOURS and np.isclose(order[toxicity.NEIGHBOURS - 1], order[toxicity.NEIGHBOURS]):
+            continue  # a tie at the last place leaves the choice open
+        top = np.argsort(-cosines)[:toxicity.NEIGHBOURS]
+        top = top[cosines[top] > 0]
+        votes = cosines[top] / (1.01 - cosines[top]) * model.weights[top]
+        assert np.isclose(score, (votes @ model.labels[top] + 0.1 * model.prior) / (votes.sum() + 0.1))
+
+
+def test_a_quarter_of_the_labels_is_held_out(spark, tmp_path):
+    docs, labels = labelled(spark)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    for row in toxicity.toxicity_scores(spark, str(tmp_path)).collect():
+        assert row.held_out == (row.doc_id is not None and zlib.crc32(str(row.doc_id).encode()) % 4 == 2)
+        assert row.predicted == int(row.score >= 0.3)
+    for row in quality_neighbours.quality_scores(spark, str(tmp_path)).collect():
+        assert row.held_out == (row.doc_id is not None and zlib.crc32(str(row.doc_id).encode()) % 3 == 1)
+        assert row.predicted == int(row.score >= 0.5)
 
 
 def test_archives_give_back_every_page(spark):
