@@ -15,8 +15,12 @@ have a Jaccard similarity of at least 0.85; duplicates are what links reach.
    with its most similar partners only.  After these links are merged, bands
    whose nodes lie in several components are searched for links between them.
 
-Bands that many nodes share are dealt out in blocks, so no task holds a whole
-large group.  Only links that join components are listed, never all pairs.
+Bands that many nodes share are dealt out in blocks, differently for each band,
+so no task holds a whole large group.  Nodes are first compared inside their
+blocks.  Copies have then mostly become one component per band, and only the
+nodes outside a band's largest component are compared with its other blocks.
+The rows compared thus grow with the band, not with its square, unless its
+texts aren't alike.  Only links that join components are listed, never all pairs.
 
 Texts that are null or have no words have an empty set, are linked with
 nothing and are kept.  Repeated rows count as copies.  A null id never is the
@@ -128,14 +132,17 @@ def _closest(a: np.ndarray, b: np.ndarray, matches: np.ndarray) -> np.ndarray:
 
 
 def _closest_pairs(members: DataFrame) -> DataFrame:
-    """Distinct pairs of each node with its most similar partners, from rows of (grp, node, hashes)."""
+    """Distinct pairs of each node with its most similar partners in other components.
+
+    ``members`` has rows of (grp, node, component, hashes).
+    """
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "grp"):
-            nodes, hashes = table["node"].to_numpy(), _hash_rows(table)
+            nodes, component, hashes = table["node"].to_numpy(), table["component"].to_numpy(), _hash_rows(table)
             cuts = group_cuts(table["grp"].to_numpy())
             found = []
             for start, end in zip(cuts, cuts[1:]):
-                a, b, matches = similar_pairs(hashes[start:end], nodes[start:end])
+                a, b, matches = similar_pairs(hashes[start:end], component[start:end])
                 if len(a):
                     some = _closest(a, b, matches)
                     found.append(np.stack([nodes[start:end][a[some]], nodes[start:end][b[some]]]))
@@ -143,7 +150,7 @@ def _closest_pairs(members: DataFrame) -> DataFrame:
                 ends = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
 
-    return members.select("grp", "node", "hashes").repartition("grp").sortWithinPartitions("grp").mapInArrow(
+    return members.select("grp", "node", "component", "hashes").repartition("grp").sortWithinPartitions("grp").mapInArrow(
         pairs, "a bigint, b bigint").distinct()
 
 
@@ -205,6 +212,29 @@ def _missing_links(members: DataFrame) -> DataFrame:
         links, "a bigint, b bigint")
 
 
+def _blocks_apart(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """Groups in which nodes of large bands meet those of other blocks and components.
+
+    ``members`` has rows of (band, n, node), ``n`` being the size of the band.
+    Every node stays in its own block, and the strays, which are the nodes
+    outside the band's largest component, visit all blocks.  Strays come in
+    blocks too, so a group holds about ``2 * BLOCK`` nodes.
+    """
+    large = members.where(F.col("n") > BLOCK).join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    largest = large.groupBy("band", "component").agg(F.count("*").alias("size")).groupBy("band").agg(
+        F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("all"))
+    strays = F.col("all") - F.col("main.size")
+    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
+    apart = large.join(largest.where(strays > 0), "band").select(
+        "band", "node", "component", (F.col("component") != F.col("main.component")).alias("stray"),
+        blocks(F.col("all")).alias("blocks"), blocks(strays).alias("stray_blocks"))
+    block, stray_block = (F.pmod(F.xxhash64("node", "band"), F.col(count)).cast("int") for count in ("blocks", "stray_blocks"))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    at_home = apart.withColumn("x", block).withColumn("y", every("stray_blocks"))
+    visiting = apart.where("stray").withColumn("y", stray_block).withColumn("x", every("blocks"))
+    return at_home.unionByName(visiting).select("node", "component", F.xxhash64("band", "x", "y").alias("grp")).distinct()
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,17 +294,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = firsts.select(F.col("row").alias("node"), F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    # A band of several blocks is compared block against block.
-    dealt = (members.join(shared, "band")
-             .withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("node", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("grp")))
+    dealt = members.join(shared, "band").select(
+        "node", "band", "n", F.xxhash64("band", F.pmod(F.xxhash64("node", "band"), blocks)).alias("grp"))
     hashes = rows.select(F.col("row").alias("node"), "hashes")
     grouped = stored(dealt.join(hashes, "node"), "groups")
-    closest = stored(_closest_pairs(grouped), "closest-pairs")
-    involved = closest.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    sets = stored(_full_sets(docs, rows.join(involved, "row").select(F.col("row").alias("node"), "doc_id", "row", "high", "low"),
-                             "doc_id" if key_column is None else "row"), "sets")
+
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+        return _full_sets(docs, rows.join(involved, "row").select(F.col("row").alias("node"), "doc_id", "row", "high", "low"),
+                          "doc_id" if key_column is None else "row")
+
+    closest = stored(_closest_pairs(grouped.withColumn("component", F.col("node"))), "closest-pairs")
+    sets = stored(sets_of(closest), "sets")
     links = stored(_confirm(closest, sets), "first-links")
     merged = connected_components(links, f"{folder}/first-components")
     # Only nodes with a surviving partner have a set, and only groups of several components can hold further links.
@@ -283,7 +314,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     split = left.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     more = stored(_missing_links(left.join(split.select("grp"), "grp", "left_semi").join(sets, "node")), "more-links")
     if not more.isEmpty():
-        merged = connected_components(links.unionAll(more), f"{folder}/components")
+        links = links.unionAll(more)
+        merged = connected_components(links, f"{folder}/components")
+    if not grouped.where(F.col("n") > BLOCK).isEmpty():
+        apart = stored(_blocks_apart(grouped.select("band", "n", "node"), merged).join(hashes, "node"), "blocks-apart")
+        pairs = stored(_closest_pairs(apart), "pairs-apart")
+        if not pairs.isEmpty():
+            last = stored(_missing_links(apart.join(stored(sets_of(pairs), "sets-apart"), "node")), "last-links")
+            merged = connected_components(links.unionAll(last), f"{folder}/last-components")
     labelled = nodes.join(merged, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.groupBy("component").agg(F.min("first_doc").alias("component_id"), F.min("first_row").alias("first_row"))
     ends = labelled.drop("first_row").join(smallest, "component").select("high", "low", "component_id", "first_row.row")

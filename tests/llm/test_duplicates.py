@@ -41,6 +41,22 @@ def test_blocks_of_a_large_band_find_the_same_components(spark, monkeypatch):
     assert sorted(map(tuple, near_duplicates.near_duplicates(frame(spark, rows)).collect())) == whole
 
 
+def test_rows_compared_grow_with_a_band_of_copies(spark, monkeypatch):
+    """Of a band with one large component, only the strays visit every block, and each meets all others."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10)
+    members = spark.createDataFrame([(7, 1000, i) for i in range(1000)], "band bigint, n bigint, node bigint")
+    merged = spark.createDataFrame([(i, 0 if i < 995 else i) for i in range(1000)], "node bigint, component bigint")
+    groups = {}
+    rows = near_duplicates._blocks_apart(members, merged).collect()
+    for r in rows:
+        groups.setdefault(r.grp, set()).add(r.node)
+    assert len(rows) <= 1000 + 5 * 100
+    for stray in range(995, 1000):
+        assert set.union(*(g for g in groups.values() if stray in g)) == set(range(1000))
+    one = merged.withColumn("component", merged["component"] * 0)
+    assert near_duplicates._blocks_apart(members, one).count() == 0
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b c d e f"), (1, "a b c d e f"), (1, "g h i j k l"), (2, "g h i j k l"), (None, "alone")]
     got = sorted(str((r.doc_id, r.component_id, r.kept)) for r in near_duplicates.near_duplicates(frame(spark, rows)).collect())
