@@ -308,11 +308,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sets = stored(sets_of(closest), "sets")
     links = stored(_confirm(closest, sets), "first-links")
     merged = connected_components(links, f"{folder}/first-components")
-    # Only nodes with a surviving partner have a set, and only groups of several components can hold further links.
+    # Only nodes with a surviving partner have a set.
     left = (grouped.join(sets.select("node"), "node", "left_semi").join(merged, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
-    split = left.groupBy("grp").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    more = stored(_missing_links(left.join(split.select("grp"), "grp", "left_semi").join(sets, "node")), "more-links")
+    more = stored(_missing_links(left.join(sets, "node")), "more-links")
     if not more.isEmpty():
         links = links.unionAll(more)
         merged = connected_components(links, f"{folder}/components")
