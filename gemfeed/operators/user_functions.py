@@ -8,8 +8,10 @@ cannot be written as one.  Rows reach Python in Arrow batches
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,8 @@ from gemfeed.operators.windows import DEFAULT_SIZE, tumble
 
 BatchFn = Callable[[pd.DataFrame], pd.DataFrame]
 RESULTS_SENT_TOGETHER = 1_000
-GroupFn = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
+EPOCH = np.datetime64(0, "ns")
+GroupFn = Callable[[Iterator[pd.DataFrame | np.ndarray]], Iterator[pd.DataFrame | tuple]]
 PredicateFn = Callable[[pd.DataFrame], "pd.Series"]
 
 
@@ -54,26 +57,44 @@ def apply_per_window(df: DataFrame, keys: list[str], time_col: str, fn: BatchFn,
     return windowed.groupBy(*keys, "window_start").applyInPandas(fn, output_schema)
 
 
-def apply_per_window_in_batches(df: DataFrame, keys: list[str], time_col: str, fn: GroupFn,
-                                output_schema: T.StructType | str, size: str = DEFAULT_SIZE) -> DataFrame:
+def apply_per_window_in_batches(df: DataFrame, keys: list[str], time_col: str, fn: GroupFn, output_schema: T.StructType | str,
+                                size: str = DEFAULT_SIZE, records: bool = False) -> DataFrame:
     """Like :func:`apply_per_window`, but ``fn`` gets the group's rows as an iterator of batches.
 
     Only one batch is in memory at a time, so a group may be of any size.
-    ``fn`` yields its rows, before or after it has read all batches.  Small
-    groups share a batch on their way to Python.
+    ``fn`` yields DataFrames or single rows as tuples, before or after it has
+    read all batches.  Small groups share a batch on their way to Python.
+
+    A pandas object costs more than the work on a group of a few rows.  With
+    ``records``, batches are NumPy arrays with named fields instead of
+    DataFrames, which suits feeds with very many small groups.
     """
     names = [*keys, "window_start"]
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame | np.ndarray]]:
+        """Slices of the sorted batches, each with the number of its group."""
+        group, last = 0, None
         for batch in batches:
-            for key, rows in batch.groupby(names, sort=False, dropna=False):
-                yield tuple(None if pd.isna(k) else k for k in key), rows
+            if batch.empty:
+                continue
+            starts = np.zeros(len(batch) - 1, dtype=bool)
+            for name in names:
+                values, missing = batch[name].to_numpy(), batch[name].isna().to_numpy()
+                starts |= (values[1:] != values[:-1]) & ~(missing[1:] & missing[:-1])
+            first, end = ([None if pd.isna(k) else k for k in (batch[name].iat[at] for name in names)] for at in (0, -1))
+            group += first != last
+            last = end
+            rows = np.asarray(batch.to_records(index=False)) if records else batch.iloc
+            edges = [0, *(np.flatnonzero(starts) + 1).tolist(), len(batch)]
+            for number, (start, stop) in enumerate(pairwise(edges), group):
+                yield number, rows[start:stop]
+            group += len(edges) - 2
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        results = (result for _, group in groupby(pieces(batches), key=lambda piece: piece[0])
+        results = (result for _, group in groupby(pieces(batches), key=itemgetter(0))
                    for result in fn(rows for _, rows in group))
         while some := list(islice(results, RESULTS_SENT_TOGETHER)):
-            yield pd.concat(some)
+            yield pd.concat(some) if isinstance(some[0], pd.DataFrame) else pd.DataFrame(some)
 
     sorted_rows = tumble(df, time_col, size).repartition(*names).sortWithinPartitions(*names)
     return sorted_rows.mapInPandas(run, output_schema)
@@ -127,16 +148,15 @@ def window_sum_function(group: pd.DataFrame) -> pd.DataFrame:
     }])
 
 
-def window_sum_in_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def window_sum_in_batches(batches: Iterator[pd.DataFrame | np.ndarray]) -> Iterator[tuple]:
     """The same function for groups of any size: it keeps a running sum and the latest times."""
-    revenue, event_times, process_times = 0.0, [pd.Timestamp(0)], [pd.Timestamp(0)]
+    revenue, event_time, process_time = 0.0, EPOCH, EPOCH
     for batch in batches:
-        group = batch["window_start"].iat[0], batch["gem_pack_id"].iat[0]
-        revenue += batch["price"].sum()  # skips nulls
-        for latest, column in (event_times, "purchase_time"), (process_times, "process_time"):
-            latest[0] = max(latest[0], batch[column].max())
-    yield pd.DataFrame([(*group, revenue, event_times[0], process_times[0])],
-                       columns=["window_start", "gem_pack_id", "revenue", "max_event_time", "max_process_time"])
+        prices, event_times, process_times = (np.asarray(batch[name]) for name in ("price", "purchase_time", "process_time"))
+        revenue += prices[prices == prices].sum()  # skips nulls
+        event_time = np.fmax(event_time, np.fmax.reduce(event_times))
+        process_time = np.fmax(process_time, np.fmax.reduce(process_times))
+    yield np.asarray(batch["window_start"])[0], np.asarray(batch["gem_pack_id"])[0], revenue, event_time, process_time
 
 
 WINDOW_SUM_SCHEMA = ("window_start timestamp, gem_pack_id bigint, revenue double, "

@@ -43,7 +43,7 @@ def user_map_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def user_window_function(spark: SparkSession, root: str, size: str = "4 seconds") -> DataFrame:
     return uf.apply_per_window_in_batches(purchases(spark, root), ["gem_pack_id"], "process_time",
-                                          uf.window_sum_in_batches, uf.WINDOW_SUM_SCHEMA, size)
+                                          uf.window_sum_in_batches, uf.WINDOW_SUM_SCHEMA, size, records=True)
 
 
 # Reference SQL (DuckDB): the per-window user function must reproduce the built-in window aggregate.

@@ -185,6 +185,23 @@ def test_window_function_reads_its_group_in_batches(spark):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_window_function_gets_small_groups_without_pandas_objects(spark):
+    """Groups that go on in the next batch stay whole, null keys included, and each comes as plain records."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = spark.range(200).selectExpr("timestamp_seconds(id) as process_time", "if(id % 3 = 0, null, id % 3) as gem_pack_id", "id")
+
+        def kind_and_sum(batches):
+            batches = list(batches)
+            yield type(batches[0]).__name__, sum(int(b["id"].sum()) for b in batches)
+
+        got = uf.apply_per_window_in_batches(rows, ["gem_pack_id"], "process_time", kind_and_sum, "kind string, total bigint", "1 minute", records=True)
+        want = windows.tumble(rows, "process_time", "1 minute").groupBy("gem_pack_id", "window_start").agg(F.sum("id").alias("total"))
+        assert sorted(map(tuple, got.collect())) == sorted(("ndarray", r.total) for r in want.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_reports_from_typed_tables_equal_those_from_the_feed(spark, sf0001):
     """Control totals of every report against the same report decoded from raw lines."""
     totals = {r.report: (r.rows, r.revenue) for r in typed_reports.typed_split_tables_read(spark, sf0001).collect()}
