@@ -161,6 +161,26 @@ def test_every_pair_counted_once_for_repeated_rows(spark):
     assert len(list(itertools.product(range(3), range(4)))) == 12
 
 
+def test_window_join_shuffles_each_side_once(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        feed = boundary_feed(spark)
+        joined = joins.join_windowed(decode.typed_purchases(feed), decode.typed_ads(feed))
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_joins_need_only_the_ads_of_bought_packs(spark):
+    feed = feed_frame(spark, [*BOUNDARY_LINES, '{"userID": 9, "gemPackID": 0, "time": 101.0}', '{"userID": 1, "gemPackID": 4, "time": 101.0}'])
+    purchases, ads = decode.typed_purchases(feed), decode.typed_ads(feed)
+    bought = joins.ads_of_bought_packs(purchases, ads)
+    assert {(r.user_id, r.gem_pack_id) for r in bought.collect()} == {(1, 0), (2, 0)} and bought.count() == ads.count() - 2
+    for join in joins.join_all_time, joins.join_windowed, joins.last_ad_before, joins.join_fanout, joins.window_match_rate:
+        assert rows_of(join(purchases, bought)) == rows_of(join(purchases, ads))
+
+
 def test_hot_key_is_split_across_tasks(spark):
     """One key holding a third of both sides: adaptive execution splits it in the inner join."""
     settings = {
