@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from gemfeed.operators import decode, joins, windows
+from gemfeed.operators.joins import JOIN_COLUMNS
 from gemfeed.sources.tables import read_feed_lines
 from gemfeed.streaming import jobs
 from gemfeed.streaming.batch_table import PART, BatchTable
@@ -127,3 +128,13 @@ def test_changelog_shows_each_change(spark, odd, tmp_dir):
         assert Counter(line.strip() for line in file) == Counter(r.op for r in changes.collect())
     expected = joins.join_all_time(decode.typed_purchases(feed), decode.typed_ads(feed))
     assert rows_of(jobs.fold_changelog(changes)) == rows_of(expected)
+
+
+def test_changes_are_summed_up_in_tasks_of_bounded_rows(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "CHANGES_PER_TASK", 100)
+    times = [f"timestamp_seconds(id) AS {name}" for name in JOIN_COLUMNS[2:]]
+    inserts = spark.range(900).selectExpr("'+' AS op", "id AS user_id", "1L AS gem_pack_id", *times)
+    changes = inserts.unionByName(inserts.where("user_id < 50")).unionByName(inserts.where("user_id >= 850").withColumn("op", F.lit("-")))
+    copies = jobs.count_copies(changes)
+    assert copies.rdd.getNumPartitions() == 11
+    assert {r.user_id: r.copies for r in copies.collect()} == {user: 2 if user < 50 else 1 for user in range(850)}
